@@ -140,42 +140,82 @@ def alert_report(candidates: DataFrame, state: DataFrame, categories: DataFrame,
                     F.lit(True).alias("review_required")))
 
 
-def replay(candidates: DataFrame, state: DataFrame) -> DataFrame:
-    """Every alert that fires when triage runs once per UTC day over the candidate history.
+def initial_fold_state(state: DataFrame) -> DataFrame:
+    """Fold state from an alert state table: per category active flag and last fired count.
 
-    Daily runs see cumulative roll-ups, which are built from a per-day
-    pre-aggregate.  The fire / suppress decision is sequential (it depends on
-    the count of the last *fired* alert), so each category's daily rows are
-    folded with ``aggregate()`` - one array per category bounded by the number
-    of days, never by the number of signals.
+    Only urgent keys (``<category>:urgent``) carry alert state for a category.
     """
-    cum = rollup.cumulative_by_day(candidates)
-    urgent = rollup.tier(F.col("cum_cnt"), F.col("cum_max_severity"), F.col("cum_any_acute")) == "urgent"
-    days = cum.select("category", F.struct(
-        F.col("day"), F.col("cum_cnt").alias("cnt"), F.col("cum_max_severity").alias("max_severity"),
-        urgent.alias("urgent")).alias("d"))
-    start = state.select(key_category(F.col("theme_key")).alias("_cat"),
-                         F.col("theme_key"), (F.col("status") == "active").alias("_active"),
-                         F.col("last_count").alias("_last"))
-    per_cat = (days.groupBy("category").agg(F.array_sort(F.collect_list("d")).alias("days"))
-               .withColumn("theme_key", urgent_key(F.col("category")))
-               .join(bounded(start.drop("_cat")), "theme_key", "left"))
-
-    def fire_row(d, active):
-        return F.struct(d["day"].alias("day"), d["cnt"].alias("cnt"), d["max_severity"].alias("max_severity"),
-                        active.alias("is_reescalation"))
-
-    empty = F.filter(F.transform(F.col("days"), lambda d: fire_row(d, F.lit(False))), lambda x: F.lit(False))
+    urgent_rows = state.filter(F.col("theme_key").endswith(":urgent"))
+    return urgent_rows.select(F.regexp_extract("theme_key", r"^(.*):urgent$", 1).alias("category"),
+                        (F.col("status") == "active").alias("active"),
+                        F.col("last_count").cast("bigint").alias("last"),
+                        F.lit(0).cast("bigint").alias("cnt"), F.lit(None).cast("int").alias("max_severity"),
+                        F.lit(False).alias("any_acute"))
+
+
+def fold_days(start: DataFrame, daily: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply daily triage runs in day order per category, starting from ``start``.
+
+    ``start``: category, active, last, cnt, max_severity, any_acute (running totals so far).
+    ``daily``: category, day, new_cnt, day_max_severity, day_any_acute.
+    Returns (new state with the same columns, fires: category, day, cnt, max_severity, is_reescalation).
+
+    The fire / suppress decision depends on the count of the last *fired*
+    alert, so it is sequential; each category's days are folded with
+    ``aggregate()`` over an array bounded by the number of days, never by the
+    number of signals (the days are pre-aggregated on the map side).
+    """
+    day_t = F.struct(F.col("day"), F.col("new_cnt").cast("bigint").alias("n"),
+                     F.col("day_max_severity").cast("int").alias("sev"),
+                     F.col("day_any_acute").alias("acute"))
+    per_cat = daily.groupBy("category").agg(F.array_sort(F.collect_list(day_t)).alias("days"))
+    s = start.select(F.col("category").alias("_sc"), F.col("active").alias("_active"), F.col("last").alias("_last"),
+                     F.col("cnt").alias("_cnt"), F.col("max_severity").alias("_sev"),
+                     F.col("any_acute").alias("_acute"))
+    j = per_cat.join(bounded(s), per_cat["category"].eqNullSafe(s["_sc"]), "full")
+    days = F.coalesce(F.col("days"), F.filter(F.array(day_t_null()), lambda x: F.lit(False)))
+
+    def fire_row(day, cnt, sev, reesc):
+        return F.struct(day.alias("day"), cnt.alias("cnt"), sev.alias("max_severity"), reesc.alias("is_reescalation"))
+
+    empty = F.filter(F.array(fire_row(F.lit(None).cast("date"), F.lit(0).cast("bigint"),
+                                      F.lit(None).cast("int"), F.lit(False))), lambda x: F.lit(False))
     init = F.struct(F.coalesce(F.col("_active"), F.lit(False)).alias("active"),
-                    F.col("_last").cast("bigint").alias("last"), empty.alias("fires"))
+                    F.col("_last").cast("bigint").alias("last"),
+                    F.coalesce(F.col("_cnt"), F.lit(0)).cast("bigint").alias("cnt"),
+                    F.col("_sev").cast("int").alias("max_severity"),
+                    F.coalesce(F.col("_acute"), F.lit(False)).alias("any_acute"),
+                    empty.alias("fires"))
 
     def step(acc, d):
-        fires_now = d["urgent"] & (~acc["active"] | (d["cnt"] - acc["last"] >= REFIRE_DELTA))
-        return F.when(fires_now, F.struct(
-            F.lit(True).alias("active"), d["cnt"].cast("bigint").alias("last"),
-            F.concat(acc["fires"], F.array(fire_row(d, acc["active"]))).alias("fires"))).otherwise(acc)
-
-    folded = per_cat.select("category", F.aggregate(F.col("days"), init, step)["fires"].alias("fires"))
-    return (folded.select("category", F.inline("fires"))
-            .select("category", "day", F.col("cnt").cast("bigint").alias("cnt"),
-                    F.col("max_severity").cast("int").alias("max_severity"), "is_reescalation"))
+        cnt = acc["cnt"] + d["n"]
+        sev = F.greatest(acc["max_severity"], d["sev"])
+        acute = acc["any_acute"] | F.coalesce(d["acute"], F.lit(False))
+        urgent = rollup.tier(cnt, sev, acute) == "urgent"
+        fire = urgent & (~acc["active"] | (cnt - acc["last"] >= REFIRE_DELTA))
+        fires = F.when(fire, F.concat(acc["fires"], F.array(fire_row(d["day"], cnt, sev, acc["active"])))) \
+            .otherwise(acc["fires"])
+        return F.struct((acc["active"] | fire).alias("active"),
+                        F.when(fire, cnt).otherwise(acc["last"]).alias("last"),
+                        cnt.alias("cnt"), sev.alias("max_severity"), acute.alias("any_acute"),
+                        fires.alias("fires"))
+
+    folded = j.select(F.coalesce(F.col("category"), F.col("_sc")).alias("category"),
+                      F.aggregate(days, init, step).alias("_f"))
+    state = folded.select("category", F.col("_f.active").alias("active"), F.col("_f.last").alias("last"),
+                          F.col("_f.cnt").alias("cnt"), F.col("_f.max_severity").alias("max_severity"),
+                          F.col("_f.any_acute").alias("any_acute"))
+    fires = folded.select("category", F.inline("_f.fires"))
+    return state, fires
+
+
+def day_t_null():
+    return F.struct(F.lit(None).cast("date").alias("day"), F.lit(0).cast("bigint").alias("n"),
+                    F.lit(None).cast("int").alias("sev"), F.lit(False).alias("acute"))
+
+
+def replay(candidates: DataFrame, state: DataFrame) -> DataFrame:
+    """Every alert that fires when triage runs once per UTC day over the candidate history."""
+    _, fires = fold_days(initial_fold_state(state), rollup.daily_rollup(candidates))
+    return fires.select("category", "day", F.col("cnt").cast("bigint").alias("cnt"),
+                        F.col("max_severity").cast("int").alias("max_severity"), "is_reescalation")
