@@ -24,12 +24,17 @@ def bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
 def first_by(df: DataFrame, key: str | list[str], order: list[str], payload: list[str]) -> DataFrame:
     """Keep one row per ``key``: the smallest by ``order`` (nulls first), as columns ``key + order + payload``.
 
-    Written as a grouped ``min`` over a struct so the work is a partial
-    (map-side) aggregation followed by one shuffle on the key - no window sort
-    of whole partitions, and a hot key is reduced on the map side first.
+    Rows still tied after ``order`` are settled by the payload columns with
+    filled values before nulls, so the most complete copy wins.  Written as a
+    grouped ``min`` over a struct so the work is a partial (map-side)
+    aggregation followed by one shuffle on the key - no window sort of whole
+    partitions, and a hot key is reduced on the map side first.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    fields = order + [c for c in payload if c not in order and c not in keys]
-    best = F.min(F.struct(*[F.col(c) for c in fields])).alias("_best")
+    rest = [c for c in payload if c not in order and c not in keys]
+    parts = [F.col(c) for c in order]
+    for c in rest:
+        parts += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c)]
+    best = F.min(F.struct(*parts)).alias("_best")
     out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in fields])
+    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + rest])
