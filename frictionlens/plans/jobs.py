@@ -151,9 +151,10 @@ def triage(ctx: Context, store: Store, run_micros: int, candidates: DataFrame |
     fired = alerts.fired_alerts(cands, state)
     report = alerts.alert_report(cands, state, ctx.categories, ctx.metadata)
     t = micros_literal(run_micros)
-    store.write_run("alerts", report.withColumn("run_time", t), run)
+    report = report.withColumn("run_time", t)
+    store.write_run("alerts", report, run)
     store.write_run("alert_state", alerts.upsert_state(state, fired, t), run)
-    return store.run_rows("alerts", run)
+    return store.run_rows("alerts", run, like=report)
 
 
 # ------------------------------------------------------------------- themes
@@ -168,10 +169,10 @@ def publish_themes(ctx: Context, store: Store, run_micros: int) -> DataFrame:
     stored = themes.with_alert_tier(themes.upsert_last_wins(summary), ctx.alert_snapshot)
     store.write_run("themes", stored, run)
     lineage = themes.lineage(members, ctx.metadata)
-    kept = store.run_rows("themes", run).select("theme_key")
+    kept = store.run_rows("themes", run, like=stored).select("theme_key")
     store.write_run("theme_evidence", lineage.join(kept, "theme_key", "left_semi"), run)
     members.unpersist()
-    return store.run_rows("themes", run)
+    return store.run_rows("themes", run, like=stored)
 
 
 def weekly_digest(ctx: Context, store: Store, run_micros: int, window: str) -> DataFrame:
@@ -195,9 +196,10 @@ def weekly_digest(ctx: Context, store: Store, run_micros: int, window: str) -> D
                         F.coalesce("author_role", F.lit("unknown")).alias("author_role"), "severity", "acute"))
     store.write_run("category_theme_evidence", evidence, run)
     store.write_run("digest_header", themes.digest_header(ctx.source_registry, summary, window), run)
-    store.write_run("digest", themes.digest_rows(sections, cands, ctx.metadata).withColumn("run_time", t), run)
+    digest = themes.digest_rows(sections, cands, ctx.metadata).withColumn("run_time", t)
+    store.write_run("digest", digest, run)
     cands.unpersist()
-    return store.run_rows("digest", run)
+    return store.run_rows("digest", run, like=digest)
 
 
 # ------------------------------------------------------------ frequent cycle

@@ -19,6 +19,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from frictionlens.session import checkpoint_root
 
@@ -54,7 +55,13 @@ class Store:
             fs.exists(p) and len(fs.listStatus(p)) > 0)
 
     def read(self, name: str) -> DataFrame | None:
-        return self.spark.read.parquet(self.path(name)) if self.exists(name) else None
+        """The stored table, or None when nothing (or only empty runs) was written."""
+        if not self.exists(name):
+            return None
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException:
+            return None
 
     def append_new(self, name: str, df: DataFrame, key: str, partition: str | None = None) -> None:
         """Append the rows of ``df`` whose ``key`` is not stored yet."""
@@ -83,5 +90,11 @@ class Store:
             return None
         return self.read(name).filter(F.col(RUN) == runs[-1]).drop(RUN)
 
-    def run_rows(self, name: str, run: str) -> DataFrame:
-        return self.read(name).filter(F.col(RUN) == run).drop(RUN)
+    def run_rows(self, name: str, run: str, like: DataFrame | None = None) -> DataFrame:
+        """Rows one run wrote; an empty frame shaped like ``like`` when it wrote none."""
+        stored = self.read(name)
+        if stored is None:
+            if like is None:
+                raise FileNotFoundError(self.path(name))
+            return self.spark.createDataFrame([], like.schema)
+        return stored.filter(F.col(RUN) == run).drop(RUN)
