@@ -75,16 +75,18 @@ def enabled_sources(ctx: Context) -> list[str]:
     return [r[0] for r in rows]
 
 
-def ingest(ctx: Context, store: Store, run_micros: int, sources: list[str], classify: bool) -> DataFrame:
+def ingest(ctx: Context, store: Store, run_micros: int, sources: list[str],
+           classify: bool) -> tuple[DataFrame, DataFrame | None]:
     """Poll ``sources``, store records (and keyword candidates), then commit cursors.
 
-    Returns the polled records.  When ``classify`` is set the polled frame is
+    Returns the polled records and the candidate frame (None without ``classify``).  When ``classify`` is set the polled frame is
     persisted so classification and the record write read it once; the text
     itself never reaches a stored table.
     """
     run = run_id(run_micros)
     cursors = current_cursors(ctx, store, run)
     polled = poll(ctx, cursors, sources)
+    cands = None
     if classify:
         polled = polled.persist(StorageLevel.MEMORY_AND_DISK)
     store.append_new("records", polled.select(*RECORD_COLUMNS).withColumn(RUN, F.lit(run)), "record_id", RUN)
@@ -96,26 +98,27 @@ def ingest(ctx: Context, store: Store, run_micros: int, sources: list[str], clas
     commit_cursors(store, cursors, polled, run, run_micros)
     if classify:
         polled.unpersist()
-    return polled
+    return polled, cands
 
 
-def _written(store: Store, name: str, run: str, columns: list[str]) -> DataFrame:
-    return store.read(name).filter(F.col(RUN) == run).select(*columns)
+def _written(store: Store, name: str, run: str, like: DataFrame) -> DataFrame:
+    """Rows ``run`` wrote to ``name`` in the columns of ``like`` (empty when it wrote none)."""
+    return store.run_rows(name, run, like=like).select(*like.columns)
 
 
 def mail_ingest(ctx: Context, store: Store, run_micros: int) -> DataFrame:
-    ingest(ctx, store, run_micros, [mail.SOURCE_NAME], classify=False)
-    return _written(store, "records", run_id(run_micros), RECORD_COLUMNS)
+    polled, _ = ingest(ctx, store, run_micros, [mail.SOURCE_NAME], classify=False)
+    return _written(store, "records", run_id(run_micros), polled.select(*RECORD_COLUMNS))
 
 
 def call_ingest(ctx: Context, store: Store, run_micros: int) -> DataFrame:
-    ingest(ctx, store, run_micros, [calls.SOURCE_NAME], classify=False)
-    return _written(store, "records", run_id(run_micros), RECORD_COLUMNS)
+    polled, _ = ingest(ctx, store, run_micros, [calls.SOURCE_NAME], classify=False)
+    return _written(store, "records", run_id(run_micros), polled.select(*RECORD_COLUMNS))
 
 
 def keyword_extract(ctx: Context, store: Store, run_micros: int) -> DataFrame:
-    ingest(ctx, store, run_micros, [mail.SOURCE_NAME, calls.SOURCE_NAME], classify=True)
-    return _written(store, "candidates", run_id(run_micros), extract.CANDIDATE_COLUMNS)
+    _, cands = ingest(ctx, store, run_micros, [mail.SOURCE_NAME, calls.SOURCE_NAME], classify=True)
+    return _written(store, "candidates", run_id(run_micros), cands.select(*extract.CANDIDATE_COLUMNS))
 
 
 # ------------------------------------------------------------ structured path
@@ -135,8 +138,8 @@ def structured_extract(ctx: Context, store: Store, run_micros: int) -> tuple[Dat
     bad = firsts.filter(~F.col("readable")).select("reply_id", "record_id")
     store.append_new("quarantine", bad.withColumn(RUN, F.lit(run)), "reply_id", RUN)
     firsts.unpersist()
-    n_bad = store.read("quarantine").filter(F.col(RUN) == run).count()
-    return _written(store, "candidates", run, CANDIDATE_TABLE_COLUMNS), n_bad
+    n_bad = store.run_rows("quarantine", run, like=bad).count()
+    return _written(store, "candidates", run, cands), n_bad
 
 
 # ------------------------------------------------------------------- triage
@@ -162,7 +165,8 @@ def triage(ctx: Context, store: Store, run_micros: int, candidates: DataFrame |
 def publish_themes(ctx: Context, store: Store, run_micros: int) -> DataFrame:
     """Resolve grouper themes, write the theme snapshot and its full evidence lineage."""
     run = run_id(run_micros)
-    cands = store.read("candidates") if store.exists("candidates") else ctx.candidates()
+    cands = store.read("candidates")
+    cands = ctx.candidates() if cands is None else cands.drop(RUN)
     members = themes.theme_members(themes.grouper_themes(ctx.grouper_replies), cands)
     members = members.persist(StorageLevel.MEMORY_AND_DISK)
     summary = themes.grouper_theme_summary(members, ctx.categories)
@@ -178,7 +182,8 @@ def publish_themes(ctx: Context, store: Store, run_micros: int) -> DataFrame:
 def weekly_digest(ctx: Context, store: Store, run_micros: int, window: str) -> DataFrame:
     """Group all candidates into category themes, rank, split, store themes and publish the digest."""
     run = run_id(run_micros)
-    cands = store.read("candidates") if store.exists("candidates") else ctx.candidates()
+    cands = store.read("candidates")
+    cands = ctx.candidates() if cands is None else cands.drop(RUN)
     cands = cands.persist(StorageLevel.MEMORY_AND_DISK)
     state = store.latest("alert_state")
     if state is None:
@@ -208,12 +213,12 @@ def frequent_run(ctx: Context, store: Store, run_micros: int) -> DataFrame:
     """Poll enabled sources, classify new records, triage and alert; one summary row."""
     run = run_id(run_micros)
     sources = enabled_sources(ctx)
-    polled = ingest(ctx, store, run_micros, sources, classify=True)
+    polled, _ = ingest(ctx, store, run_micros, sources, classify=True)
     per_source = registry.records_per_source(ctx.source_registry, polled.select("source_adapter"))
     store.write_run("run_sources", per_source, run)
     new_records = store.run_rows("run_sources", run).agg(F.sum("new_records")).first()[0] or 0
-    new_cands = store.read("candidates").filter(F.col(RUN) == run).count() if store.exists("candidates") else 0
-    cands = store.read("candidates") if store.exists("candidates") else None
+    cands = store.read("candidates")
+    new_cands = 0 if cands is None else cands.filter(F.col(RUN) == run).count()
     fired = 0
     if cands is not None:
         fired = triage(ctx, store, run_micros, cands.drop(RUN)).count()
@@ -278,7 +283,7 @@ def privacy_check(spark: SparkSession, folder: str) -> DataFrame:
     call_ingest(ctx, store, t)
     records_call = store.read("records").filter(F.col("source_adapter") == calls.SOURCE_NAME).drop(RUN)
     structured_extract(ctx, store, t)
-    stored_cands = store.read("candidates").drop(RUN)
+    stored_cands = store.run_rows("candidates", run_id(t), like=ctx.candidates())
     parts = [quality.privacy_row("mail_ingest_job", records_mail),
              quality.privacy_row("call_ingest_job", records_call),
              quality.privacy_row("structured_extract_job", stored_cands)]
