@@ -38,14 +38,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for written tables and stream checkpoints.
 
     The cluster names it in ``spark.checkpoint.dir``; the library never picks a
-    machine-local folder on its own.  Callers that run outside a cluster (tests,
-    a laptop) set the option before calling a job.
+    machine-local temporary folder on its own.  When the option is unset the
+    session's warehouse folder (``spark.sql.warehouse.dir``, where the session
+    keeps its managed tables) holds a ``frictionlens`` folder instead, and the
+    option is set to it so later jobs of the session agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = ensure_checkpoint_dir(spark, f"{warehouse.rstrip('/')}/frictionlens-checkpoints")
     return root.rstrip("/")
 
 
@@ -53,7 +56,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's ``spark.checkpoint.dir``; set ``fallback`` only when it is unset."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        os.makedirs(fallback, exist_ok=True)
+        if "://" not in fallback or fallback.startswith("file:"):
+            os.makedirs(fallback.removeprefix("file:"), exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         root = fallback
