@@ -7,6 +7,8 @@ State changes only when an alert fires.  Worse severity alone never re-fires.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -84,7 +86,9 @@ def top_evidence(candidates: DataFrame, groups: DataFrame, k: int, order: list[C
     category with millions of signals still moves only k rows.
     """
     w = Window.partitionBy(*by).orderBy(*order)
-    pool = candidates.join(groups.select(*by).distinct(), by, "left_semi")
+    keys = groups.select(*[F.col(c).alias(f"_g_{c}") for c in by]).distinct()
+    match = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in by])
+    pool = candidates.join(bounded(keys), match, "left_semi")
     return pool.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= k)
 
 
@@ -102,8 +106,8 @@ def alert_evidence(candidates: DataFrame, fired: DataFrame, metadata) -> DataFra
     """
     top = top_evidence(candidates, fired, ALERT_QUOTES, alert_order(), ["category"])
     meta = metadata(top.select("record_id"))
-    cnt = fired.select("category", "cnt")
-    return (top.join(meta, "record_id", "left").join(cnt, "category", "inner")
+    cnt = fired.select(F.col("category").alias("_fc"), "cnt")
+    return (top.join(meta, "record_id", "left").join(bounded(cnt), F.col("category").eqNullSafe(F.col("_fc")))
             .select("category", F.col("pos").cast("int").alias("pos"), "candidate_id", "record_id",
                     "severity", "acute", "evidence_snippet",
                     F.coalesce("channel", F.lit("?")).alias("channel"),
@@ -116,7 +120,7 @@ def alert_report(candidates: DataFrame, state: DataFrame, categories: DataFrame,
     """One urgent alert row per fired category: headline, reason, tagged quotes, review flag."""
     fired = fired_alerts(candidates, state)
     ev = alert_evidence(candidates, fired, metadata)
-    quotes = (ev.groupBy("category").agg(
+    quotes = (ev.groupBy(F.col("category").alias("_qc")).agg(
         F.array_sort(F.collect_list(F.struct(
             "pos", "evidence_snippet", "channel", "author_role",
             F.when(F.col("acute"), F.lit(RETENTION_TAG)).otherwise(F.lit(PLAIN_TAG)).alias("tag")))).alias("_ev"),
@@ -126,7 +130,7 @@ def alert_report(candidates: DataFrame, state: DataFrame, categories: DataFrame,
         e["author_role"].alias("author_role"), e["tag"].alias("tag")))
     labelled = rollup.with_labels(fired, categories)
     why = rollup.reason(F.col("cnt"), F.col("max_severity"), F.col("any_acute"))
-    return (labelled.join(quotes, "category", "left")
+    return (labelled.join(quotes, F.col("category").eqNullSafe(F.col("_qc")), "left")
             .select("theme_key", "category", "label", "cnt", "max_severity", "any_acute",
                     why.alias("reason"), "is_reescalation",
                     F.when(F.col("is_reescalation"), F.lit(REESCALATION_HEADLINE))

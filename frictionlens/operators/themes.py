@@ -225,7 +225,8 @@ def upsert_last_wins(summary: DataFrame) -> DataFrame:
 
 def cascade_delete(evidence: DataFrame, deleted: DataFrame) -> DataFrame:
     """Evidence rows whose theme survives a delete of the ``deleted`` theme keys."""
-    return evidence.join(deleted.select("theme_key").distinct(), "theme_key", "left_anti")
+    gone = deleted.select(F.col("theme_key").alias("_gone")).distinct()
+    return evidence.join(gone, F.col("theme_key").eqNullSafe(F.col("_gone")), "left_anti")
 
 
 def digest_header(registry: DataFrame, summary: DataFrame, window: str) -> DataFrame:

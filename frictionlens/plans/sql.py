@@ -78,17 +78,19 @@ call_rec AS (
   FROM call_first
 )"""
 
-LEXICON = f"""
+def _lexicon(src: str) -> str:
+    """Keyword hits, attrition flag and corroborated winner of the records in CTE ``src``."""
+    return f"""
 kw AS (SELECT DISTINCT category, lower(pattern) AS p FROM lexicon_terms
        WHERE kind = 'keyword' AND category IS NOT NULL AND pattern IS NOT NULL),
 ac AS (SELECT DISTINCT lower(pattern) AS p FROM lexicon_terms WHERE kind = 'acute' AND pattern IS NOT NULL),
 hits AS MATERIALIZED (
   SELECT r.record_id, k.category, CAST(count(*) AS INTEGER) AS hits
-  FROM mail_rec r JOIN kw k ON {_kw_hit('lower(r.content)', 'k.p')}
+  FROM {src} r JOIN kw k ON {_kw_hit('lower(r.content)', 'k.p')}
   GROUP BY r.record_id, k.category
 ),
 acute AS (
-  SELECT r.record_id, EXISTS (SELECT 1 FROM ac WHERE contains(lower(r.content), ac.p)) AS acute FROM mail_rec r
+  SELECT r.record_id, EXISTS (SELECT 1 FROM ac WHERE contains(lower(r.content), ac.p)) AS acute FROM {src} r
 ),
 ranked AS (
   SELECT h.*, row_number() OVER (PARTITION BY h.record_id ORDER BY h.hits DESC, o.ord NULLS LAST, h.category) AS rn
@@ -100,18 +102,22 @@ best AS (
   WHERE r.rn = 1 AND (r.hits >= 2 OR (r.hits = 1 AND a.acute))
 )"""
 
-SENTENCES = f"""
+def _sentences(src: str) -> str:
+    """Sentences of the records in CTE ``src``."""
+    return f"""
 sent_list AS (
   SELECT record_id,
          list_filter(list_transform(string_split(regexp_replace({_utrim('content')}, '([.!?]){UNICODE_WS}+',
                      '\\1' || chr(1), 'g'), chr(1)), lambda x: {_utrim('x')}), lambda x: x <> '') AS s
-  FROM mail_rec
+  FROM {src}
 ),
 sent AS (
   SELECT record_id, CAST(generate_subscripts(s, 1) AS INTEGER) AS pos, unnest(s) AS sentence FROM sent_list
 )"""
 
-QUOTES = f"""
+def _quotes(src: str) -> str:
+    """Evidence quote of each kept record of CTE ``src``."""
+    return f"""
 sent_hit AS (
   SELECT s.record_id, min(s.pos) AS pos
   FROM best b JOIN sent s ON s.record_id = b.record_id
@@ -120,7 +126,7 @@ sent_hit AS (
 ),
 quote_src AS (
   SELECT b.record_id, b.category, b.hits, b.acute, s.sentence AS first_sentence, r.content
-  FROM best b JOIN mail_rec r ON r.record_id = b.record_id
+  FROM best b JOIN {src} r ON r.record_id = b.record_id
   LEFT JOIN sent_hit h ON h.record_id = b.record_id
   LEFT JOIN sent s ON s.record_id = h.record_id AND s.pos = h.pos
 ),
@@ -131,6 +137,10 @@ quotes AS (
   FROM quote_src
 )"""
 
+LEXICON = _lexicon("mail_rec")
+SENTENCES = _sentences("mail_rec")
+QUOTES = _quotes("mail_rec")
+
 REPLIES = f"""
 rep AS (
   SELECT *, coalesce(try(json_valid(response)), false)
@@ -504,6 +514,230 @@ UNION ALL
 SELECT 'theme_member', count(*) FROM member_ids m
 WHERE NOT EXISTS (SELECT 1 FROM cand c WHERE c.candidate_id = m.candidate_id)"""
 
+META = """
+meta AS (
+  SELECT record_id, channel, author_role, source_type FROM mail_rec
+  UNION ALL SELECT record_id, channel, author_role, source_type FROM call_rec
+)"""
+
+# The default run time of a job over a folder: the newest scorer reply.
+RUN_TIME = "(SELECT max(scored_at) FROM scorer_replies)"
+# The default digest window label.
+WINDOW_LABEL = "'last 7 days'"
+
+LINEAGE = """
+lineage AS (
+  SELECT m.batch_id, m.theme_seq, m.pos, m.category || ':weekly' AS theme_key, m.candidate_id, m.record_id,
+         m.evidence_snippet AS snippet, coalesce(r.channel, '?') AS channel,
+         coalesce(r.author_role, 'unknown') AS author_role, m.severity, m.acute
+  FROM members m LEFT JOIN meta r ON r.record_id = m.record_id
+)"""
+
+ALERT_EVIDENCE = """
+aev AS (
+  SELECT * FROM (
+    SELECT c.category,
+           CAST(row_number() OVER (PARTITION BY c.category
+                                   ORDER BY c.severity DESC, c.acute DESC, c.created_at, c.candidate_id) AS INTEGER)
+             AS pos,
+           c.candidate_id, c.record_id, c.severity, c.acute, c.evidence_snippet,
+           coalesce(r.channel, '?') AS channel, coalesce(r.author_role, 'unknown') AS author_role,
+           coalesce(r.source_type, '?') AS source_type, CAST(greatest(f.cnt - 4, 0) AS BIGINT) AS more_signals
+    FROM cand c JOIN fired f ON f.category IS NOT DISTINCT FROM c.category
+    LEFT JOIN meta r ON r.record_id = c.record_id)
+  WHERE pos <= 4
+)"""
+
+
+def _reason(t: str) -> str:
+    """Reason text of an urgent roll-up row aliased ``t``."""
+    return (f"coalesce(nullif(concat_ws('; ', "
+            f"CASE WHEN {t}.any_acute THEN 'high-severity signal (someone may step back/leave)' "
+            f"WHEN {t}.max_severity >= 4 THEN 'high-severity grade (' || {t}.max_severity || '/5)' END, "
+            f"CASE WHEN {t}.cnt >= 4 AND {t}.max_severity >= 3 "
+            f"THEN 'fast-spreading — ' || {t}.cnt || ' leaders/ambassadors raised it this cycle' END), ''), "
+            f"'crossed the urgent threshold')")
+
+
+REPORT = f"""
+report AS (
+  SELECT f.theme_key, f.category, coalesce(cc.label, f.category) AS label, f.cnt, f.max_severity, f.any_acute,
+         {_reason('f')} AS reason, f.is_reescalation,
+         CASE WHEN f.is_reescalation THEN 'RE-ESCALATION (materially grown)'
+              ELSE 'URGENT — same-day escalation' END AS headline,
+         'A cluster of branch leaders / brand ambassadors are voicing the same unresolved friction around '
+           || lower(coalesce(cc.label, f.category)) || '.' AS summary,
+         e.evidence, CAST(greatest(f.cnt - 4, 0) AS BIGINT) AS more_signals, true AS review_required
+  FROM fired f LEFT JOIN category_config cc ON cc.category = f.category
+  LEFT JOIN (SELECT category,
+                    list({{'evidence_snippet': evidence_snippet, 'channel': channel, 'author_role': author_role,
+                          'tag': CASE WHEN acute THEN '[RETENTION RISK]' ELSE '-' END}} ORDER BY pos) AS evidence
+             FROM aev GROUP BY category) e ON e.category IS NOT DISTINCT FROM f.category
+)"""
+
+DIGEST = """
+trend_quotes AS (
+  SELECT * FROM (
+    SELECT c.category, c.evidence_snippet AS snippet, coalesce(r.author_role, 'unknown') AS author_role,
+           coalesce(r.channel, '?') AS channel,
+           row_number() OVER (PARTITION BY c.category
+                              ORDER BY c.acute DESC, c.severity DESC, c.created_at, c.candidate_id) AS k
+    FROM cand c JOIN sections s ON s.category IS NOT DISTINCT FROM c.category AND s.section = 'trend'
+    LEFT JOIN meta r ON r.record_id = c.record_id)
+  WHERE k <= 2
+),
+ranked_sections AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY section ORDER BY rank) AS INTEGER) AS section_rank FROM sections
+),
+digest AS (
+  SELECT d.section, d.section_rank, d.label, d.trend,
+         CASE d.trend WHEN 'rising' THEN 'UP rising' WHEN 'steady' THEN '-- steady' WHEN 'new' THEN '* new'
+              WHEN 'cooling' THEN 'v cooling' ELSE d.trend END AS trend_display,
+         d.count AS reach, d.max_severity, d.underlying_issue,
+         CASE WHEN d.section = 'trend' THEN coalesce(q.ev, []) ELSE [] END AS evidence
+  FROM ranked_sections d
+  LEFT JOIN (SELECT category, list({'snippet': snippet, 'author_role': author_role, 'channel': channel} ORDER BY k)
+                    AS ev FROM trend_quotes GROUP BY category) q ON q.category IS NOT DISTINCT FROM d.category
+)"""
+
+UPSERT = """
+scored_themes AS (
+  SELECT *, CAST(2 * max_severity + count AS DOUBLE) + CASE trend WHEN 'rising' THEN 2.0 WHEN 'new' THEN 1.5
+            WHEN 'steady' THEN 0.0 WHEN 'cooling' THEN -1.0 ELSE 0.0 END AS score FROM gsum
+),
+upserted AS (
+  SELECT batch_id, theme_seq, theme_key, category, label, count, underlying_issue, max_severity, max_urgency,
+         acute, trend, score, run_at AS updated_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY theme_key ORDER BY run_at DESC, batch_id DESC, score ASC,
+                                     theme_seq DESC) AS rn FROM scored_themes)
+  WHERE rn = 1
+)"""
+
+NEW_KEYWORD_RECORDS = """
+kw_rec AS (
+  SELECT record_id, content, occurred_at FROM mail_new
+  WHERE EXISTS (SELECT 1 FROM source_registry WHERE source_name = 'inbox_mail' AND enabled)
+  UNION ALL
+  SELECT record_id, content, occurred_at FROM call_new
+  WHERE EXISTS (SELECT 1 FROM source_registry WHERE source_name = 'call_transcripts' AND enabled)
+)"""
+
+KEYWORD_CANDIDATE_ROWS = """
+kw_cand AS (
+  SELECT 'cand:' || q.record_id AS candidate_id, q.record_id, q.category,
+         CASE WHEN q.acute THEN c.issue_text || ' — person signals they may step back / leave' ELSE c.issue_text END
+           AS issue_text,
+         CASE WHEN q.acute THEN 5 ELSE greatest(1, least(5, coalesce(c.base_severity, 1))) END AS severity,
+         CASE WHEN q.acute THEN 5 ELSE greatest(1, least(5, coalesce(c.base_urgency, 1))) END AS urgency,
+         q.evidence_snippet, CAST(CASE WHEN q.acute THEN 0.9 ELSE 0.8 END AS DOUBLE) AS confidence, q.acute
+  FROM quotes q LEFT JOIN category_config c ON c.category = q.category
+)"""
+
+THEME_LINEAGE_SQL = _with(MAIL_RECORDS, CALL_RECORDS, META, REPLIES, GROUPER, LINEAGE) + "SELECT * FROM lineage"
+
+THEME_EVIDENCE_TOPK_SQL = _with(MAIL_RECORDS, CALL_RECORDS, META, REPLIES, GROUPER, LINEAGE) + """
+SELECT batch_id, theme_seq, rank, candidate_id, snippet, channel, author_role FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY batch_id, theme_seq ORDER BY acute DESC, severity DESC, pos)
+                 AS INTEGER) AS rank
+  FROM lineage)
+WHERE rank <= 2"""
+
+# Default delete list: themes whose category is not a configured category.
+THEME_CASCADE_DELETE_SQL = _with(MAIL_RECORDS, CALL_RECORDS, META, REPLIES, GROUPER, LINEAGE) + """
+SELECT batch_id, theme_seq, pos, theme_key, candidate_id, record_id FROM lineage
+WHERE theme_key IN (SELECT category || ':weekly' FROM category_config)"""
+
+ALERT_EVIDENCE_TOPK_SQL = _with(MAIL_RECORDS, CALL_RECORDS, META, REPLIES, ROLLUP, ALERT_EVIDENCE) + """
+SELECT category, pos, candidate_id, record_id, severity, acute, evidence_snippet, channel, author_role, source_type,
+       more_signals FROM aev"""
+
+URGENT_ALERT_REPORT_SQL = _with(MAIL_RECORDS, CALL_RECORDS, META, REPLIES, ROLLUP, ALERT_EVIDENCE, REPORT) + """
+SELECT * FROM report"""
+
+TRIAGE_ALERT_JOB_SQL = _with(MAIL_RECORDS, CALL_RECORDS, META, REPLIES, ROLLUP, ALERT_EVIDENCE, REPORT) + f"""
+SELECT *, {RUN_TIME} AS run_time FROM report"""
+
+DIGEST_HEADER_SQL = _with(REPLIES, ROLLUP, THEMES) + f"""
+SELECT {WINDOW_LABEL} AS "window",
+       coalesce((SELECT string_agg(source_name, ', ' ORDER BY source_ord) FROM source_registry
+                 WHERE coalesce(enabled, false)), '') AS sources,
+       (SELECT CAST(coalesce(sum(count), 0) AS BIGINT) FROM summary) AS signal_total,
+       (SELECT count(*) FROM summary) AS n_themes"""
+
+DIGEST_REPORT_SQL = _with(MAIL_RECORDS, CALL_RECORDS, META, REPLIES, ROLLUP, THEMES, DIGEST) + "SELECT * FROM digest"
+
+WEEKLY_DIGEST_JOB_SQL = _with(MAIL_RECORDS, CALL_RECORDS, META, REPLIES, ROLLUP, THEMES, DIGEST) + f"""
+SELECT *, {RUN_TIME} AS run_time FROM digest"""
+
+THEME_PUBLISH_JOB_SQL = _with(REPLIES, GROUPER, UPSERT) + """
+SELECT u.*, CASE WHEN EXISTS (SELECT 1 FROM alert_snapshot a
+                             WHERE a.theme_key = u.category || ':urgent' AND a.status = 'active')
+                 THEN 'urgent' ELSE 'trend' END AS tier
+FROM upserted u"""
+
+
+def _raw_grade_bad(field: str) -> str:
+    num = f"json_type(it, '$.{field}') IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')"
+    val = f"CAST(json_extract(it, '$.{field}') AS DOUBLE)"
+    return f"(CASE WHEN {num} THEN {val} < 1 OR {val} > 5 OR {val} <> floor({val}) ELSE true END)"
+
+
+DOMAIN_CHECKS_SQL = _with(MAIL_RECORDS, CALL_RECORDS, REPLIES) + f""",
+recs AS (SELECT author_role, occurred_at FROM mail_rec UNION ALL SELECT author_role, occurred_at FROM call_rec),
+raw AS (
+  SELECT json_extract_string(it, '$.category') AS category, json_extract_string(it, '$.issue_text') AS issue_text,
+         json_extract_string(it, '$.evidence_snippet') AS evidence_snippet,
+         {_raw_grade_bad('severity')} AS bad_severity, {_raw_grade_bad('urgency')} AS bad_urgency,
+         CASE WHEN json_type(it, '$.confidence') IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
+              THEN CAST(json_extract(it, '$.confidence') AS DOUBLE) ELSE 0.7 END AS confidence
+  FROM items
+)
+SELECT 'author_role' AS rule, count(*) FILTER (WHERE author_role IS NULL OR author_role NOT IN
+       ('branch_leader', 'brand_ambassador', 'unknown')) AS violations FROM recs
+UNION ALL SELECT 'occurred_at_null', count(*) FILTER (WHERE occurred_at IS NULL) FROM recs
+UNION ALL SELECT 'category', count(*) FILTER (WHERE category IS NULL OR category NOT IN
+       (SELECT category FROM category_config)) FROM raw
+UNION ALL SELECT 'severity', count(*) FILTER (WHERE bad_severity) FROM raw
+UNION ALL SELECT 'urgency', count(*) FILTER (WHERE bad_urgency) FROM raw
+UNION ALL SELECT 'issue_text_null', count(*) FILTER (WHERE issue_text IS NULL) FROM raw
+UNION ALL SELECT 'snippet_null', count(*) FILTER (WHERE evidence_snippet IS NULL) FROM raw
+UNION ALL SELECT 'confidence', count(*) FILTER (WHERE confidence IS NULL OR confidence < 0 OR confidence > 1) FROM raw"""
+
+
+def _pk(table: str, key: str, others: list[str]) -> str:
+    row = "struct_pack(" + ", ".join(others) + ")" if others else "0"
+    return (f"SELECT '{table}' AS table_name, '{key}' AS key_column, count(*) FILTER (WHERE n > 1) AS repeated_keys, "
+            f"CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS extra_rows, "
+            f"count(*) FILTER (WHERE n > 1 AND v > 1) AS conflicting_keys "
+            f"FROM (SELECT {key}, count(*) AS n, count(DISTINCT {row}) AS v FROM {table} GROUP BY {key})")
+
+
+PK_CHECKS_SQL = "\nUNION ALL\n".join([
+    _pk("inbox_mail", "message_id", ["to_address", "from_role", "received_at", "subject", "body"]),
+    _pk("call_transcripts", "id", ["meeting_type", "targeted", "title", "recorded_at", "speaker_role", "share_url",
+                                   "transcript_excerpt"]),
+    _pk("scorer_replies", "record_id", ["reply_id", "response"]),
+    _pk("scorer_replies", "reply_id", ["record_id", "response"]),
+    _pk("grouper_replies", "batch_id", ["run_at", "response"]),
+])
+
+PRIVACY_CHECK_SQL = _with(REPLIES) + """
+SELECT 'mail_ingest_job' AS output, 0 AS text_columns, CAST(NULL AS INTEGER) AS max_snippet_chars
+UNION ALL SELECT 'call_ingest_job', 0, CAST(NULL AS INTEGER)
+UNION ALL SELECT 'structured_extract_job', 0, (SELECT CAST(max(length(evidence_snippet)) AS INTEGER) FROM cand)"""
+
+KEYWORD_EXTRACT_JOB_SQL = _with(MAIL_RECORDS, CALL_RECORDS, NEW_RECORDS, NEW_KEYWORD_RECORDS, _lexicon("kw_rec"),
+                                _sentences("kw_rec"), _quotes("kw_rec"), KEYWORD_CANDIDATE_ROWS) + """
+SELECT * FROM kw_cand"""
+
+FREQUENT_RUN_JOB_SQL = _with(MAIL_RECORDS, CALL_RECORDS, NEW_RECORDS, NEW_KEYWORD_RECORDS, _lexicon("kw_rec"),
+                             _sentences("kw_rec"), _quotes("kw_rec"), KEYWORD_CANDIDATE_ROWS) + f""",
+cand AS (SELECT k.*, r.occurred_at AS created_at FROM kw_cand k JOIN kw_rec r ON r.record_id = k.record_id),
+{ROLLUP.strip()}
+SELECT (SELECT count(*) FROM kw_rec) AS new_records, (SELECT count(*) FROM kw_cand) AS new_candidates,
+       (SELECT count(*) FROM fired) AS fired_alerts, {RUN_TIME} AS run_time"""
+
+
 STATEMENTS: dict[str, str] = {
     "canonical_mail": CANONICAL_MAIL_SQL,
     "canonical_calls": CANONICAL_CALLS_SQL,
@@ -558,4 +792,19 @@ FROM call_rec""",
     "signal_total": SIGNAL_TOTAL_SQL,
     "theme_upsert_last_wins": THEME_UPSERT_LAST_WINS_SQL,
     "fk_checks": FK_CHECKS_SQL,
+    "theme_lineage": THEME_LINEAGE_SQL,
+    "theme_evidence_topk": THEME_EVIDENCE_TOPK_SQL,
+    "theme_cascade_delete": THEME_CASCADE_DELETE_SQL,
+    "alert_evidence_topk": ALERT_EVIDENCE_TOPK_SQL,
+    "urgent_alert_report": URGENT_ALERT_REPORT_SQL,
+    "triage_alert_job": TRIAGE_ALERT_JOB_SQL,
+    "digest_header": DIGEST_HEADER_SQL,
+    "digest_report": DIGEST_REPORT_SQL,
+    "weekly_digest_job": WEEKLY_DIGEST_JOB_SQL,
+    "theme_publish_job": THEME_PUBLISH_JOB_SQL,
+    "domain_checks": DOMAIN_CHECKS_SQL,
+    "pk_checks": PK_CHECKS_SQL,
+    "privacy_check": PRIVACY_CHECK_SQL,
+    "keyword_extract_job": KEYWORD_EXTRACT_JOB_SQL,
+    "frequent_run_job": FREQUENT_RUN_JOB_SQL,
 }
