@@ -3,22 +3,61 @@
 Evidence needs the channel, author role and source type of a few records.  The
 lookup first narrows the raw mail and call rows to the requested ids (a
 semi-join on the raw key) and only then applies the gate and first-arrival
-dedup, so quotes for a handful of records never re-deduplicate the whole inbox.
+dedup, so quotes for a handful of records never re-deduplicate the whole inbox
+and, in the common case, never read message text.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frictionlens.sources import calls, mail
+from frictionlens.sources.joins import BROADCAST_ROW_LIMIT
 
 MAIL_PREFIX = "email:"
 CALL_PREFIX = "transcript:"
 
 
+def _agreeing_first(rows: DataFrame, key: str, fields: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Per ``key``: ``fields`` of its earliest-ingested rows when those rows agree on them.
+
+    Returns (resolved keys with their fields, keys whose earliest rows disagree).
+    Only the disagreeing keys need the full first-arrival tie-break, which reads
+    the text; every other key is settled from these few narrow columns.
+    """
+    t0 = rows.groupBy(key).agg(F.min("ingested_at").alias("_t0"))
+    earliest = rows.join(t0, key).filter(F.col("ingested_at") == F.col("_t0"))
+    per = earliest.groupBy(key).agg(F.min(F.struct(*fields)).alias("_lo"), F.max(F.struct(*fields)).alias("_hi"))
+    agree = F.col("_lo").eqNullSafe(F.col("_hi"))
+    resolved = per.filter(agree).select(key, *[F.col(f"_lo.{f}").alias(f) for f in fields])
+    return resolved, per.filter(~agree).select(key)
+
+
+def _checked(keys: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
+    """None when ``keys`` is empty, a broadcast hint when it is small, else ``keys`` as is.
+
+    Counting first means the text scan is left out of the plan in the common
+    case instead of running next to a join that turns out empty.
+    """
+    n = keys.limit(limit + 1).count()
+    if n == 0:
+        return None
+    return F.broadcast(keys) if n <= limit else keys
+
+
 def metadata_lookup(inbox: DataFrame, consent: DataFrame, transcripts: DataFrame):
-    """Return ``lookup(ids) -> DataFrame[record_id, channel, author_role, source_type]``."""
+    """Return ``lookup(ids) -> DataFrame[record_id, channel, author_role, source_type]``.
+
+    The metadata of a record is that of its first accepted arrival.  Message
+    and transcript text decide the first arrival only when two copies arrived at
+    the same instant and differ in channel or role, so the text columns are read
+    only for such records; for all others the lookup scans ids, addresses,
+    roles and arrival times.
+    """
+    cols = ["record_id", "channel", "author_role", "source_type"]
 
     def lookup(ids: DataFrame) -> DataFrame:
         rid = F.col("record_id")
@@ -26,9 +65,29 @@ def metadata_lookup(inbox: DataFrame, consent: DataFrame, transcripts: DataFrame
                     .select(F.substring(rid, len(MAIL_PREFIX) + 1, 1 << 20).alias("message_id")).distinct())
         call_ids = (ids.filter(rid.startswith(CALL_PREFIX))
                     .select(F.substring(rid, len(CALL_PREFIX) + 1, 1 << 20).alias("id")).distinct())
-        m = mail.canonical_mail(inbox.join(mail_ids, "message_id", "left_semi"), consent)
-        c = calls.canonical_calls(transcripts.join(call_ids, "id", "left_semi"))
-        cols = ["record_id", "channel", "author_role", "source_type"]
-        return m.select(*cols).unionByName(c.select(*cols))
+
+        mail_rows = mail.consented(inbox.select("message_id", "to_address", "from_role", "ingested_at")
+                                   .join(mail_ids, "message_id", "left_semi"), consent)
+        m_ok, m_tied = _agreeing_first(mail_rows, "message_id", ["channel", "from_role"])
+        m = m_ok.select(F.concat(F.lit(MAIL_PREFIX), F.col("message_id")).alias("record_id"), "channel",
+                        F.coalesce(F.col("from_role"), F.lit(mail.DEFAULT_ROLE)).alias("author_role"),
+                        F.lit(mail.SOURCE_TYPE).alias("source_type"))
+        parts = [m]
+        tied = _checked(m_tied)
+        if tied is not None:
+            parts.append(mail.canonical_mail(inbox.join(tied, "message_id", "left_semi"), consent).select(*cols))
+
+        call_rows = calls.targeted(transcripts.select("id", "meeting_type", "targeted", "title", "speaker_role",
+                                                      "ingested_at").join(call_ids, "id", "left_semi"))
+        c_ok, c_tied = _agreeing_first(call_rows, "id", ["title", "speaker_role"])
+        c = c_ok.select(F.concat(F.lit(CALL_PREFIX), F.col("id")).alias("record_id"),
+                        F.col("title").alias("channel"),
+                        F.coalesce(F.col("speaker_role"), F.lit(calls.DEFAULT_ROLE)).alias("author_role"),
+                        F.lit(calls.SOURCE_TYPE).alias("source_type"))
+        parts.append(c)
+        tied = _checked(c_tied)
+        if tied is not None:
+            parts.append(calls.canonical_calls(transcripts.join(tied, "id", "left_semi")).select(*cols))
+        return reduce(DataFrame.unionByName, parts)
 
     return lookup
