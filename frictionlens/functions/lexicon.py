@@ -1,4 +1,4 @@
-"""Keyword lexicon compiled into native column expressions.
+r"""Keyword lexicon compiled into native column expressions.
 
 The lexicon (``lexicon_terms``) is configuration: a few dozen to a few thousand
 phrases.  It is read once, size-checked, and turned into literal expressions, so
@@ -14,14 +14,13 @@ Matching rules
 * ``acute`` terms (attrition cues) hit anywhere as plain substrings.
 * A category's hits are the number of its distinct phrases that hit.
 
-Per category the phrases are compiled into a few regular expressions of the
-form ``(?<![letter digit _])(?=(p1|p2|...))``: a zero-width match at every word
-start where some phrase begins, capturing that phrase.  ``regexp_extract_all``
-then lists the phrases found and ``array_distinct`` counts each once - one scan
-of the text per category instead of one per phrase, which also keeps the
-generated code small enough for whole-stage code generation.  Phrases that are
-prefixes of one another go to separate expressions ("layers"), because at one
-position an alternation captures only its first matching branch.
+Each keyword phrase becomes one ``rlike`` test written literal first:
+``\Qphrase\E(?<![letter digit _]\Qphrase\E)`` - find the phrase, then look
+back to check that no word character comes right before it.  A pattern that
+starts with a literal lets Java's regex engine skip ahead with a Boyer-Moore
+search instead of trying a look-behind at every character, so a test costs
+little more than a substring search.  A category's hits are the sum of its
+phrase tests, which counts each distinct phrase once however often it occurs.
 """
 
 from __future__ import annotations
@@ -31,7 +30,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frictionlens.functions.text import NON_WORD_CLASS
 
 # Terms above which the lexicon is refused rather than compiled into one projection.
 MAX_TERMS = 5_000
@@ -45,36 +43,13 @@ def _literal_regex(phrase: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and not ch.isspace() else ch for ch in phrase)
 
 
-WORD_START = r"(?<![\p{L}\p{N}_])"
+WORD_CHAR = r"[\p{L}\p{N}_]"
 
 
 def keyword_regex(phrase: str) -> str:
-    """Leading-word-boundary regex of one keyword phrase (lower case)."""
-    return WORD_START + _literal_regex(phrase)
-
-
-def layers(phrases: list[str]) -> list[list[str]]:
-    """Split phrases so that no layer holds two phrases where one is a prefix of the other."""
-    out: list[list[str]] = []
-    for p in sorted(phrases, key=len):
-        for layer in out:
-            if not any(p.startswith(q) or q.startswith(p) for q in layer):
-                layer.append(p)
-                break
-        else:
-            out.append([p])
-    return out
-
-
-def capture_regex(phrases: list[str]) -> str:
-    """Zero-width match at each word start where one of ``phrases`` begins; group 1 is the phrase."""
-    alts = "|".join(_literal_regex(p) for p in sorted(phrases, key=len, reverse=True))
-    return f"{WORD_START}(?=({alts}))"
-
-
-def any_regex(phrases: list[str]) -> str:
-    alts = "|".join(_literal_regex(p) for p in phrases)
-    return f"{WORD_START}(?:{alts})"
+    """Regex finding ``phrase`` (lower case) where no word character comes right before it."""
+    lit = _literal_regex(phrase)
+    return f"{lit}(?<!{WORD_CHAR}{lit})"
 
 
 def keyword_hit(low: Column, phrase: str) -> Column:
@@ -121,27 +96,18 @@ class Lexicon:
     def categories(self) -> list[str]:
         return sorted(self.keywords, key=lambda c: self.rank[c])
 
-    def _split(self, category: str) -> tuple[list[str], bool]:
-        phrases = self.keywords[category]
-        return [p for p in phrases if p != ANYWHERE], ANYWHERE in phrases
-
     def hits(self, low: Column, category: str) -> Column:
         """Distinct phrases of ``category`` that hit ``low`` (int)."""
-        words, anywhere = self._split(category)
         total = F.lit(0)
-        for layer in layers(words):
-            found = F.regexp_extract_all(low, F.lit(capture_regex(layer)), 1)
-            total = total + F.size(F.array_distinct(found))
-        if anywhere:
-            total = total + low.contains(ANYWHERE).cast("int")
+        for phrase in self.keywords[category]:
+            total = total + keyword_hit(low, phrase).cast("int")
         return total
 
     def any_hit(self, low: Column, category: str) -> Column:
         """True when some phrase of ``category`` hits ``low``."""
-        words, anywhere = self._split(category)
-        cond = low.rlike(any_regex(words)) if words else F.lit(False)
-        if anywhere:
-            cond = cond | low.contains(ANYWHERE)
+        cond = F.lit(False)
+        for phrase in self.keywords[category]:
+            cond = cond | keyword_hit(low, phrase)
         return cond
 
     def is_acute(self, low: Column) -> Column:

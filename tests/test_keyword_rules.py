@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from frictionlens.functions.lexicon import Lexicon, layers
+from frictionlens.functions.lexicon import Lexicon, keyword_hit
 from frictionlens.operators import extract
 
 KEYWORDS = {
@@ -66,13 +66,21 @@ def records(spark, texts):
     return spark.createDataFrame([(f"r{i}", t) for i, t in enumerate(texts)], "record_id string, content string")
 
 
-def test_layers_keep_prefixes_apart():
-    out = layers(["refund", "refund form", "owe", "owed", "still owe"])
-    for layer in out:
-        for a in layer:
-            for b in layer:
-                assert a == b or not a.startswith(b)
-    assert sorted(p for layer in out for p in layer) == sorted(["refund", "refund form", "owe", "owed", "still owe"])
+def test_phrase_test_boundaries(spark):
+    """Prefix phrases count separately; a phrase inside a word does not hit; quoting survives \\E."""
+    texts = ["i am still owed money", "she showed up", "refund-form sent", "a \\e b", "x$y", "owe"]
+    df = spark.createDataFrame([(t,) for t in texts], "low string")
+    cols = [keyword_hit(df["low"], p).alias(f"c{i}") for i, p in enumerate(["owe", "owed", "still owe", "form",
+                                                                          "\\e", "$"])]
+    got = [tuple(r) for r in df.select(*cols).collect()]
+    assert got == [
+        (True, True, True, False, False, False),
+        (False, False, False, False, False, False),
+        (False, False, False, True, False, False),
+        (False, False, False, False, True, False),
+        (False, False, False, False, False, True),
+        (True, False, False, False, False, False),
+    ]
 
 
 def test_hits_match_brute_force(spark):
