@@ -160,9 +160,11 @@ def stored_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def analyzer_batch_input(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of scoring, the candidate lines an external grouper receives.
 
-    The text is built with a per-day ``collect_list`` + ``array_sort``; a day's
-    list is bounded by one day's candidates (the grouper takes a day's batch in
-    one request anyway).
+    Lines go in candidate order (created_at, candidate_id).  The text is built in
+    two levels so that no task sorts a whole day: first each minute's lines are
+    sorted and joined (minutes never interleave in created_at, so minute chunks
+    keep the order), then a day joins its at most 1,440 minute chunks in minute
+    order.  The final text of a day is one value by definition.
     """
     cands = Context(spark, folder).candidates()
     acute = F.when(F.col("acute"), F.lit("True")).when(~F.col("acute"), F.lit("False")).otherwise(F.lit(""))
@@ -172,11 +174,16 @@ def analyzer_batch_input(spark: SparkSession, folder: str) -> DataFrame:
                     F.lit(" acute="), acute,
                     F.lit(" :: "), F.coalesce("issue_text", F.lit("")),
                     F.lit(' ("'), F.coalesce("evidence_snippet", F.lit("")), F.lit('")'))
-    per_day = (cands.select(F.to_date("created_at").alias("day"),
-                            F.struct("created_at", "candidate_id", line.alias("line")).alias("l"))
-               .groupBy("day").agg(F.count(F.lit(1)).alias("n_candidates"),
-                                   F.array_sort(F.collect_list("l")).alias("ls")))
-    return per_day.select("day", "n_candidates", F.array_join(F.col("ls.line"), "\n").alias("text"))
+    per_minute = (cands.select(F.to_date("created_at").alias("day"),
+                               F.date_trunc("minute", "created_at").alias("minute"),
+                               F.struct("created_at", "candidate_id", line.alias("line")).alias("l"))
+                  .groupBy("day", "minute")
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       F.array_join(F.array_sort(F.collect_list("l"))["line"], "\n").alias("chunk")))
+    per_day = (per_minute.groupBy("day")
+               .agg(F.sum("n").cast("bigint").alias("n_candidates"),
+                    F.array_sort(F.collect_list(F.struct("minute", "chunk"))).alias("cs")))
+    return per_day.select("day", "n_candidates", F.array_join(F.col("cs.chunk"), "\n").alias("text"))
 
 
 # -------------------------------------------------------------- roll-up, alerts

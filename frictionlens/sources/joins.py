@@ -21,9 +21,13 @@ def bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(df) if n <= limit else df
 
 
-def first_by(df: DataFrame, key: str | list[str], order: list[str], payload: list[str]) -> DataFrame:
+def first_by(df: DataFrame, key: str | list[str], order: list[str], payload: list[str],
+             extra: dict | None = None) -> DataFrame:
     """Keep one row per ``key``: the smallest by ``order`` (nulls first), as columns ``key + order + payload``.
 
+    ``extra`` maps names to aggregate columns (for example a row count) that are
+    computed in the same grouping and appended.
+
     Rows still tied after ``order`` are settled by the payload columns with
     filled values before nulls, so the most complete copy wins.  Written as a
     grouped ``min`` over a struct so the work is a partial (map-side)
@@ -36,5 +40,6 @@ def first_by(df: DataFrame, key: str | list[str], order: list[str], payload: lis
     for c in rest:
         parts += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c)]
     best = F.min(F.struct(*parts)).alias("_best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + rest])
+    extra = dict(extra or {})
+    out = df.groupBy(*keys).agg(best, *[agg.alias(name) for name, agg in extra.items()])
+    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + rest], *extra)

@@ -79,7 +79,6 @@ def consent_audit(mail: DataFrame, consent: DataFrame) -> DataFrame:
 
 def first_wins(mail: DataFrame) -> DataFrame:
     """One row per message_id over all mail (consented or not): first arrival plus copy count."""
-    firsts = first_by(mail, "message_id", ["ingested_at", "body"], ["to_address", "received_at"])
-    copies = mail.groupBy("message_id").agg(F.count(F.lit(1)).alias("copies"))
-    return (firsts.join(copies, "message_id")
-            .select("message_id", "to_address", "received_at", "ingested_at", "copies"))
+    firsts = first_by(mail, "message_id", ["ingested_at", "body"], ["to_address", "received_at"],
+                      extra={"copies": F.count(F.lit(1))})
+    return firsts.select("message_id", "to_address", "received_at", "ingested_at", "copies")
