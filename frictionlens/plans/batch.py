@@ -128,6 +128,17 @@ def keyword_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(*extract.CANDIDATE_COLUMNS)
 
 
+def call_keyword_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword candidates of every targeted call transcript (all times, no cursor).
+
+    Calls go through the same lexicon rules as mail: most distinct phrase hits
+    wins, corroborated by a second hit or an attrition cue.
+    """
+    c = Context(spark, folder)
+    records = c.canonical_calls().select("record_id", "content")
+    return extract.keyword_candidates(records, c.lexicon, c.categories).select(*extract.CANDIDATE_COLUMNS)
+
+
 def analyzer_input(spark: SparkSession, folder: str) -> DataFrame:
     c = Context(spark, folder)
     r = c.canonical_mail()

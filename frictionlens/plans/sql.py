@@ -726,6 +726,9 @@ SELECT 'mail_ingest_job' AS output, 0 AS text_columns, CAST(NULL AS INTEGER) AS
 UNION ALL SELECT 'call_ingest_job', 0, CAST(NULL AS INTEGER)
 UNION ALL SELECT 'structured_extract_job', 0, (SELECT CAST(max(length(evidence_snippet)) AS INTEGER) FROM cand)"""
 
+CALL_KEYWORD_CANDIDATES_SQL = _with(CALL_RECORDS, _lexicon("call_rec"), _sentences("call_rec"), _quotes("call_rec"),
+                                    KEYWORD_CANDIDATE_ROWS) + "SELECT * FROM kw_cand"
+
 KEYWORD_EXTRACT_JOB_SQL = _with(MAIL_RECORDS, CALL_RECORDS, NEW_RECORDS, NEW_KEYWORD_RECORDS, _lexicon("kw_rec"),
                                 _sentences("kw_rec"), _quotes("kw_rec"), KEYWORD_CANDIDATE_ROWS) + """
 SELECT * FROM kw_cand"""
@@ -807,4 +810,5 @@ FROM call_rec""",
     "privacy_check": PRIVACY_CHECK_SQL,
     "keyword_extract_job": KEYWORD_EXTRACT_JOB_SQL,
     "frequent_run_job": FREQUENT_RUN_JOB_SQL,
+    "call_keyword_candidates": CALL_KEYWORD_CANDIDATES_SQL,
 }

@@ -65,6 +65,7 @@ PLANS = {
     "privacy_check": jobs.privacy_check,
     "keyword_extract_job": jobs.keyword_extract_job,
     "frequent_run_job": jobs.frequent_run_job,
+    "call_keyword_candidates": batch.call_keyword_candidates,
 }
 
 
