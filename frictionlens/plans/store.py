@@ -15,6 +15,7 @@ run that dies mid-write leaves no partial table behind.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,10 +79,26 @@ class Store:
          .option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(self.path(name)))
 
     def runs(self, name: str) -> list[str]:
-        stored = self.read(name)
-        if stored is None:
+        """Run ids stored for ``name``, oldest first.
+
+        Read from the ``run_id=<id>`` folder names (a listing, no data scan), so
+        finding the newest snapshot costs the same however large the table is.
+        Folders without data files (a run that wrote no rows) are skipped.
+        """
+        jvm = self.spark.sparkContext._jvm
+        base = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(base):
             return []
-        return sorted(str(r[0]) for r in stored.select(RUN).distinct().collect())
+        prefix = f"{RUN}="
+        out = []
+        for st in fs.listStatus(base):
+            folder = st.getPath().getName()
+            if st.isDirectory() and folder.startswith(prefix):
+                files = fs.listStatus(st.getPath())
+                if any(f.isFile() and not f.getPath().getName().startswith(("_", ".")) for f in files):
+                    out.append(unquote(folder[len(prefix):]))
+        return sorted(out)
 
     def latest(self, name: str, before: str | None = None) -> DataFrame | None:
         """Newest snapshot of ``name`` (strictly before run ``before`` when given), without ``run_id``."""
