@@ -79,25 +79,26 @@ def ingest(ctx: Context, store: Store, run_micros: int, sources: list[str],
            classify: bool) -> tuple[DataFrame, DataFrame | None]:
     """Poll ``sources``, store records (and keyword candidates), then commit cursors.
 
-    Returns the polled records and the candidate frame (None without ``classify``).  When ``classify`` is set the polled frame is
-    persisted so classification and the record write read it once; the text
-    itself never reaches a stored table.
+    Returns the polled records and the candidate frame (None without ``classify``).
+    The polled frame is persisted and counted once: the count bounds the keys
+    of this run's inserts, and the record write, classification and cursor
+    commit all read the same rows.  It is returned still persisted; the caller
+    unpersists it when done.  The text itself never reaches a stored table.
     """
     run = run_id(run_micros)
     cursors = current_cursors(ctx, store, run)
-    polled = poll(ctx, cursors, sources)
+    polled = poll(ctx, cursors, sources).persist(StorageLevel.MEMORY_AND_DISK)
+    n_polled = polled.count()
     cands = None
-    if classify:
-        polled = polled.persist(StorageLevel.MEMORY_AND_DISK)
-    store.append_new("records", polled.select(*RECORD_COLUMNS).withColumn(RUN, F.lit(run)), "record_id", RUN)
+    store.append_new("records", polled.select(*RECORD_COLUMNS).withColumn(RUN, F.lit(run)), "record_id", RUN,
+                     max_rows=n_polled)
     if classify:
         cands = extract.keyword_candidates(polled.select("record_id", "content", "occurred_at"), ctx.lexicon,
                                            ctx.categories, ["record_id", "content", "occurred_at"])
         cands = cands.select(*extract.CANDIDATE_COLUMNS, F.col("occurred_at").alias("created_at"))
-        store.append_new("candidates", cands.withColumn(RUN, F.lit(run)), "candidate_id", RUN)
+        # At most one keyword candidate per record.
+        store.append_new("candidates", cands.withColumn(RUN, F.lit(run)), "candidate_id", RUN, max_rows=n_polled)
     commit_cursors(store, cursors, polled, run, run_micros)
-    if classify:
-        polled.unpersist()
     return polled, cands
 
 
@@ -108,16 +109,19 @@ def _written(store: Store, name: str, run: str, like: DataFrame) -> DataFrame:
 
 def mail_ingest(ctx: Context, store: Store, run_micros: int) -> DataFrame:
     polled, _ = ingest(ctx, store, run_micros, [mail.SOURCE_NAME], classify=False)
+    polled.unpersist()
     return _written(store, "records", run_id(run_micros), polled.select(*RECORD_COLUMNS))
 
 
 def call_ingest(ctx: Context, store: Store, run_micros: int) -> DataFrame:
     polled, _ = ingest(ctx, store, run_micros, [calls.SOURCE_NAME], classify=False)
+    polled.unpersist()
     return _written(store, "records", run_id(run_micros), polled.select(*RECORD_COLUMNS))
 
 
 def keyword_extract(ctx: Context, store: Store, run_micros: int) -> DataFrame:
-    _, cands = ingest(ctx, store, run_micros, [mail.SOURCE_NAME, calls.SOURCE_NAME], classify=True)
+    polled, cands = ingest(ctx, store, run_micros, [mail.SOURCE_NAME, calls.SOURCE_NAME], classify=True)
+    polled.unpersist()
     return _written(store, "candidates", run_id(run_micros), cands.select(*extract.CANDIDATE_COLUMNS))
 
 
@@ -216,6 +220,7 @@ def frequent_run(ctx: Context, store: Store, run_micros: int) -> DataFrame:
     polled, _ = ingest(ctx, store, run_micros, sources, classify=True)
     per_source = registry.records_per_source(ctx.source_registry, polled.select("source_adapter"))
     store.write_run("run_sources", per_source, run)
+    polled.unpersist()
     new_records = store.run_rows("run_sources", run).agg(F.sum("new_records")).first()[0] or 0
     cands = store.read("candidates")
     new_cands = 0 if cands is None else cands.filter(F.col(RUN) == run).count()

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from frictionlens.session import checkpoint_root
+from frictionlens.sources.joins import BROADCAST_ROW_LIMIT
 
 RUN = "run_id"
 
@@ -32,6 +33,22 @@ def run_id(micros: int) -> str:
     return datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc).strftime("%Y%m%dT%H%M%S")
 
 
+def not_stored(df: DataFrame, stored: DataFrame | None, key: str, max_rows: int | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``key`` does not occur in ``stored``.
+
+    With a small known bound ``max_rows`` on ``df`` its keys are broadcast and
+    the stored key column is filtered map-side (scanned, never shuffled); the
+    few keys found are broadcast back for the anti join.  Without a bound both
+    sides are shuffled on the key.
+    """
+    if stored is None:
+        return df
+    if max_rows is not None and max_rows <= BROADCAST_ROW_LIMIT:
+        seen = stored.select(key).join(F.broadcast(df.select(key)), key, "left_semi")
+        return df.join(F.broadcast(seen), key, "left_anti")
+    return df.join(stored.select(key), key, "left_anti")
+
+
 class Store:
     """Tables under ``root`` (a folder on storage every executor can reach)."""
 
@@ -64,10 +81,17 @@ class Store:
         except AnalysisException:
             return None
 
-    def append_new(self, name: str, df: DataFrame, key: str, partition: str | None = None) -> None:
-        """Append the rows of ``df`` whose ``key`` is not stored yet."""
-        stored = self.read(name)
-        new = df if stored is None else df.join(stored.select(key), key, "left_anti")
+    def append_new(self, name: str, df: DataFrame, key: str, partition: str | None = None,
+                   max_rows: int | None = None) -> None:
+        """Append the rows of ``df`` whose ``key`` is not stored yet.
+
+        ``max_rows`` is a known upper bound on the rows of ``df`` (for example
+        the count of a persisted poll).  When it is small, the new keys are
+        broadcast and the stored key column is filtered map-side, so the large
+        stored table is scanned but never shuffled; otherwise both sides are
+        shuffled on the key.
+        """
+        new = not_stored(df, self.read(name), key, max_rows)
         writer = new.write.mode("append")
         if partition:
             writer = writer.partitionBy(partition)
