@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -104,7 +105,9 @@ def alert_evidence(candidates: DataFrame, fired: DataFrame, metadata) -> DataFra
     ``metadata`` maps a DataFrame of record_ids to their canonical records; it is
     only asked for the few winning records (semi-join reduction).
     """
-    top = top_evidence(candidates, fired, ALERT_QUOTES, alert_order(), ["category"])
+    # k rows per fired category: kept so the metadata lookup and the join read it once.
+    top = top_evidence(candidates, fired, ALERT_QUOTES, alert_order(), ["category"]).persist(
+        StorageLevel.MEMORY_AND_DISK)
     meta = metadata(top.select("record_id"))
     cnt = fired.select(F.col("category").alias("_fc"), "cnt")
     return (top.join(meta, "record_id", "left").join(bounded(cnt), F.col("category").eqNullSafe(F.col("_fc")))

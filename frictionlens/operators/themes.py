@@ -9,6 +9,7 @@ theme with millions of members never becomes one giant array.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -195,7 +196,8 @@ def theme_order() -> list[Column]:
 def theme_evidence_topk(members: DataFrame, metadata, k: int = THEME_QUOTES) -> DataFrame:
     """The k strongest quotes per grouper theme (attrition first, then severity)."""
     w = Window.partitionBy("batch_id", "theme_seq").orderBy(*theme_order())
-    top = members.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    top = (members.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+           .persist(StorageLevel.MEMORY_AND_DISK))
     meta = metadata(top.select("record_id"))
     return (top.join(meta, "record_id", "left")
             .select("batch_id", "theme_seq", "rank", "candidate_id",
@@ -269,7 +271,8 @@ EVIDENCE_TYPE = "array<struct<snippet:string,author_role:string,channel:string>>
 def digest_rows(sections: DataFrame, candidates: DataFrame, metadata) -> DataFrame:
     """Digest body: trend themes with two quotes each, then escalated themes (no quotes)."""
     trend_themes = sections.filter(F.col("section") == SECTION_TREND).select("category")
-    top = alerts.top_evidence(candidates, trend_themes, DIGEST_QUOTES, digest_order_keys(), ["category"])
+    top = alerts.top_evidence(candidates, trend_themes, DIGEST_QUOTES, digest_order_keys(), ["category"]).persist(
+        StorageLevel.MEMORY_AND_DISK)
     meta = metadata(top.select("record_id"))
     quotes = (top.join(meta, "record_id", "left")
               .groupBy("category")

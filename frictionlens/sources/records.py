@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,28 +22,25 @@ MAIL_PREFIX = "email:"
 CALL_PREFIX = "transcript:"
 
 
-def _agreeing_first(rows: DataFrame, key: str, fields: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Per ``key``: ``fields`` of its earliest-ingested rows when those rows agree on them.
+def _earliest_fields(rows: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """Per ``key``: smallest and largest ``fields`` among its earliest-ingested rows (``_lo``, ``_hi``).
 
-    Returns (resolved keys with their fields, keys whose earliest rows disagree).
-    Only the disagreeing keys need the full first-arrival tie-break, which reads
-    the text; every other key is settled from these few narrow columns.
+    When the two are equal the earliest copies agree and the key is settled
+    from these few narrow columns; only the other keys need the full
+    first-arrival tie-break, which reads the text.
     """
     t0 = rows.groupBy(key).agg(F.min("ingested_at").alias("_t0"))
     earliest = rows.join(t0, key).filter(F.col("ingested_at") == F.col("_t0"))
-    per = earliest.groupBy(key).agg(F.min(F.struct(*fields)).alias("_lo"), F.max(F.struct(*fields)).alias("_hi"))
-    agree = F.col("_lo").eqNullSafe(F.col("_hi"))
-    resolved = per.filter(agree).select(key, *[F.col(f"_lo.{f}").alias(f) for f in fields])
-    return resolved, per.filter(~agree).select(key)
+    return earliest.groupBy(key).agg(F.min(F.struct(*fields)).alias("_lo"), F.max(F.struct(*fields)).alias("_hi"))
 
 
-def _checked(keys: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
-    """None when ``keys`` is empty, a broadcast hint when it is small, else ``keys`` as is.
+def _agree():
+    """The earliest copies of a key agree on the looked-up fields."""
+    return F.col("_lo").eqNullSafe(F.col("_hi"))
 
-    Counting first means the text scan is left out of the plan in the common
-    case instead of running next to a join that turns out empty.
-    """
-    n = keys.limit(limit + 1).count()
+
+def _text_path_keys(keys: DataFrame, n: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
+    """None when no key needs the text, a broadcast hint when few do, else the keys as they are."""
     if n == 0:
         return None
     return F.broadcast(keys) if n <= limit else keys
@@ -56,6 +54,10 @@ def metadata_lookup(inbox: DataFrame, consent: DataFrame, transcripts: DataFrame
     the same instant and differ in channel or role, so the text columns are read
     only for such records; for all others the lookup scans ids, addresses,
     roles and arrival times.
+
+    The per-record aggregates (one small row per requested record) are persisted
+    and counted in one job, so the text scan is left out of the plan entirely
+    in the common case instead of running next to a join that turns out empty.
     """
     cols = ["record_id", "channel", "author_role", "source_type"]
 
@@ -68,26 +70,35 @@ def metadata_lookup(inbox: DataFrame, consent: DataFrame, transcripts: DataFrame
 
         mail_rows = mail.consented(inbox.select("message_id", "to_address", "from_role", "ingested_at")
                                    .join(mail_ids, "message_id", "left_semi"), consent)
-        m_ok, m_tied = _agreeing_first(mail_rows, "message_id", ["channel", "from_role"])
-        m = m_ok.select(F.concat(F.lit(MAIL_PREFIX), F.col("message_id")).alias("record_id"), "channel",
-                        F.coalesce(F.col("from_role"), F.lit(mail.DEFAULT_ROLE)).alias("author_role"),
-                        F.lit(mail.SOURCE_TYPE).alias("source_type"))
-        parts = [m]
-        tied = _checked(m_tied)
-        if tied is not None:
-            parts.append(mail.canonical_mail(inbox.join(tied, "message_id", "left_semi"), consent).select(*cols))
-
+        per_mail = _earliest_fields(mail_rows, "message_id", ["channel", "from_role"]).persist(
+            StorageLevel.MEMORY_AND_DISK)
         call_rows = calls.targeted(transcripts.select("id", "meeting_type", "targeted", "title", "speaker_role",
                                                       "ingested_at").join(call_ids, "id", "left_semi"))
-        c_ok, c_tied = _agreeing_first(call_rows, "id", ["title", "speaker_role"])
-        c = c_ok.select(F.concat(F.lit(CALL_PREFIX), F.col("id")).alias("record_id"),
-                        F.col("title").alias("channel"),
-                        F.coalesce(F.col("speaker_role"), F.lit(calls.DEFAULT_ROLE)).alias("author_role"),
-                        F.lit(calls.SOURCE_TYPE).alias("source_type"))
-        parts.append(c)
-        tied = _checked(c_tied)
-        if tied is not None:
-            parts.append(calls.canonical_calls(transcripts.join(tied, "id", "left_semi")).select(*cols))
+        per_call = _earliest_fields(call_rows, "id", ["title", "speaker_role"]).persist(StorageLevel.MEMORY_AND_DISK)
+
+        tied = (per_mail.filter(~_agree()).select(F.lit(0).alias("src"))
+                .unionByName(per_call.filter(~_agree()).select(F.lit(1).alias("src"))))
+        n_tied = dict(tied.groupBy("src").count().collect())
+
+        parts = [
+            per_mail.filter(_agree()).select(
+                F.concat(F.lit(MAIL_PREFIX), F.col("message_id")).alias("record_id"),
+                F.col("_lo.channel").alias("channel"),
+                F.coalesce(F.col("_lo.from_role"), F.lit(mail.DEFAULT_ROLE)).alias("author_role"),
+                F.lit(mail.SOURCE_TYPE).alias("source_type")),
+            per_call.filter(_agree()).select(
+                F.concat(F.lit(CALL_PREFIX), F.col("id")).alias("record_id"),
+                F.col("_lo.title").alias("channel"),
+                F.coalesce(F.col("_lo.speaker_role"), F.lit(calls.DEFAULT_ROLE)).alias("author_role"),
+                F.lit(calls.SOURCE_TYPE).alias("source_type")),
+        ]
+        mail_tied = _text_path_keys(per_mail.filter(~_agree()).select("message_id"), n_tied.get(0, 0))
+        if mail_tied is not None:
+            parts.append(mail.canonical_mail(inbox.join(mail_tied, "message_id", "left_semi"), consent)
+                         .select(*cols))
+        call_tied = _text_path_keys(per_call.filter(~_agree()).select("id"), n_tied.get(1, 0))
+        if call_tied is not None:
+            parts.append(calls.canonical_calls(transcripts.join(call_tied, "id", "left_semi")).select(*cols))
         return reduce(DataFrame.unionByName, parts)
 
     return lookup
