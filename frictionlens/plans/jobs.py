@@ -135,12 +135,13 @@ def structured_extract(ctx: Context, store: Store, run_micros: int) -> tuple[Dat
     run = run_id(run_micros)
     firsts = extract.parse_extraction(extract.first_replies(ctx.scorer_replies))
     firsts = firsts.persist(StorageLevel.MEMORY_AND_DISK)
+    n_firsts = firsts.count()
     flat = extract.flatten(firsts, ["record_id", "scored_at"])
     cands = (extract.candidate_columns(flat, ["record_id", "scored_at"])
              .select(*extract.CANDIDATE_COLUMNS, F.col("scored_at").alias("created_at")))
     store.append_new("candidates", cands.withColumn(RUN, F.lit(run)), "candidate_id", RUN)
     bad = firsts.filter(~F.col("readable")).select("reply_id", "record_id")
-    store.append_new("quarantine", bad.withColumn(RUN, F.lit(run)), "reply_id", RUN)
+    store.append_new("quarantine", bad.withColumn(RUN, F.lit(run)), "reply_id", RUN, max_rows=n_firsts)
     firsts.unpersist()
     n_bad = store.run_rows("quarantine", run, like=bad).count()
     return _written(store, "candidates", run, cands), n_bad
