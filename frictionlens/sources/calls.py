@@ -15,6 +15,8 @@ SOURCE_NAME = "call_transcripts"
 SOURCE_TYPE = "transcript"
 CONSENT_BASIS = "targeted-debrief-consent"
 DEFAULT_ROLE = "branch_leader"
+# Link scheme of the recording reference when a call has no share link.
+RECORDING_SCHEME = "fathom://"
 # Meeting types whose recordings may be analysed.
 TARGETED_TYPES = ("post_event_debrief", "branch_leader_call", "ambassador_call")
 
@@ -43,7 +45,7 @@ def canonical(firsts: DataFrame) -> DataFrame:
         "record_id",
         F.lit(SOURCE_TYPE).alias("source_type"),
         F.lit(SOURCE_NAME).alias("source_adapter"),
-        F.coalesce(F.col("share_url"), F.concat(F.lit("fathom://"), F.col("id"))).alias("source_ref"),
+        F.coalesce(F.col("share_url"), F.concat(F.lit(RECORDING_SCHEME), F.col("id"))).alias("source_ref"),
         F.col("title").alias("channel"),
         F.coalesce(F.col("speaker_role"), F.lit(DEFAULT_ROLE)).alias("author_role"),
         F.col("recorded_at").alias("occurred_at"),

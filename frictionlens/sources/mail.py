@@ -17,6 +17,8 @@ from frictionlens.sources.joins import bounded, first_by
 SOURCE_NAME = "inbox_mail"
 SOURCE_TYPE = "email"
 DEFAULT_ROLE = "branch_leader"
+# Link scheme of a message reference: <scheme><inbox>/<message_id>.
+MESSAGE_SCHEME = "gmail://"
 
 MAIL_PAYLOAD = ["message_id", "to_address", "from_role", "received_at", "subject", "body",
                 "channel", "consent_basis"]
@@ -51,7 +53,7 @@ def canonical(firsts: DataFrame) -> DataFrame:
         "record_id",
         F.lit(SOURCE_TYPE).alias("source_type"),
         F.lit(SOURCE_NAME).alias("source_adapter"),
-        F.concat(F.lit("gmail://"), F.col("channel"), F.lit("/"), F.col("message_id")).alias("source_ref"),
+        F.concat(F.lit(MESSAGE_SCHEME), F.col("channel"), F.lit("/"), F.col("message_id")).alias("source_ref"),
         "channel",
         F.coalesce(F.col("from_role"), F.lit(DEFAULT_ROLE)).alias("author_role"),
         F.col("received_at").alias("occurred_at"),
