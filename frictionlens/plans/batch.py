@@ -319,6 +319,24 @@ def signal_total(spark: SparkSession, folder: str) -> DataFrame:
                                      .alias("signal_total"))
 
 
+def theme_member_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates one grouper batch puts into more than one theme, with those themes.
+
+    Such a candidate is counted once per theme in theme counts and signal totals;
+    this report shows where that happens.  One row per batch and candidate with
+    its distinct theme positions and their categories, both in theme order.
+    Grouping is per (batch, candidate), so a list holds at most one batch's
+    themes.
+    """
+    m = _grouper_members(Context(spark, folder))
+    per = (m.select("batch_id", "candidate_id", F.struct("theme_seq", "category").alias("t")).distinct()
+           .groupBy("batch_id", "candidate_id")
+           .agg(F.count(F.lit(1)).alias("n_themes"), F.array_sort(F.collect_list("t")).alias("ts")))
+    return (per.filter(F.col("n_themes") > 1)
+            .select("batch_id", "candidate_id", "n_themes", F.col("ts.theme_seq").alias("theme_seqs"),
+                    F.col("ts.category").alias("categories")))
+
+
 def theme_lineage(spark: SparkSession, folder: str) -> DataFrame:
     c = Context(spark, folder)
     return themes.lineage(_grouper_members(c), c.metadata)

@@ -726,6 +726,12 @@ SELECT 'mail_ingest_job' AS output, 0 AS text_columns, CAST(NULL AS INTEGER) AS
 UNION ALL SELECT 'call_ingest_job', 0, CAST(NULL AS INTEGER)
 UNION ALL SELECT 'structured_extract_job', 0, (SELECT CAST(max(length(evidence_snippet)) AS INTEGER) FROM cand)"""
 
+THEME_MEMBER_CONFLICTS_SQL = _with(REPLIES, GROUPER) + """
+SELECT batch_id, candidate_id, count(*) AS n_themes, list(theme_seq ORDER BY theme_seq) AS theme_seqs,
+       list(category ORDER BY theme_seq) AS categories
+FROM (SELECT DISTINCT batch_id, candidate_id, theme_seq, category FROM members)
+GROUP BY batch_id, candidate_id HAVING count(*) > 1"""
+
 CALL_KEYWORD_CANDIDATES_SQL = _with(CALL_RECORDS, _lexicon("call_rec"), _sentences("call_rec"), _quotes("call_rec"),
                                     KEYWORD_CANDIDATE_ROWS) + "SELECT * FROM kw_cand"
 
@@ -811,4 +817,5 @@ FROM call_rec""",
     "keyword_extract_job": KEYWORD_EXTRACT_JOB_SQL,
     "frequent_run_job": FREQUENT_RUN_JOB_SQL,
     "call_keyword_candidates": CALL_KEYWORD_CANDIDATES_SQL,
+    "theme_member_conflicts": THEME_MEMBER_CONFLICTS_SQL,
 }

@@ -66,6 +66,7 @@ PLANS = {
     "keyword_extract_job": jobs.keyword_extract_job,
     "frequent_run_job": jobs.frequent_run_job,
     "call_keyword_candidates": batch.call_keyword_candidates,
+    "theme_member_conflicts": batch.theme_member_conflicts,
 }
 
 
