@@ -19,11 +19,17 @@ TABLES = (
 
 
 class Inputs:
-    """Lazy DataFrames over the raw tables in ``folder``."""
+    """Lazy DataFrames over the raw tables in ``folder``.
+
+    All times are UTC, and days and weeks are UTC days and weeks, so the
+    session time zone is set to UTC when it is anything else.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        if spark.conf.get("spark.sql.session.timeZone") not in ("UTC", "Etc/UTC"):
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")

@@ -34,18 +34,26 @@ def build_session(master: str = "local[8]", app: str = "frictionlens",
     return spark
 
 
+def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared folder the session names: the option, or one set on the context in this session."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    return root or None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for written tables and stream checkpoints.
 
     The cluster names it in ``spark.checkpoint.dir``; the library never picks a
     machine-local temporary folder on its own.  When the option is unset the
     session's warehouse folder (``spark.sql.warehouse.dir``, where the session
-    keeps its managed tables) holds a ``frictionlens`` folder instead, and the
-    option is set to it so later jobs of the session agree.
+    keeps its managed tables) holds a ``frictionlens-checkpoints`` folder
+    instead, set as the context's checkpoint folder so later jobs agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = _configured_checkpoint_dir(spark)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = ensure_checkpoint_dir(spark, f"{warehouse.rstrip('/')}/frictionlens-checkpoints")
@@ -53,12 +61,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's ``spark.checkpoint.dir``; set ``fallback`` only when it is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """Use the session's checkpoint folder; set ``fallback`` on the context only when none is named.
+
+    ``spark.checkpoint.dir`` is a core option that cannot change in a running
+    session, so the fallback goes through ``SparkContext.setCheckpointDir``.
+    """
+    root = _configured_checkpoint_dir(spark)
     if not root:
         if "://" not in fallback or fallback.startswith("file:"):
             os.makedirs(fallback.removeprefix("file:"), exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback
+        root = spark.sparkContext.getCheckpointDir() or fallback
     return root.rstrip("/")
