@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frictionlens.llm import contamination, languages, near_duplicates, secrets, word_bpe
+from frictionlens.llm.texts import free_name
 from frictionlens.session import checkpoint_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without a language: null texts and those without a letter. A text whose label is missing gets the language found."""
-    model = languages.learn(docs.where(~languages.held_out(F.col("doc_id"))))
-    named = languages.add_languages(docs, model, to="_language")
-    found = named.where(F.col("_language.lang") != languages.UNKNOWN) if model.languages else named.where(F.col("text").rlike(r"\p{L}"))
-    return found.withColumn("lang", F.coalesce("lang", F.nullif("_language.lang", F.lit(languages.UNKNOWN)))).select(docs.columns)
+    """Drops texts without a language: null texts and those without a letter. A missing label becomes the language found."""
+    to = free_name(docs, "language")
+    found = languages.add_languages(docs, languages.learn(docs), to=to)
+    return found.where(F.col(f"{to}.lang") != languages.UNKNOWN).withColumn("lang", F.coalesce("lang", f"{to}.lang")).drop(to)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,17 +30,18 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more is benchmark text."""
-    found = contamination.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(~contamination.is_contaminated()).select(docs.columns)
+    to = free_name(docs, "passages")
+    found = contamination.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), to=to)
+    return found.where(~contamination.is_contaminated(to)).drop(to)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces credentials in texts by a mark; `n_chars` follows where the text changed."""
-    found = secrets.find_secrets(docs)
-    changed = F.size("secrets") > 0
-    cleaned = found.withColumn("_text", secrets.redacted(F.col("text"), F.col("secrets")))
-    n_chars = F.when(changed, F.length("_text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", n_chars).withColumn("text", F.col("_text")).select(docs.columns)
+    to = free_name(docs, "secrets")
+    found = secrets.find_secrets(docs, to=to)
+    cleaned = found.withColumn("text", secrets.redacted(F.col("text"), F.col(to)))
+    changed = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cleaned.withColumn("n_chars", F.when(F.size(to) > 0, changed).otherwise(F.col("n_chars"))).drop(to)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

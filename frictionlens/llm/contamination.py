@@ -109,18 +109,17 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", window: int = WINDOW, pattern_chars: int = PATTERN_CHARS) -> DataFrame:
-    """Adds `passages` to each row: n_words, n_hit, items (ids as sorted text) and spans (characters of the original text).
+def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", window: int = WINDOW, pattern_chars: int = PATTERN_CHARS, to: str = "passages") -> DataFrame:
+    """Adds the struct `to` to each row: n_words, n_hit, items (ids as sorted text) and spans (characters of the original text).
 
-    A column that is already named `passages` is replaced. Null and empty texts have no words
+    A column that already has that name is replaced. Null and empty texts have no words
     and no hits; items with null id or without words are left out; equal items count as one id each.
     The benchmark is a stated set that the driver reads; its size decides only the number of passes.
     """
     context = documents.sparkSession.sparkContext
     rows = benchmark.where(F.col(item).isNotNull()).select(item, item_text).toLocalIterator()
     blocks = blocks_of(patterns_of(((r[0], r[1]) for r in rows), window), pattern_chars)
-    kept = [c for c in documents.columns if c != "passages"]
-    found = documents.select(*kept, F.lit(None).cast(PASSAGES).alias("passages"))
+    found = documents.drop(to).withColumn(to, F.lit(None).cast(PASSAGES))
     schema = found.schema
     for block in blocks:
         shared = context.broadcast(block)
@@ -129,7 +128,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
         def passages(batches: Iterator[pa.RecordBatch], shared=shared, name=name) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches, text):
                 automaton = automaton_of(name, shared.value)
-                at, out = batch.schema.get_field_index("passages"), []
+                at, out = batch.schema.get_field_index(to), []
                 before = batch.column(at).to_pylist() if batch.column(at).null_count < len(batch) else [None] * len(batch)
                 for one, old in zip(batch.column(text).cast(pa.binary()), before, strict=True):
                     one = one.as_py() or b""

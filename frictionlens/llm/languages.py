@@ -133,7 +133,7 @@ def add_languages(documents: DataFrame, model: Model, text: str = "text", to: st
     A column that already has the name `to` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    kept = documents.select(*(c for c in documents.columns if c != to), F.lit(None).cast("struct<lang:string,score:double,shares:map<string,double>>").alias(to))
+    kept = documents.drop(to).withColumn(to, F.lit(None).cast("struct<lang:string,score:double,shares:map<string,double>>"))
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, log = shared.value

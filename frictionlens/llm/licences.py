@@ -109,10 +109,10 @@ def _parts(text: str) -> np.ndarray:
     return np.unique(Paragraphs(pa.array([text])).hashes)
 
 
-def find_licences(documents: DataFrame, text: str = "text", sampled: int = SAMPLED) -> DataFrame:
-    """Adds `licences` to each row: family, start and end (bytes of the text in UTF-8) and probability of each notice, in text order.
+def find_licences(documents: DataFrame, text: str = "text", sampled: int = SAMPLED, to: str = "licences") -> DataFrame:
+    """Adds the array `to` to each row: family, start and end (bytes of the text in UTF-8) and probability of each notice, in text order.
 
-    A column that is already named `licences` is replaced. Null and empty texts have none.
+    A column that already has that name is replaced. Null and empty texts have none.
     """
     context = documents.sparkSession.sparkContext
     lines = documents.select(F.explode(F.split(F.col(text), "\n")).alias("line")).where(F.length("line") > 0)
@@ -121,7 +121,7 @@ def find_licences(documents: DataFrame, text: str = "text", sampled: int = SAMPL
     chosen = plain.where(F.pmod(F.xxhash64("line"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(sampled)
     notices = [(FAMILIES.index(family), _parts(notice)) for family, all_ in TEMPLATES.items() for notice in all_]
     shared = context.broadcast((*train(sorted(r[0] for r in chosen.collect())), notices))
-    kept = documents.select(*(c for c in documents.columns if c != "licences"), F.lit(None).cast("array<struct<family:string,start:int,end:int,probability:double>>").alias("licences"))
+    kept = documents.drop(to).withColumn(to, F.lit(None).cast("array<struct<family:string,start:int,end:int,probability:double>>"))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias, limits, notices = shared.value
@@ -134,7 +134,7 @@ def find_licences(documents: DataFrame, text: str = "text", sampled: int = SAMPL
             for i, words in _by_owner(p, chosen):
                 if any(f == best[i] and np.isin(parts, words).mean() >= CONFIRMED for f, parts in notices):
                     out[p.text[i]].append({"family": FAMILIES[best[i]], "start": int(p.start[i]), "end": int(p.end[i]), "probability": float(scores[i, best[i]])})
-            at = batch.schema.get_field_index("licences")
+            at = batch.schema.get_field_index(to)
             yield batch.set_column(at, batch.schema.field(at), pa.array(out, batch.schema.field(at).type))
 
     return kept.mapInArrow(found, kept.schema)

@@ -9,7 +9,8 @@ shingles of both, and has to reach the threshold.
 
 A sketch can be shared by very many texts. Each text is first compared with the sketch's least
 text, which links a group of copies of any size with few pairs. Texts that are still apart are
-then compared with their next neighbours, in an order of each sketch's own.
+then compared with each other: all that share a sketch, or in a sketch of very many texts those
+that are near in its order, again and again in other orders until no new link is found.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from frictionlens.llm.texts import Words, mixed, sliced, text_bytes, words_of
 SHINGLE, THRESHOLD = 5, 0.8
 #: Two texts of similarity s share one sketch with a chance of about s ** MINIMA: at 0.8, all are missed one time in 100,000.
 SKETCHES, MINIMA = 16, 3
-NEIGHBOURS = 2
+#: Texts after it in a sketch's order that a text without a link to them is compared with.
+NEIGHBOURS = 50
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
 
 
@@ -118,17 +120,18 @@ def led_pairs(sketches: DataFrame) -> DataFrame:
     return sketches.join(leaders, ["sketch", "hash"]).select("a", F.col("id").alias("b")).where("a != b").distinct()
 
 
-def neighbour_pairs(sketches: DataFrame, roots: DataFrame) -> DataFrame:
-    """Distinct pairs a < b of texts that aren't linked yet and lie next to each other in a sketch's order.
+def neighbour_pairs(sketches: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """Distinct pairs a < b of texts that aren't linked yet and lie near each other in a sketch's order.
 
-    The order differs by sketch. A sketch of very many texts is cut into parts of about a thousand.
+    The first turn has all such pairs of a sketch with up to `NEIGHBOURS` + 1 texts. Later turns order the
+    texts of larger sketches anew. A sketch of very many texts is cut into parts of about a thousand.
     """
-    shared = sketches.groupBy("sketch", "hash").agg(F.count("*").alias("n")).where("n > 2")
-    members = sketches.join(shared, ["sketch", "hash"]).join(roots, "id", "left").withColumn("turn", F.xxhash64("id", "sketch"))
-    parted = members.select("sketch", "hash", "turn", F.pmod("turn", F.ceil(F.col("n") / 1000)).alias("part"), F.struct("id", F.coalesce("root", "id").alias("root")).alias("one"))
-    line = W.partitionBy("sketch", "hash", "part").orderBy("turn", "one")
-    beside = F.array(*(F.lead("one", k).over(line) for k in range(1, NEIGHBOURS + 1)))
-    pairs = parted.select("one", beside.alias("beside")).select("one", F.explode("beside").alias("other")).where("one.root != other.root")
+    shared = sketches.groupBy("sketch", "hash").agg(F.count("*").alias("n")).where(F.col("n") > (NEIGHBOURS + 1 if turn else 2))
+    members = sketches.join(shared, ["sketch", "hash"]).join(roots, "id", "left").withColumn("order", F.xxhash64("id", "sketch", F.lit(turn)))
+    parted = members.select("sketch", "hash", "order", F.pmod("order", F.ceil(F.col("n") / 1000)).alias("part"), F.struct("id", F.coalesce("root", "id").alias("root")).alias("one"))
+    line = W.partitionBy("sketch", "hash", "part").orderBy("order", "one").rowsBetween(1, NEIGHBOURS)
+    apart = parted.select("one", F.collect_list("one").over(line).alias("beside")).select("one", F.filter("beside", lambda other: other["root"] != F.col("one.root")).alias("beside"))
+    pairs = apart.select("one", F.explode("beside").alias("other"))
     return pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
 
 
@@ -182,8 +185,11 @@ def classes_of(documents: DataFrame, key: str = "doc_id", text: str = "text", th
     texts = rows.where(F.length("text") > 0).select(digest.alias("id"), "text")
     sketches = sketch_rows(texts).distinct().checkpoint()
     links = similar_pairs(led_pairs(sketches), texts, threshold).checkpoint()
-    more = similar_pairs(neighbour_pairs(sketches, components(links)), texts, threshold).checkpoint()
-    placed = rows.select("row", "key", digest.alias("id")).join(components(links.union(more)), "id", "left")
+    roots, turn = components(links), 0
+    while not (more := similar_pairs(neighbour_pairs(sketches, roots, turn), texts, threshold).checkpoint()).isEmpty() or not turn:
+        links, turn = links.union(more), turn + 1
+        roots = components(links)
+    placed = rows.select("row", "key", digest.alias("id")).join(roots, "id", "left")
     placed = placed.select("row", "key", F.coalesce("root", "id").alias("root"))
     first = F.min(F.struct(F.col("key").isNull(), "key", "row")).alias("first")
     classes = placed.groupBy("root").agg(first, F.count("*").alias("class_size"))
@@ -193,7 +199,7 @@ def classes_of(documents: DataFrame, key: str = "doc_id", text: str = "text", th
 def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `documents` that `classes_of` keeps, one of each class, with their columns."""
     gone = classes_of(documents, key, text, threshold).where(~F.col("kept")).select("row").checkpoint()
-    numbered = documents.select(F.struct(*documents.columns).alias("document"), F.monotonically_increasing_id().alias("row"))
+    numbered = documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
     return numbered.join(gone, "row", "left_anti").select("document.*")
 
 

@@ -57,7 +57,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 def _tail(z: Column) -> Column:
     """Upper tail of the normal distribution; a logistic form that is right to 0.0002 and keeps far tails small."""
-    z = F.least(F.greatest(z, F.lit(-8.0)), F.lit(40.0))
+    z = F.least(F.greatest(z, F.lit(-8.0)), F.lit(20.0))
     return 1 / (1 + F.exp(1.5976 * z + 0.070566 * z * z * z))
 
 
@@ -122,10 +122,10 @@ def ordinary_from(documents: DataFrame, text: str = "text", alpha: float = ALPHA
     return {row[0]: row[1] for row in dismissed.groupBy("class").agg(F.min("evidence")).collect()}
 
 
-def find_secrets(documents: DataFrame, text: str = "text", alpha: float = ALPHA) -> DataFrame:
-    """Adds `secrets` to each row: spans (start, kind as position in `KINDS`, end) in text order, in characters, end exclusive.
+def find_secrets(documents: DataFrame, text: str = "text", alpha: float = ALPHA, to: str = "secrets") -> DataFrame:
+    """Adds the array `to` to each row: spans (start, kind as position in `KINDS`, end) in text order, in characters, end exclusive.
 
-    A column already named `secrets` is replaced; null texts count as empty. `random` spans that
+    A column that already has that name is replaced; null texts count as empty. `random` spans that
     touch a span of another kind are left out, others may overlap.
     """
     limits = ordinary_from(documents, text, alpha)
@@ -136,11 +136,10 @@ def find_secrets(documents: DataFrame, text: str = "text", alpha: float = ALPHA)
     assigned = F.filter(_found(body, ASSIGN), lambda t: F.length(F.regexp_extract(t["token"], ASSIGN, 2)) >= 8)
     access = F.filter(_found(body, ACCESS), lambda t: F.length(t["token"]) >= 16)
     fixed = F.concat(*(F.transform(found, as_span(kind)) for kind, found in enumerate((assigned, access, _found(body, HEX)))))
-    rest = [c for c in documents.columns if c != "secrets"]
-    found = documents.select(*rest, F.struct(fixed.alias("fixed"), _candidates(body).alias("tokens")).alias("secrets"))
-    apart = lambda t: ~F.exists("secrets.fixed", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-    drawn = F.filter("secrets.tokens", lambda t: (t["evidence"] < limit_of(t["class"])) & apart(t))
-    return found.select(*rest, F.array_sort(F.concat("secrets.fixed", F.transform(drawn, as_span(3)))).alias("secrets"))
+    found = documents.drop(to).withColumn(to, F.struct(fixed.alias("fixed"), _candidates(body).alias("tokens")))
+    apart = lambda t: ~F.exists(f"{to}.fixed", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
+    drawn = F.filter(f"{to}.tokens", lambda t: (t["evidence"] < limit_of(t["class"])) & apart(t))
+    return found.withColumn(to, F.array_sort(F.concat(f"{to}.fixed", F.transform(drawn, as_span(3)))))
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[secret]") -> Column:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Bytes of text that are looked at together, few enough for their arrays to stay in the processor's cache. A longer text is a slice of its own.
 SLICE_BYTES = 1 << 18
@@ -40,6 +41,14 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """The name, with underscores before it if the frame has such a column already."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row and the offset of each text, with the end as the last one."""
     column = column.cast(pa.large_string()).fill_null("")

@@ -179,8 +179,7 @@ def encode_texts(documents: DataFrame, source: str, text: str = "text", block_ch
     `ids` or `decoded` are replaced. `documents` is read twice and has to give the same rows in the
     same order each time, as a table read from files does; write other data out first.
     """
-    kept = [c for c in documents.columns if c not in ("ids", "decoded")]
-    rows = documents.select(F.struct(*kept).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = documents.drop("ids", "decoded").select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def new_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _, words, first, _ in _blocks(batches, source, block_chars):
