@@ -20,17 +20,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from frictionlens.llm.tables import written
 from frictionlens.llm.texts import Words, mixed, sliced, text_bytes, words_of
 
 SHINGLE, THRESHOLD = 5, 0.8
 #: Two texts of similarity s share one sketch with a chance of about s ** MINIMA: at 0.8, all are missed one time in 100,000.
 SKETCHES, MINIMA = 16, 3
-#: Texts after it in a sketch's order that a text without a link to them is compared with.
-NEIGHBOURS = 50
+#: Sketches that two texts have to share to be compared. At a similarity of 0.8 eight are on average, and fewer than
+#: three once in 600 times; at 0.9, once in a million times.
+AGREEING = 3
+#: Texts after it in a sketch's order that a text without a link to them is compared with, by turn. A few
+#: already join most of a large group, so that few pairs are left for later turns.
+NEIGHBOURS = (2, 10, 50)
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
 
 
@@ -100,72 +105,80 @@ def similarity(a: np.ndarray, b: np.ndarray, threshold: float = THRESHOLD) -> fl
 
 
 def sketch_rows(texts: DataFrame) -> DataFrame:
-    """id, sketch (number) and hash of each text (id, text) that has a word."""
+    """id and sketches (a hash each) of each text (id, text) that has a word."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             words = words_of(*text_bytes(batch.column("text")))
-            there = np.flatnonzero(np.diff(words.first))
+            ids = batch.column("id").filter(pa.array(np.diff(words.first) > 0))
             hashes = [sketches_of(x) for x in shingles_of(words) if len(x)]
             if hashes:
-                ids = batch.column("id").take(pa.array(np.repeat(there, SKETCHES)))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(np.tile(np.arange(SKETCHES, dtype=np.int32), len(there))), pa.array(np.concatenate(hashes).view(np.int64))], ["id", "sketch", "hash"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array([x.view(np.int64) for x in hashes], pa.list_(pa.int64()))], ["id", "sketches"])
 
-    return texts.select("id", "text").mapInArrow(sketched, "id binary, sketch int, hash long")
+    return texts.select("id", "text").mapInArrow(sketched, "id binary, sketches array<long>")
+
+
+def _by_sketch(texts: DataFrame) -> DataFrame:
+    """A row for each text and sketch: sketch (number), hash and the text's own columns as `one`."""
+    return texts.select(F.posexplode("sketches").alias("sketch", "hash"), F.struct("*").alias("one"))
+
+
+def _agree(a: str, b: str) -> Column:
+    """Two texts that share less than `AGREEING` sketches are hardly ever similar."""
+    return F.aggregate(F.zip_with(f"{a}.sketches", f"{b}.sketches", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) >= AGREEING
 
 
 def led_pairs(sketches: DataFrame) -> DataFrame:
     """Distinct pairs a < b of each text and the least text with the same sketch."""
-    leaders = sketches.groupBy("sketch", "hash").agg(F.count("*").alias("n"), F.min("id").alias("a")).where("n > 1").drop("n")
-    return sketches.join(leaders, ["sketch", "hash"]).select("a", F.col("id").alias("b")).where("a != b").distinct()
+    rows = _by_sketch(sketches)
+    leaders = rows.groupBy("sketch", "hash").agg(F.count("*").alias("n"), F.min("one").alias("leader")).where("n > 1")
+    return rows.join(leaders, ["sketch", "hash"]).where("leader.id != one.id").where(_agree("leader", "one")).select(F.col("leader.id").alias("a"), F.col("one.id").alias("b")).distinct()
 
 
 def neighbour_pairs(sketches: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
     """Distinct pairs a < b of texts that aren't linked yet and lie near each other in a sketch's order.
 
-    The first turn has all such pairs of a sketch with up to `NEIGHBOURS` + 1 texts. Later turns order the
+    The last turn of `NEIGHBOURS` has all such pairs of a sketch with up to 51 texts; turns beyond it order the
     texts of larger sketches anew. A sketch of very many texts is cut into parts of about a thousand.
     """
-    shared = sketches.groupBy("sketch", "hash").agg(F.count("*").alias("n")).where(F.col("n") > (NEIGHBOURS + 1 if turn else 2))
-    members = sketches.join(shared, ["sketch", "hash"]).join(roots, "id", "left").withColumn("order", F.xxhash64("id", "sketch", F.lit(turn)))
-    parted = members.select("sketch", "hash", "order", F.pmod("order", F.ceil(F.col("n") / 1000)).alias("part"), F.struct("id", F.coalesce("root", "id").alias("root")).alias("one"))
-    line = W.partitionBy("sketch", "hash", "part").orderBy("order", "one").rowsBetween(1, NEIGHBOURS)
-    apart = parted.select("one", F.collect_list("one").over(line).alias("beside")).select("one", F.filter("beside", lambda other: other["root"] != F.col("one.root")).alias("beside"))
-    pairs = apart.select("one", F.explode("beside").alias("other"))
+    near = NEIGHBOURS[min(turn, len(NEIGHBOURS) - 1)]
+    rows = _by_sketch(sketches.join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("root"), "sketches"))
+    apart = rows.groupBy("sketch", "hash").agg(F.count("*").alias("n"), F.min("one.root").alias("least"), F.max("one.root").alias("most"))
+    apart = apart.where((F.col("n") > (2 if turn < len(NEIGHBOURS) else near + 1)) & (F.col("least") != F.col("most"))).select("sketch", "hash", "n")
+    members = rows.join(apart, ["sketch", "hash"]).withColumn("order", F.xxhash64("one.id", "sketch", F.lit(turn)))
+    line = W.partitionBy("sketch", "hash", F.pmod("order", F.ceil(F.col("n") / 1000))).orderBy("order", "one.id").rowsBetween(1, near)
+    pairs = members.select("one", F.collect_list("one").over(line).alias("beside")).select("one", F.explode("beside").alias("other"))
+    pairs = pairs.where("one.root != other.root").where(_agree("one", "other"))
     return pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The pairs whose similarity reaches the threshold."""
+    """The pairs whose similarity reaches the threshold. `texts` has one row for each id."""
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(sliced(batches, "text_a"), "text_b"):
             a, b = (shingles_of(words_of(*text_bytes(batch.column(c)))) for c in ("text_a", "text_b"))
-            found = pa.array([similarity(*pair, threshold) for pair in zip(a, b, strict=True)], pa.float64())
-            rows = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), found], ["a", "b", "similarity"])
-            yield rows.filter(pa.array(found.to_numpy() > 0))
+            alike = pa.array([similarity(*pair, threshold) > 0 for pair in zip(a, b, strict=True)], pa.bool_())
+            yield batch.select(["a", "b"]).filter(alike)
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = texts.join(wanted, "id").dropDuplicates(["id"])
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.mapInArrow(verified, "a binary, b binary, similarity double")
+    return both.mapInArrow(verified, "a binary, b binary")
 
 
 def components(links: DataFrame) -> DataFrame:
     """id and root (the least id) of every text that has a link, by alternating large-star and small-star steps.
 
     Each step points texts at the least neighbour of a neighbour, so their number is about the logarithm of a
-    group's width. Every step's result is checkpointed.
+    group's width. Every step's result is written to the shared folder.
     """
-    edges = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root")).where("id != root").distinct().checkpoint()
-    state = None
+    edges, state = links.select(F.col("b").alias("id"), F.col("a").alias("root")), None
     while True:
-        both = edges.union(edges.select(F.col("root"), F.col("id")))
+        both = edges.union(edges.select("root", "id"))
         least = both.groupBy("id").agg(F.min("root").alias("least")).select("id", F.least("id", "least").alias("least"))
         large = both.where("root > id").join(least, "id").select(F.col("root").alias("id"), F.col("least").alias("root")).distinct()
         least = large.groupBy("id").agg(F.min("root").alias("least"))
         small = large.join(least, "id").where("root != least").select(F.col("root").alias("id"), F.col("least").alias("root"))
-        edges = small.union(least).distinct().checkpoint()
+        edges = written(small.union(least).distinct(), "groups")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("id", "root").cast("decimal(38,0)"))).first()
         if now == state:
             return edges
@@ -182,23 +195,32 @@ def classes_of(documents: DataFrame, key: str = "doc_id", text: str = "text", th
     """
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     digest = F.when(F.length("text") > 0, F.unhex(F.md5("text"))).otherwise(F.encode(F.concat(F.lit("row"), F.col("row")), "utf-8"))
-    texts = rows.where(F.length("text") > 0).select(digest.alias("id"), "text")
-    sketches = sketch_rows(texts).distinct().checkpoint()
-    links = similar_pairs(led_pairs(sketches), texts, threshold).checkpoint()
+    places = written(rows.select("row", "key", digest.alias("id")), "places")
+    sketches = written(sketch_rows(rows.where(F.length("text") > 0).select(digest.alias("id"), "text")).dropDuplicates(["id"]), "sketches")
+    pairs = led_pairs(sketches)
+    # Only texts that share a sketch with another one are ever compared; one row of each is set aside.
+    shared = _by_sketch(sketches).groupBy("sketch", "hash").agg(F.count("*").alias("n")).where("n > 1")
+    compared = _by_sketch(sketches).join(shared, ["sketch", "hash"], "left_semi").select("one.id").distinct()
+    first = places.groupBy("id").agg(F.min("row").alias("row")).join(compared, "id")
+    texts = written(rows.select("row", "text").join(first, "row").select("id", "text"), "texts")
+    links = written(similar_pairs(pairs, texts, threshold), "links")
     roots, turn = components(links), 0
-    while not (more := similar_pairs(neighbour_pairs(sketches, roots, turn), texts, threshold).checkpoint()).isEmpty() or not turn:
-        links, turn = links.union(more), turn + 1
-        roots = components(links)
-    placed = rows.select("row", "key", digest.alias("id")).join(roots, "id", "left")
-    placed = placed.select("row", "key", F.coalesce("root", "id").alias("root"))
-    first = F.min(F.struct(F.col("key").isNull(), "key", "row")).alias("first")
-    classes = placed.groupBy("root").agg(first, F.count("*").alias("class_size"))
+    found = True
+    while found or turn < len(NEIGHBOURS):
+        more = written(similar_pairs(neighbour_pairs(sketches, roots, turn), texts, threshold), "links")
+        turn, found = turn + 1, not more.isEmpty()
+        if found:
+            links = links.union(more)
+            roots = components(links)
+    placed = places.join(roots, "id", "left").select("row", "key", F.coalesce("root", "id").alias("root"))
+    best = F.min(F.struct(F.col("key").isNull(), "key", "row")).alias("first")
+    classes = placed.groupBy("root").agg(best, F.count("*").alias("class_size"))
     return placed.join(classes, "root").select("row", "key", F.col("first.key").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("kept"))
 
 
 def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `documents` that `classes_of` keeps, one of each class, with their columns."""
-    gone = classes_of(documents, key, text, threshold).where(~F.col("kept")).select("row").checkpoint()
+    gone = written(classes_of(documents, key, text, threshold).where(~F.col("kept")).select("row"), "gone")
     numbered = documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
     return numbered.join(gone, "row", "left_anti").select("document.*")
 
