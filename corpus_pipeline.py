@@ -45,7 +45,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds the token ids of each text, without its decoded form."""
+    """Puts token ids in the place of each text."""
     return word_bpe.encode_texts(docs, word_bpe.tokenizer_source()).drop("decoded")
 
 

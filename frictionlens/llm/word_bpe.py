@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer, normalizers
 
-from frictionlens.llm.texts import run_hashes, sliced
+from frictionlens.llm.texts import free_name, run_hashes, sliced
 
 #: Words of their own right after a break: an apostrophe and these letters.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -173,13 +173,15 @@ def _blocks(batches: Iterator[pa.RecordBatch], source: str, block_chars: int) ->
 
 
 def encode_texts(documents: DataFrame, source: str, text: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Adds `ids` (array<int>) and `decoded` (what the tokenizer decodes them to) to each row.
+    """Adds `ids` (array<int>) and `decoded` (what the tokenizer decodes them to) to each row, in place of its text.
 
     Null and empty texts have no ids and decode to an empty text. Columns that are already named
     `ids` or `decoded` are replaced. `documents` is read twice and has to give the same rows in the
     same order each time, as a table read from files does; write other data out first.
     """
-    rows = documents.drop("ids", "decoded").select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    mark = free_name(documents, "mark")  # a struct needs a field, even if there is no other column
+    others = [f"`{c}`" for c in documents.drop("ids", "decoded", text).columns]
+    rows = documents.select(F.struct(F.lit(True).alias(mark), *others).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def new_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _, words, first, _ in _blocks(batches, source, block_chars):
@@ -222,7 +224,7 @@ def encode_texts(documents: DataFrame, source: str, text: str = "text", block_ch
         return pa.table([texts.column("row").combine_chunks(), ids, pa.array(decoded, pa.string())], ["row", "ids", "decoded"])
 
     done = texts.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(joined, schema)
-    return done.select("row.*", "ids", "decoded")
+    return done.select("row.*", "ids", "decoded").drop(mark)
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -37,8 +37,7 @@ def test_ids_and_decoded_texts_are_the_tokenizers_own(stored, source, library, b
 def test_given_documents_have_the_tokenizers_ids(spark, library, data_root):
     documents = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     found = word_bpe.encode_texts(documents.select("text"), word_bpe.tokenizer_source()).collect()
-    assert len(found) == documents.count()
-    assert all(r.ids == library.encode(r.text or "", add_special_tokens=False).ids for r in found)
+    assert sorted(r.ids for r in found) == sorted(library.encode(r.text or "", add_special_tokens=False).ids for r in documents.collect())
 
 
 def test_an_empty_table_has_no_ids(stored, source):
