@@ -39,7 +39,7 @@ class Encoder:
 
     def __init__(self, source: str) -> None:
         self.tokenizer = tokenizer_of(source)
-        self.dtype = np.dtype("<u2" if len(self.tokenizer.pieces) <= 1 << 16 else "<u4")
+        self.dtype = self.tokenizer.dtype
         self.clear()
 
     def clear(self) -> None:

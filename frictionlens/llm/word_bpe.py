@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,9 @@ from frictionlens.llm.texts import free_name, run_hashes, sliced
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 SPACE, LETTER, DIGIT, OTHER, UNSEEN = range(5)
 _ENCODED_AT_ONCE = 4096
+_TEXTS_AT_ONCE = 500
 #: Characters of text whose distinct words share one table. It bounds what the task that joins ids back holds.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 32_000_000
 SLICE = 400_000  # bytes of text split at once, so that its arrays stay in the processor's cache
 
 
@@ -63,6 +65,7 @@ class WordTokenizer:
         self.plain.normalizer = normalizers.Sequence([])
         size = self.whole.get_vocab_size()
         self.pieces = np.array([self.whole.id_to_token(i) or "" for i in range(size)], object)
+        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         suffix = json.loads(source)["model"].get("end_of_word_suffix") or ""
         special = {t.content for t in self.whole.get_added_tokens_decoder().values()}
         self.ends_word = np.array([p in special or p.endswith(suffix) for p in self.pieces])
@@ -185,18 +188,18 @@ def encode_texts(documents: DataFrame, source: str, text: str = "text", block_ch
 
     def new_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _, words, first, _ in _blocks(batches, source, block_chars):
-            yield pa.RecordBatch.from_pydict({"block": np.full(len(words), block), "place": np.arange(first, first + len(words), dtype=np.int32), "word": words})
+            yield pa.RecordBatch.from_pydict({"block": np.full(len(words), block), "place": np.arange(first, first + len(words), dtype=np.int32), "word": pa.array(words, pa.string())})
 
     def text_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, batch, _, _, places in _blocks(batches, source, block_chars):
-            packed = pa.array([zstandard.compress(p.tobytes(), 1) for p in places], pa.binary())
+            packed = pa.array([pack(p) for p in places], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), block)), batch.column("row"), packed], ["block", "row", "places"])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_of(source)
         for batch in batches:
             words = batch.column("word").dictionary_encode()
-            ids = pa.array([x.tobytes() for x in tokenizer.encode(words.dictionary.to_pylist())], pa.binary())
+            ids = pa.array([x.astype(tokenizer.dtype).tobytes() for x in tokenizer.encode(words.dictionary.to_pylist())], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("place"), ids.take(words.indices)], ["block", "place", "ids"])
 
     # Equal words lie next to each other, so each is encoded once, for all blocks that hold it.
@@ -207,26 +210,34 @@ def encode_texts(documents: DataFrame, source: str, text: str = "text", block_ch
 
     def joined(texts: pa.Table, table: pa.Table) -> pa.Table:
         tokenizer = tokenizer_of(source)
-        order = np.argsort(table.column("place").to_numpy())
-        by_place = [np.frombuffer(x, np.int32) for x in table.column("ids").take(pa.array(order)).to_pylist()]
-        length = np.array([len(x) for x in by_place], np.int64)
-        flat = np.concatenate([np.zeros(0, np.int32), *by_place])
-        start = np.cumsum(length) - length
-        pieces = [" ".join(tokenizer.pieces[x]) for x in by_place]
-        counts, all_ids, decoded = [], [np.zeros(0, np.int32)], []
-        for packed in texts.column("places").to_pylist():
-            places = np.frombuffer(zstandard.decompress(packed), np.uint32)
-            all_ids.append(flat[spread(start[places], length[places])])
-            counts.append(len(all_ids[-1]))
-            decoded.append(" ".join([pieces[p] for p in places.tolist()]))
-        offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(all_ids)))
-        return pa.table([texts.column("row").combine_chunks(), ids, pa.array(decoded, pa.string())], ["row", "ids", "decoded"])
+        by_place = table.column("ids").take(pa.array(np.argsort(table.column("place").to_numpy()))).combine_chunks()
+        length = pc.binary_length(by_place).to_numpy(zero_copy_only=False) // tokenizer.dtype.itemsize
+        flat = np.frombuffer(b"".join(by_place.to_pylist()), tokenizer.dtype)
+        end = np.cumsum(length, dtype=np.int64)
+        pieces = [" ".join(tokenizer.pieces[flat[b - n : b]]) for b, n in zip(end.tolist(), length.tolist(), strict=True)]
+        done = [pa.table({"row": texts.column("row").slice(0, 0), "ids": pa.array([], pa.list_(pa.int32())), "decoded": pa.array([], pa.string())})]
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            part = texts.slice(start, _TEXTS_AT_ONCE)
+            places = [unpack(x) for x in part.column("places").to_pylist()]
+            ids = [flat[spread(end[p] - length[p], length[p])] for p in places]
+            offsets = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+            decoded = pa.array([" ".join([pieces[i] for i in p.tolist()]) for p in places], pa.string())
+            done.append(pa.table({"row": part.column("row"), "ids": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids).astype(np.int32))), "decoded": decoded}))
+        return pa.concat_tables(done)
 
     done = texts.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(joined, schema)
     return done.select("row.*", "ids", "decoded").drop(mark)
 
 
+def pack(places: np.ndarray) -> bytes:
+    """Places in few bytes: the lowest byte of each, then the next one of each and so on, compressed."""
+    return zstandard.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """start, start + 1, ... of each run, one run after the other."""
     ends = np.cumsum(lengths)

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from frictionlens.llm import id_files, word_bpe
 
 # Made up for the test: contractions, special tokens, characters that change in lower case, long and repeated texts.
-TEXTS = [None, "", " \n", "it's 'so x'll'd''re", "a<|startoftext|>b<|endoftext|><|endoftext|>'s", "İΑΣ é É ǅ １２٣ 中文😀", "Été " * 30000, "same", "same", "<|endoftext", "ͅaͅ"]
+TEXTS = [None, "", " \n", "it's 'so x'll'd''re", "a<|startoftext|>b<|endoftext|><|endoftext|>'s", "İΑΣ é É ǅ １２٣ 中文😀", "Été " * 30000, "same", "same", "<|endoftext", "ͅaͅ", *["Été " * 30000] * 12]
 DOCUMENTS = "doc_id long, text string, ids string, row int"
 
 
