@@ -1,7 +1,7 @@
 r"""Keyword lexicon compiled into native column expressions.
 
 The lexicon (``lexicon_terms``) is configuration: a few dozen to a few thousand
-phrases.  It is read once, size-checked, and turned into literal expressions, so
+phrases.  It is read once and turned into literal expressions, so
 matching runs map-side inside whole-stage code generation - no join of text
 against terms, no shuffle of message bodies, no Python in the hot path.
 
@@ -31,8 +31,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Terms above which the lexicon is refused rather than compiled into one projection.
-MAX_TERMS = 5_000
 ANYWHERE = "$"
 
 
@@ -68,12 +66,9 @@ class Lexicon:
     rank: dict[str, int] = field(default_factory=dict)
 
     @classmethod
-    def from_tables(cls, terms: DataFrame, categories: DataFrame, limit: int = MAX_TERMS) -> "Lexicon":
+    def from_tables(cls, terms: DataFrame, categories: DataFrame) -> "Lexicon":
         rows = (terms.select("category", "pattern", "kind")
-                .filter(F.col("pattern").isNotNull())
-                .limit(limit + 1).collect())
-        if len(rows) > limit:
-            raise ValueError(f"lexicon has more than {limit} terms; split it into several lexicons")
+                .filter(F.col("pattern").isNotNull()).collect())
         keywords: dict[str, list[str]] = {}
         acute: list[str] = []
         for row in rows:
@@ -85,7 +80,7 @@ class Lexicon:
             elif row["kind"] == "acute" and phrase not in acute:
                 acute.append(phrase)
         ords = {r["category"]: r["ord"] for r in
-                categories.select("category", "ord").limit(limit + 1).collect()}
+                categories.select("category", "ord").filter(F.col("category").isin(*keywords)).collect()}
         # Tie order: smaller ord first; categories without ord after, by name.
         ordered = sorted(keywords, key=lambda c: (ords.get(c) is None, ords.get(c) or 0, c))
         for phrases in keywords.values():

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frictionlens.functions.lexicon import Lexicon
+from frictionlens.functions.replies import reply_items
 from frictionlens.functions.text import FALLBACK_CHARS, QUOTE_CHARS, clamp_grade, clean_quote, sentences
 from frictionlens.sources.joins import bounded, first_by
 
@@ -111,20 +112,11 @@ PAIN_POINT = T.StructType([
     T.StructField("confidence", T.DoubleType()),
     T.StructField("acute", T.BooleanType()),
 ])
-EXTRACTION = T.StructType([T.StructField("pain_points", T.ArrayType(PAIN_POINT))])
-JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
-
-
-def _object_text(col):
-    text = F.regexp_replace(col, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
-    return text.startswith("{") & text.endswith("}")
 
 
 def parse_extraction(replies: DataFrame) -> DataFrame:
     """Add ``items`` (array of pain points, null when unreadable) and ``readable``."""
-    parsed = F.from_json(F.col("response"), EXTRACTION, JSON_OPTIONS)["pain_points"]
-    items = F.when(_object_text(F.col("response")), parsed)
-    return (replies.withColumn("items", items)
+    return (replies.withColumn("items", reply_items(F.col("response"), "pain_points", PAIN_POINT))
             .withColumn("readable", F.col("items").isNotNull()))
 
 

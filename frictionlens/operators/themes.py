@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from frictionlens.functions.replies import reply_items
 from frictionlens.operators import alerts, rollup
 from frictionlens.sources.joins import bounded
 
@@ -131,14 +132,11 @@ GROUPER_THEME = T.StructType([
     T.StructField("candidate_ids", T.ArrayType(T.StringType())),
     T.StructField("trend", T.StringType()),
 ])
-GROUPING = T.StructType([T.StructField("themes", T.ArrayType(GROUPER_THEME))])
 
 
 def grouper_themes(replies: DataFrame) -> DataFrame:
     """One row per theme of every readable grouper reply, with ``theme_seq``."""
-    from frictionlens.operators.extract import JSON_OPTIONS, _object_text
-    parsed = F.when(_object_text(F.col("response")),
-                    F.from_json(F.col("response"), GROUPING, JSON_OPTIONS)["themes"])
+    parsed = reply_items(F.col("response"), "themes", GROUPER_THEME)
     return (replies.select("batch_id", "run_at", parsed.alias("themes"))
             .filter(F.col("themes").isNotNull())
             .select("batch_id", "run_at", F.posexplode("themes").alias("theme_seq", "t"))

@@ -295,7 +295,7 @@ def digest_header(spark: SparkSession, folder: str, window: str = DEFAULT_WINDOW
 def digest_report(spark: SparkSession, folder: str) -> DataFrame:
     c = Context(spark, folder)
     sections = themes.with_sections(_ranking(c), c.alert_snapshot)
-    return themes.digest_rows(sections, c.candidates(), c.metadata)
+    return themes.digest_order(themes.digest_rows(sections, c.candidates(), c.metadata))
 
 
 def _grouper_members(c: Context) -> DataFrame:

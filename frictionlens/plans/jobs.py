@@ -41,12 +41,20 @@ def current_cursors(ctx: Context, store: Store, run: str) -> DataFrame:
     return ctx.cursor_snapshot.select("source_name", "watermark", "updated_at")
 
 
-def commit_cursors(store: Store, cursors: DataFrame, polled: DataFrame, run: str, run_micros: int) -> DataFrame:
+def commit_cursors(store: Store, cursors: DataFrame, polled: DataFrame, run: str, run_micros: int,
+                   sources: list[str]) -> DataFrame:
+    """Store the cursors of ``sources``; those that another job of the same run has moved stay as they are."""
     moved = registry.advance(cursors, polled.select("source_adapter", "occurred_at"))
     old = cursors.select("source_name", F.col("updated_at").alias("_u"))
     snap = (moved.join(old, "source_name", "left")
             .select("source_name", "watermark",
                     F.when(F.col("moved"), micros_literal(run_micros)).otherwise(F.col("_u")).alias("updated_at")))
+    if run in store.runs("cursors"):
+        mine = F.col("source_name").isin(*sources)
+        done = store.run_rows("cursors", run).select(*snap.columns)
+        # One row per source; taken out of Spark because the folder it is read from is replaced.
+        rows = snap.filter(mine).unionByName(done.filter(~mine)).collect()
+        snap = store.spark.createDataFrame(rows, snap.schema)
     store.write_run("cursors", snap, run)
     return snap
 
@@ -62,7 +70,9 @@ POLLERS = {
 def poll(ctx: Context, cursors: DataFrame, sources: list[str]) -> DataFrame:
     """New accepted records (with in-flight content) of ``sources``, in the given order."""
     cols = RECORD_COLUMNS + ["content"]
-    parts = [POLLERS[s](ctx, registry.cursor_micros(cursors, s)).select(*cols) for s in sources if s in POLLERS]
+    if missing := [s for s in sources if s not in POLLERS]:
+        raise ValueError(f"no poller for the enabled sources {missing}")
+    parts = [POLLERS[s](ctx, registry.cursor_micros(cursors, s)).select(*cols) for s in sources]
     if not parts:
         return ctx.spark.createDataFrame([], ctx.canonical_mail().select(*cols).schema)
     return reduce(DataFrame.unionByName, parts)
@@ -98,7 +108,7 @@ def ingest(ctx: Context, store: Store, run_micros: int, sources: list[str],
         cands = cands.select(*extract.CANDIDATE_COLUMNS, F.col("occurred_at").alias("created_at"))
         # At most one keyword candidate per record.
         store.append_new("candidates", cands.withColumn(RUN, F.lit(run)), "candidate_id", RUN, max_rows=n_polled)
-    commit_cursors(store, cursors, polled, run, run_micros)
+    commit_cursors(store, cursors, polled, run, run_micros, sources)
     return polled, cands
 
 
@@ -153,15 +163,17 @@ def triage(ctx: Context, store: Store, run_micros: int, candidates: DataFrame |
     """Roll up all candidates, fire unsuppressed urgent alerts, store them and the new state."""
     run = run_id(run_micros)
     cands = candidates if candidates is not None else store.read("candidates")
-    state = store.latest("alert_state", before=run)
+    # State is written before the alerts and counts only once they are there: a stop between the
+    # two neither loses an alert nor fires it again.
+    state = store.latest("alert_state", before=run, along="alerts")
     if state is None:
         state = ctx.alert_snapshot
     fired = alerts.fired_alerts(cands, state)
     report = alerts.alert_report(cands, state, ctx.categories, ctx.metadata)
     t = micros_literal(run_micros)
     report = report.withColumn("run_time", t)
-    store.write_run("alerts", report, run)
     store.write_run("alert_state", alerts.upsert_state(state, fired, t), run)
+    store.write_run("alerts", report, run)
     return store.run_rows("alerts", run, like=report)
 
 
@@ -190,7 +202,7 @@ def weekly_digest(ctx: Context, store: Store, run_micros: int, window: str) -> D
     cands = store.read("candidates")
     cands = ctx.candidates() if cands is None else cands.drop(RUN)
     cands = cands.persist(StorageLevel.MEMORY_AND_DISK)
-    state = store.latest("alert_state")
+    state = store.latest("alert_state", along="alerts")
     if state is None:
         state = ctx.alert_snapshot
     summary = themes.theme_summary(cands, ctx.categories)
@@ -209,7 +221,7 @@ def weekly_digest(ctx: Context, store: Store, run_micros: int, window: str) -> D
     digest = themes.digest_rows(sections, cands, ctx.metadata).withColumn("run_time", t)
     store.write_run("digest", digest, run)
     cands.unpersist()
-    return store.run_rows("digest", run, like=digest)
+    return themes.digest_order(store.run_rows("digest", run, like=digest))
 
 
 # ------------------------------------------------------------ frequent cycle
@@ -218,13 +230,13 @@ def frequent_run(ctx: Context, store: Store, run_micros: int) -> DataFrame:
     """Poll enabled sources, classify new records, triage and alert; one summary row."""
     run = run_id(run_micros)
     sources = enabled_sources(ctx)
-    polled, _ = ingest(ctx, store, run_micros, sources, classify=True)
+    polled, classified = ingest(ctx, store, run_micros, sources, classify=True)
+    new_cands = classified.count()  # before any dedup against stored candidates
     per_source = registry.records_per_source(ctx.source_registry, polled.select("source_adapter"))
     store.write_run("run_sources", per_source, run)
     polled.unpersist()
     new_records = store.run_rows("run_sources", run).agg(F.sum("new_records")).first()[0] or 0
     cands = store.read("candidates")
-    new_cands = 0 if cands is None else cands.filter(F.col(RUN) == run).count()
     fired = 0
     if cands is not None:
         fired = triage(ctx, store, run_micros, cands.drop(RUN)).count()
@@ -284,13 +296,13 @@ def privacy_check(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
     store = Store.fresh(spark, "privacy")
     t = ctx.default_run_micros
-    mail_ingest(ctx, store, t)
-    records_mail = store.read("records").filter(F.col("source_adapter") == mail.SOURCE_NAME).drop(RUN)
-    call_ingest(ctx, store, t)
-    records_call = store.read("records").filter(F.col("source_adapter") == calls.SOURCE_NAME).drop(RUN)
+    records = {}
+    for source, job in ((mail.SOURCE_NAME, mail_ingest), (calls.SOURCE_NAME, call_ingest)):
+        written = job(ctx, store, t)
+        records[source] = store.run_rows("records", run_id(t), like=written).filter(F.col("source_adapter") == source)
     structured_extract(ctx, store, t)
     stored_cands = store.run_rows("candidates", run_id(t), like=ctx.candidates())
-    parts = [quality.privacy_row("mail_ingest_job", records_mail),
-             quality.privacy_row("call_ingest_job", records_call),
+    parts = [quality.privacy_row("mail_ingest_job", records[mail.SOURCE_NAME]),
+             quality.privacy_row("call_ingest_job", records[calls.SOURCE_NAME]),
              quality.privacy_row("structured_extract_job", stored_cands)]
     return reduce(DataFrame.unionByName, parts)

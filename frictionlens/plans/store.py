@@ -4,9 +4,9 @@ Plain Parquet has no upsert, so the store offers two write shapes:
 
 * ``append_new`` - insert-if-absent on a key (left-anti join against the key
   column of what is stored, then append).  Re-running a write adds nothing.
-* ``write_run`` / ``latest`` - snapshots partitioned by ``run_id`` and written
-  with dynamic partition overwrite: a re-run of the same run replaces its own
-  partition, and readers take the newest run (optionally before a given one).
+* ``write_run`` / ``latest`` - snapshots in a folder for each ``run_id``: a re-run
+  of the same run replaces its own folder, also with no rows, and readers take the
+  newest run (optionally before a given one).
 
 Spark's file commit protocol publishes a write only when its job succeeds, so a
 run that dies mid-write leaves no partial table behind.
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 from urllib.parse import unquote
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +26,14 @@ from frictionlens.session import checkpoint_root
 from frictionlens.sources.joins import BROADCAST_ROW_LIMIT
 
 RUN = "run_id"
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+# Read errors that mean a table holds no rows yet.
+NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def run_id(micros: int) -> str:
-    """Sortable text id of a run time, e.g. 20260629T070000."""
-    return datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc).strftime("%Y%m%dT%H%M%S")
+    """Sortable text id of a run time to the microsecond, e.g. 20260629T070000000000."""
+    return (EPOCH + timedelta(microseconds=micros)).strftime("%Y%m%dT%H%M%S%f")
 
 
 def not_stored(df: DataFrame, stored: DataFrame | None, key: str, max_rows: int | None = None) -> DataFrame:
@@ -78,7 +81,9 @@ class Store:
             return None
         try:
             return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in NOTHING_STORED:
+                raise
             return None
 
     def append_new(self, name: str, df: DataFrame, key: str, partition: str | None = None,
@@ -98,9 +103,8 @@ class Store:
         writer.parquet(self.path(name))
 
     def write_run(self, name: str, df: DataFrame, run: str) -> None:
-        """Write ``df`` as the snapshot of ``run`` (replacing an earlier write of the same run)."""
-        (df.withColumn(RUN, F.lit(run)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(self.path(name)))
+        """Write ``df`` as the snapshot of ``run``, replacing an earlier write of the same run even when ``df`` is empty."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path(name)}/{RUN}={run}")
 
     def runs(self, name: str) -> list[str]:
         """Run ids stored for ``name``, oldest first.
@@ -124,9 +128,13 @@ class Store:
                     out.append(unquote(folder[len(prefix):]))
         return sorted(out)
 
-    def latest(self, name: str, before: str | None = None) -> DataFrame | None:
-        """Newest snapshot of ``name`` (strictly before run ``before`` when given), without ``run_id``."""
-        runs = [r for r in self.runs(name) if before is None or r < before]
+    def latest(self, name: str, before: str | None = None, along: str | None = None) -> DataFrame | None:
+        """Newest snapshot of ``name`` (strictly before run ``before`` when given), without ``run_id``.
+
+        With ``along``, only runs that also wrote that table count.
+        """
+        also = self.runs(along) if along else None
+        runs = [r for r in self.runs(name) if (before is None or r < before) and (also is None or r in also)]
         if not runs:
             return None
         return self.read(name).filter(F.col(RUN) == runs[-1]).drop(RUN)

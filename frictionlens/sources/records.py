@@ -64,9 +64,9 @@ def metadata_lookup(inbox: DataFrame, consent: DataFrame, transcripts: DataFrame
     def lookup(ids: DataFrame) -> DataFrame:
         rid = F.col("record_id")
         mail_ids = (ids.filter(rid.startswith(MAIL_PREFIX))
-                    .select(F.substring(rid, len(MAIL_PREFIX) + 1, 1 << 20).alias("message_id")).distinct())
+                    .select(F.substring(rid, F.lit(len(MAIL_PREFIX) + 1), F.length(rid)).alias("message_id")).distinct())
         call_ids = (ids.filter(rid.startswith(CALL_PREFIX))
-                    .select(F.substring(rid, len(CALL_PREFIX) + 1, 1 << 20).alias("id")).distinct())
+                    .select(F.substring(rid, F.lit(len(CALL_PREFIX) + 1), F.length(rid)).alias("id")).distinct())
 
         mail_rows = mail.consented(inbox.select("message_id", "to_address", "from_role", "ingested_at")
                                    .join(mail_ids, "message_id", "left_semi"), consent)
