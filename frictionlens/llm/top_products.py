@@ -21,6 +21,7 @@ from pyspark.sql import Window as W
 QUERIES_PER_BLOCK = 20_000
 HEAD = 0.25  # share of the rotated components in the partial sum
 ROWS, COLUMNS = 2048, 512  # vectors and queries of one matrix product
+PAIRS = 1 << 15  # pairs that are scored in full at once, which bounds a task's memory
 _SAFE = 2.0**52  # up to here sums of integers are exact as doubles
 
 
@@ -91,10 +92,10 @@ def search(frames: Iterator[pd.DataFrame], ids: np.ndarray, queries: np.ndarray,
     for frame in frames:
         start = 0
         while start < len(frame) and not done:
-            part = frame.iloc[start : start + rows]  # few at first, so that most pairs already meet a k-th score
+            taken = frame.iloc[start : start + rows]  # few at first, so that most pairs already meet a k-th score
             start, rows = start + rows, min(ROWS, 4 * rows)
-            x = _matrix(part["vector"], len(rotation))
-            own = part["id"].to_numpy()
+            x = _matrix(taken["vector"], len(rotation))
+            own = taken["id"].to_numpy()
             long = np.linalg.norm(x, axis=1)
             slack = 1e-9 * (1 + long.max() * length)  # more than the rounding of doubles
             open_ = np.flatnonzero(length * long.max() + slack >= best.least)
@@ -106,8 +107,11 @@ def search(frames: Iterator[pd.DataFrame], ids: np.ndarray, queries: np.ndarray,
                 q = open_[at : at + COLUMNS]
                 bound = turned[q, :head] @ y[:, :head].T + np.outer(rest[q], y_rest)
                 i, j = np.nonzero((bound + slack[q, None] >= best.least[q, None]) & (ids[q, None] != own[None, :]))
-                if len(i):
-                    best.add(q[i], own[j], products(queries[q[i]], x[j]))
+                for part in range(0, len(i), PAIRS):
+                    asks, found = q[i[part : part + PAIRS]], j[part : part + PAIRS]
+                    score = products(queries[asks], x[found])
+                    good = score >= best.least[asks]
+                    best.add(asks[good], own[found[good]], score[good])
     yield pd.DataFrame({"query_id": ids[best.query], "vec_id": best.id, "score": best.score})
 
 
