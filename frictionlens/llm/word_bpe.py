@@ -175,10 +175,10 @@ def _blocks(batches: Iterator[pa.RecordBatch], source: str, block_chars: int) ->
         yield block, batch, words, before, np.split(own[back], split.first[1:-1])
 
 
-def encode_texts(documents: DataFrame, source: str, text: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
+def encode_texts(documents: DataFrame, source: str, text: str = "text", block_chars: int = BLOCK_CHARS, decode: bool = True) -> DataFrame:
     """Adds `ids` (array<int>) and `decoded` (what the tokenizer decodes them to) to each row, in place of its text.
 
-    Null and empty texts have no ids and decode to an empty text. Columns that are already named
+    Without `decode`, `decoded` is null. Null and empty texts have no ids and decode to an empty text. Columns that are already named
     `ids` or `decoded` are replaced. `documents` is read twice and has to give the same rows in the
     same order each time, as a table read from files does; write other data out first.
     """
@@ -214,14 +214,14 @@ def encode_texts(documents: DataFrame, source: str, text: str = "text", block_ch
         length = pc.binary_length(by_place).to_numpy(zero_copy_only=False) // tokenizer.dtype.itemsize
         flat = np.frombuffer(b"".join(by_place.to_pylist()), tokenizer.dtype)
         end = np.cumsum(length, dtype=np.int64)
-        pieces = [" ".join(tokenizer.pieces[flat[b - n : b]]) for b, n in zip(end.tolist(), length.tolist(), strict=True)]
+        pieces = [" ".join(tokenizer.pieces[flat[b - n : b]]) for b, n in zip(end.tolist(), length.tolist(), strict=True)] if decode else []
         done = [pa.table({"row": texts.column("row").slice(0, 0), "ids": pa.array([], pa.list_(pa.int32())), "decoded": pa.array([], pa.string())})]
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
             part = texts.slice(start, _TEXTS_AT_ONCE)
             places = [unpack(x) for x in part.column("places").to_pylist()]
             ids = [flat[spread(end[p] - length[p], length[p])] for p in places]
             offsets = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-            decoded = pa.array([" ".join([pieces[i] for i in p.tolist()]) for p in places], pa.string())
+            decoded = pa.array([" ".join([pieces[i] for i in p.tolist()]) if decode else None for p in places], pa.string())
             done.append(pa.table({"row": part.column("row"), "ids": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids).astype(np.int32))), "decoded": decoded}))
         return pa.concat_tables(done)
 
