@@ -7,7 +7,7 @@ jobs that write records, candidates, alerts and themes live in ``jobs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frictionlens.functions.text import iso_utc
@@ -37,6 +37,21 @@ def mail_consent_gate(spark: SparkSession, folder: str) -> DataFrame:
     return mail.consent_audit(c.inbox_mail, c.inbox_consent)
 
 
+def quiet_inboxes(spark: SparkSession, folder: str) -> DataFrame:
+    """When each consented inbox was last heard from, to find branches that have gone quiet.
+
+    ``quiet_days`` counts whole days up to the newest record of any inbox.
+    """
+    c = Context(spark, folder)
+    heard = (c.canonical_mail().groupBy("channel")
+             .agg(F.count(F.lit(1)).alias("records"), F.max("occurred_at").alias("last_heard_at"))
+             .withColumn("newest", F.max("last_heard_at").over(Window.partitionBy())))  # one row per inbox
+    micros = F.unix_micros("newest") - F.unix_micros("last_heard_at")
+    return (c.inbox_consent.select("address").join(heard, F.col("address") == F.col("channel"), "left")
+            .select("address", F.coalesce("records", F.lit(0)).alias("records"), "last_heard_at",
+                    F.floor(micros / (86_400 * 1_000_000)).alias("quiet_days")))
+
+
 def call_targeting_gate(spark: SparkSession, folder: str) -> DataFrame:
     return calls.targeting_audit(Context(spark, folder).call_transcripts)
 
