@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "inbox_mail", "call_transcripts", "scorer_replies", "grouper_replies",
     "lexicon_terms", "category_config", "source_registry", "inbox_consent",
-    "cursor_snapshot", "alert_snapshot", "theme_history",
+    "cursor_snapshot", "alert_snapshot", "theme_history", "source_exports",
 )
 
 

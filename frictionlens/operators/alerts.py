@@ -226,3 +226,19 @@ def replay(candidates: DataFrame, state: DataFrame) -> DataFrame:
     _, fires = fold_days(initial_fold_state(state), rollup.daily_rollup(candidates))
     return fires.select("category", "day", F.col("cnt").cast("bigint").alias("cnt"),
                         F.col("max_severity").cast("int").alias("max_severity"), "is_reescalation")
+
+
+def history(candidates: DataFrame, state: DataFrame) -> DataFrame:
+    """Per alert: how often it fired and re-escalated, and when it first and last fired.
+
+    Alerts of ``state`` that never fire again keep their stored dates and count.
+    """
+    fired = (replay(candidates, state).groupBy(urgent_key(F.col("category")).alias("_key"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.count_if("is_reescalation").alias("_re"),
+                  F.min("day").alias("_first"), F.max(F.struct("day", "cnt")).alias("_last")))
+    j = state.join(fired, F.col("theme_key").eqNullSafe(F.col("_key")), "full")
+    return j.select(F.coalesce("theme_key", "_key").alias("theme_key"),
+                    F.coalesce("_n", F.lit(0)).alias("firings"), F.coalesce("_re", F.lit(0)).alias("reescalations"),
+                    F.coalesce(F.to_date("first_alerted_at"), "_first").alias("first_alerted"),
+                    F.coalesce("_last.day", F.to_date("last_alerted_at")).alias("last_alerted"),
+                    F.coalesce("_last.cnt", F.col("last_count").cast("bigint")).alias("last_count"))

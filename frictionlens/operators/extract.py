@@ -15,7 +15,7 @@ quarantine instead of failing the run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,8 +63,45 @@ def best_category(records: DataFrame, lex: Lexicon, keep: list[str] | None = Non
     best = F.array_max(F.col("_hits"))
     won = scored.select(*[c for c in scored.columns if c != "_hits"],
                         best["category"].alias("category"), best["hits"].cast("int").alias("hits"))
-    gate = (F.col("hits") >= 2) | ((F.col("hits") == 1) & F.col("acute"))
-    return won.filter(gate)
+    return won.filter(corroborated())
+
+
+def corroborated() -> Column:
+    """A record's win counts with two hits, or with one and an attrition cue."""
+    return (F.col("hits") >= 2) | ((F.col("hits") == 1) & F.col("acute"))
+
+
+def silent_records(records: DataFrame, lex: Lexicon) -> DataFrame:
+    """Per source and week: all records, those without a candidate and those without any phrase hit."""
+    best = F.array_max(F.col("_hits"))["hits"]
+    scored = (score(records, lex, ["source_adapter", "occurred_at"])
+              .select(F.col("source_adapter").alias("source_name"), F.date_trunc("week", "occurred_at").alias("week_start"),
+                      F.coalesce(best, F.lit(0)).alias("hits"), "acute"))
+    return scored.groupBy("source_name", "week_start").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(~corroborated()).alias("without_candidate"),
+        F.count_if(F.col("hits") == 0).alias("without_hit"))
+
+
+def agreement(records: DataFrame, lex: Lexicon, replies: DataFrame) -> DataFrame:
+    """Per category: records that the keyword rules, the external scorer and both put into it.
+
+    Only records whose first reply can be read are compared.
+    """
+    read = parse_extraction(first_replies(replies)).filter("readable")
+    read = read.select("record_id", F.array_distinct(F.col("items.category")).alias("scored"))
+    ruled = best_category(records, lex).select("record_id", F.col("category").alias("ruled"))
+    compared = records.select("record_id").join(read, "record_id").join(ruled, "record_id", "left")
+
+    def given(category: Column, by_rules: Column, by_scorer: bool) -> Column:
+        return F.struct(category.alias("category"), by_rules.alias("by_rules"), F.lit(by_scorer).alias("by_scorer"))
+
+    same = lambda c: F.coalesce(c == F.col("ruled"), F.lit(False))
+    scored = F.transform("scored", lambda c: given(c, same(c), True))
+    alone = F.filter(F.array(given(F.col("ruled"), F.lit(True), False)),
+                     lambda x: x["category"].isNotNull() & ~F.exists("scored", same))
+    return (compared.select(F.inline(F.concat(scored, alone))).groupBy("category")
+            .agg(F.count_if("by_rules").alias("keyword_records"), F.count_if("by_scorer").alias("scorer_records"),
+                 F.count_if(F.col("by_rules") & F.col("by_scorer")).alias("both_records")))
 
 
 def with_quote(kept: DataFrame, lex: Lexicon) -> DataFrame:

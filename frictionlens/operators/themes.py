@@ -94,15 +94,19 @@ def theme_ranking(candidates: DataFrame, categories: DataFrame, history: DataFra
     return ranked(trend_vs_prior(theme_summary(candidates, categories), history))
 
 
-def with_sections(ranking: DataFrame, state: DataFrame) -> DataFrame:
-    """Escalated (active alert on the category) or trend, with rank within the section."""
+def in_sections(themes: DataFrame, state: DataFrame) -> DataFrame:
+    """Adds section and tier: escalated where the category has an active alert, else trend."""
     active = alerts.active_categories(state).withColumn("_esc", F.lit(True))
-    j = ranking.join(bounded(active), "category", "left")
+    j = themes.join(bounded(active), "category", "left")
     esc = F.coalesce(F.col("_esc"), F.lit(False))
-    j = (j.withColumn("section", F.when(esc, F.lit(SECTION_ESCALATED)).otherwise(F.lit(SECTION_TREND)))
-         .withColumn("tier", F.when(esc, F.lit("urgent")).otherwise(F.lit("trend"))).drop("_esc"))
+    return (j.withColumn("section", F.when(esc, F.lit(SECTION_ESCALATED)).otherwise(F.lit(SECTION_TREND)))
+            .withColumn("tier", F.when(esc, F.lit("urgent")).otherwise(F.lit("trend"))).drop("_esc"))
+
+
+def with_sections(ranking: DataFrame, state: DataFrame) -> DataFrame:
+    """Ranked themes with their section and the rank within it."""
     w = Window.partitionBy("section").orderBy("rank")
-    return j.withColumn("section_rank", F.row_number().over(w).cast("int"))
+    return in_sections(ranking, state).withColumn("section_rank", F.row_number().over(w).cast("int"))
 
 
 def weekly_trend(candidates: DataFrame, history: DataFrame) -> DataFrame:
@@ -292,3 +296,23 @@ def digest_rows(sections: DataFrame, candidates: DataFrame, metadata) -> DataFra
 def digest_order(df: DataFrame) -> DataFrame:
     """Trend rows first, then escalated, each by section rank."""
     return df.orderBy(F.when(F.col("section") == SECTION_TREND, 0).otherwise(1), "section_rank")
+
+
+def batch_sections(summary: DataFrame, state: DataFrame) -> DataFrame:
+    """Themes of each grouper batch with score, section and the rank within batch and section."""
+    scored = summary.withColumn("score", score(F.col("max_severity"), F.col("count"), F.col("trend")))
+    w = Window.partitionBy("batch_id", "section").orderBy(F.col("score").desc(), "theme_seq")
+    return in_sections(scored, state).withColumn("section_rank", F.row_number().over(w).cast("int"))
+
+
+def batch_digests(sections: DataFrame, members: DataFrame, metadata) -> DataFrame:
+    """Digest body of each grouper batch: one row per theme, trend themes with their strongest quotes."""
+    quotes = (theme_evidence_topk(members, metadata).groupBy("batch_id", "theme_seq")
+              .agg(F.array_sort(F.collect_list(F.struct("rank", "snippet", "author_role", "channel"))).alias("_q")))
+    shown = F.transform("_q", lambda q: F.struct(q["snippet"].alias("snippet"), q["author_role"].alias("author_role"),
+                                                 q["channel"].alias("channel")))
+    evidence = F.when(F.col("section") == SECTION_TREND, shown)
+    return (sections.join(quotes, ["batch_id", "theme_seq"], "left")
+            .select("batch_id", "theme_seq", "run_at", "section", "section_rank", "label", "trend",
+                    trend_display(F.col("trend")).alias("trend_display"), F.col("count").alias("reach"), "max_severity",
+                    "underlying_issue", F.coalesce(evidence, F.array().cast(EVIDENCE_TYPE)).alias("evidence")))

@@ -154,6 +154,23 @@ def call_keyword_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return extract.keyword_candidates(records, c.lexicon, c.categories).select(*extract.CANDIDATE_COLUMNS)
 
 
+def _all_records(c: Context) -> DataFrame:
+    cols = ["record_id", "source_adapter", "occurred_at", "content"]
+    return c.canonical_mail().select(*cols).unionByName(c.canonical_calls().select(*cols))
+
+
+def records_without_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and week, the records in which the keyword rules found nothing, to tune the lexicon."""
+    c = Context(spark, folder)
+    return extract.silent_records(_all_records(c), c.lexicon)
+
+
+def analyzer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category, how far the keyword rules and the external scorer agree, to choose between them."""
+    c = Context(spark, folder)
+    return extract.agreement(_all_records(c), c.lexicon, c.scorer_replies)
+
+
 def analyzer_input(spark: SparkSession, folder: str) -> DataFrame:
     c = Context(spark, folder)
     r = c.canonical_mail()
@@ -261,6 +278,12 @@ def alert_replay(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.replay(c.candidates(), c.alert_snapshot)
 
 
+def alert_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each alert first and last fired over daily triage runs, and how often it re-escalated."""
+    c = Context(spark, folder)
+    return alerts.history(c.candidates(), c.alert_snapshot)
+
+
 # ------------------------------------------------------------------- themes
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from frictionlens.functions.lexicon import Lexicon
 from frictionlens.inputs import Inputs
 from frictionlens.operators import extract
-from frictionlens.sources import calls, mail
+from frictionlens.sources import calls, exports, mail
 from frictionlens.sources.records import metadata_lookup
 
 
@@ -48,3 +48,12 @@ class Context(Inputs):
         """The newest scorer reply time in microseconds: a deterministic 'now' for runs over this folder."""
         row = self.table("scorer_replies").agg(F.max(F.unix_micros("scored_at")).alias("m")).first()
         return int(row["m"] or 0)
+
+
+class DeliveredContext(Context):
+    """Inputs whose mail and calls are the JSON deliveries of ``source_exports``."""
+
+    def table(self, name: str) -> DataFrame:
+        if name in exports.DELIVERED:
+            return exports.delivered_rows(super().table("source_exports"), name)
+        return super().table(name)

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from frictionlens.operators import alerts, extract, quality, themes
 from frictionlens.plans import batch
-from frictionlens.plans.context import Context
+from frictionlens.plans.context import Context, DeliveredContext
 from frictionlens.plans.store import RUN, Store, run_id
-from frictionlens.sources import calls, mail, registry
+from frictionlens.sources import calls, exports, mail, registry
 from frictionlens.sources.registry import RECORD_COLUMNS, micros_literal
 
 CANDIDATE_TABLE_COLUMNS = extract.CANDIDATE_COLUMNS + ["created_at"]
@@ -85,11 +85,28 @@ def enabled_sources(ctx: Context) -> list[str]:
     return [r[0] for r in rows]
 
 
+def by_keywords(ctx: Context, polled: DataFrame) -> DataFrame:
+    """At most one candidate per polled record, by the keyword rules."""
+    cands = extract.keyword_candidates(polled.select("record_id", "content", "occurred_at"), ctx.lexicon,
+                                       ctx.categories, ["record_id", "content", "occurred_at"])
+    return cands.select(*extract.CANDIDATE_COLUMNS, F.col("occurred_at").alias("created_at"))
+
+
+def replies_to(ctx: Context, polled: DataFrame) -> DataFrame:
+    return ctx.scorer_replies.join(polled.select("record_id"), "record_id", "left_semi")
+
+
+def by_replies(ctx: Context, polled: DataFrame) -> DataFrame:
+    """Candidates of the external scorer's first reply to each polled record; none where it can't be read."""
+    return extract.stored_candidates(replies_to(ctx, polled))
+
+
 def ingest(ctx: Context, store: Store, run_micros: int, sources: list[str],
-           classify: bool) -> tuple[DataFrame, DataFrame | None]:
-    """Poll ``sources``, store records (and keyword candidates), then commit cursors.
+           analyzer=None) -> tuple[DataFrame, DataFrame | None]:
+    """Poll ``sources``, store records (and the candidates of ``analyzer``), then commit cursors.
 
-    Returns the polled records and the candidate frame (None without ``classify``).
+    ``analyzer`` is ``by_keywords`` or ``by_replies``. Returns the polled records and the candidate
+    frame (None without ``analyzer``).
     The polled frame is persisted and counted once: the count bounds the keys
     of this run's inserts, and the record write, classification and cursor
     commit all read the same rows.  It is returned still persisted; the caller
@@ -102,12 +119,14 @@ def ingest(ctx: Context, store: Store, run_micros: int, sources: list[str],
     cands = None
     store.append_new("records", polled.select(*RECORD_COLUMNS).withColumn(RUN, F.lit(run)), "record_id", RUN,
                      max_rows=n_polled)
-    if classify:
-        cands = extract.keyword_candidates(polled.select("record_id", "content", "occurred_at"), ctx.lexicon,
-                                           ctx.categories, ["record_id", "content", "occurred_at"])
-        cands = cands.select(*extract.CANDIDATE_COLUMNS, F.col("occurred_at").alias("created_at"))
-        # At most one keyword candidate per record.
-        store.append_new("candidates", cands.withColumn(RUN, F.lit(run)), "candidate_id", RUN, max_rows=n_polled)
+    if analyzer:
+        cands = analyzer(ctx, polled)
+        # Only the keyword rules give at most one candidate per record.
+        store.append_new("candidates", cands.withColumn(RUN, F.lit(run)), "candidate_id", RUN,
+                         max_rows=n_polled if analyzer is by_keywords else None)
+    if analyzer is by_replies:
+        bad = extract.first_reply_quarantine(replies_to(ctx, polled)).select("reply_id", "record_id")
+        store.append_new("quarantine", bad.withColumn(RUN, F.lit(run)), "reply_id", RUN, max_rows=n_polled)
     commit_cursors(store, cursors, polled, run, run_micros, sources)
     return polled, cands
 
@@ -118,19 +137,32 @@ def _written(store: Store, name: str, run: str, like: DataFrame) -> DataFrame:
 
 
 def mail_ingest(ctx: Context, store: Store, run_micros: int) -> DataFrame:
-    polled, _ = ingest(ctx, store, run_micros, [mail.SOURCE_NAME], classify=False)
+    polled, _ = ingest(ctx, store, run_micros, [mail.SOURCE_NAME])
     polled.unpersist()
     return _written(store, "records", run_id(run_micros), polled.select(*RECORD_COLUMNS))
 
 
 def call_ingest(ctx: Context, store: Store, run_micros: int) -> DataFrame:
-    polled, _ = ingest(ctx, store, run_micros, [calls.SOURCE_NAME], classify=False)
+    polled, _ = ingest(ctx, store, run_micros, [calls.SOURCE_NAME])
     polled.unpersist()
     return _written(store, "records", run_id(run_micros), polled.select(*RECORD_COLUMNS))
 
 
+def export_ingest(ctx: DeliveredContext, store: Store, run_micros: int) -> DataFrame:
+    """Ingest the JSON deliveries of all enabled sources; what can't be read is set aside by export and position."""
+    run, sources = run_id(run_micros), enabled_sources(ctx)
+    if missing := [s for s in sources if s not in exports.DELIVERED]:
+        raise ValueError(f"no reader for the enabled sources {missing}")
+    deliveries = ctx.source_exports
+    for source in sources:
+        store.write_run(f"unreadable_{source}", exports.unreadable(deliveries, source), run)
+    polled, _ = ingest(ctx, store, run_micros, sources)
+    polled.unpersist()
+    return _written(store, "records", run, polled.select(*RECORD_COLUMNS))
+
+
 def keyword_extract(ctx: Context, store: Store, run_micros: int) -> DataFrame:
-    polled, cands = ingest(ctx, store, run_micros, [mail.SOURCE_NAME, calls.SOURCE_NAME], classify=True)
+    polled, cands = ingest(ctx, store, run_micros, [mail.SOURCE_NAME, calls.SOURCE_NAME], by_keywords)
     polled.unpersist()
     return _written(store, "candidates", run_id(run_micros), cands.select(*extract.CANDIDATE_COLUMNS))
 
@@ -224,22 +256,44 @@ def weekly_digest(ctx: Context, store: Store, run_micros: int, window: str) -> D
     return themes.digest_order(store.run_rows("digest", run, like=digest))
 
 
+def grouper_digest(ctx: Context, store: Store, run_micros: int) -> DataFrame:
+    """Rank and split the external grouper's themes batch by batch, store them and publish each batch's digest."""
+    run = run_id(run_micros)
+    cands = store.read("candidates")
+    cands = ctx.candidates() if cands is None else cands.drop(RUN)
+    state = store.latest("alert_state", along="alerts")
+    if state is None:
+        state = ctx.alert_snapshot
+    members = themes.theme_members(themes.grouper_themes(ctx.grouper_replies), cands).persist(StorageLevel.MEMORY_AND_DISK)
+    sections = themes.batch_sections(themes.grouper_theme_summary(members, ctx.categories), state)
+    store.write_run("grouper_themes", sections, run)
+    sections = store.run_rows("grouper_themes", run)
+    store.write_run("grouper_theme_evidence", themes.lineage(members, ctx.metadata), run)
+    totals = sections.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_themes"), F.sum("count").alias("signal_total"))
+    store.write_run("grouper_digest_totals", totals, run)
+    store.write_run("grouper_digest", themes.batch_digests(sections, members, ctx.metadata), run)
+    members.unpersist()
+    return store.run_rows("grouper_digest", run)
+
+
 # ------------------------------------------------------------ frequent cycle
 
-def frequent_run(ctx: Context, store: Store, run_micros: int) -> DataFrame:
-    """Poll enabled sources, classify new records, triage and alert; one summary row."""
+def frequent_run(ctx: Context, store: Store, run_micros: int, analyzer=by_keywords) -> DataFrame:
+    """Poll enabled sources, analyze new records, triage and alert; one summary row.
+
+    ``analyzer`` is ``by_keywords`` or ``by_replies``, which takes the external scorer's replies.
+    """
     run = run_id(run_micros)
     sources = enabled_sources(ctx)
-    polled, classified = ingest(ctx, store, run_micros, sources, classify=True)
+    polled, classified = ingest(ctx, store, run_micros, sources, analyzer)
     new_cands = classified.count()  # before any dedup against stored candidates
     per_source = registry.records_per_source(ctx.source_registry, polled.select("source_adapter"))
     store.write_run("run_sources", per_source, run)
     polled.unpersist()
     new_records = store.run_rows("run_sources", run).agg(F.sum("new_records")).first()[0] or 0
     cands = store.read("candidates")
-    fired = 0
-    if cands is not None:
-        fired = triage(ctx, store, run_micros, cands.drop(RUN)).count()
+    cands = ctx.spark.createDataFrame([], classified.schema) if cands is None else cands.drop(RUN)
+    fired = triage(ctx, store, run_micros, cands).count()
     summary = ctx.spark.createDataFrame([(int(new_records), int(new_cands), int(fired))],
                                         "new_records bigint, new_candidates bigint, fired_alerts bigint")
     summary = summary.withColumn("run_time", micros_literal(run_micros))
@@ -249,8 +303,8 @@ def frequent_run(ctx: Context, store: Store, run_micros: int) -> DataFrame:
 
 # ------------------------------------------------------ named one-shot runs
 
-def _once(spark: SparkSession, folder: str, job, name: str):
-    ctx = Context(spark, folder)
+def _once(spark: SparkSession, folder: str, job, name: str, context=Context):
+    ctx = context(spark, folder)
     store = Store.fresh(spark, name)
     return job(ctx, store, ctx.default_run_micros)
 
@@ -291,6 +345,22 @@ def frequent_run_job(spark: SparkSession, folder: str) -> DataFrame:
     return _once(spark, folder, frequent_run, "frequent-run")
 
 
+def scorer_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One frequent cycle with the external scorer as analyzer; returns the alerts it fired."""
+    def job(ctx, store, t):
+        frequent_run(ctx, store, t, by_replies)
+        return store.run_rows("alerts", run_id(t))
+    return _once(spark, folder, job, "scorer-run")
+
+
+def grouper_digest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _once(spark, folder, grouper_digest, "grouper-digest")
+
+
+def export_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _once(spark, folder, export_ingest, "export-ingest", DeliveredContext)
+
+
 def privacy_check(spark: SparkSession, folder: str) -> DataFrame:
     """Run the three storing jobs into a fresh store and inspect what they wrote."""
     ctx = Context(spark, folder)
