@@ -1,9 +1,9 @@
-r"""Keyword lexicon compiled into native column expressions.
+r"""Keyword lexicon as native column expressions.
 
 The lexicon (``lexicon_terms``) is configuration: a few dozen to a few thousand
-phrases.  It is read once and turned into literal expressions, so
-matching runs map-side inside whole-stage code generation - no join of text
-against terms, no shuffle of message bodies, no Python in the hot path.
+phrases.  It is read once; each category's phrases become one array literal, so
+an expression stays small however many phrases there are.  Matching runs
+map-side in the JVM - no join of text against terms, no shuffle of message bodies.
 
 Matching rules
 --------------
@@ -14,13 +14,9 @@ Matching rules
 * ``acute`` terms (attrition cues) hit anywhere as plain substrings.
 * A category's hits are the number of its distinct phrases that hit.
 
-Each keyword phrase becomes one ``rlike`` test written literal first:
-``\Qphrase\E(?<![letter digit _]\Qphrase\E)`` - find the phrase, then look
-back to check that no word character comes right before it.  A pattern that
-starts with a literal lets Java's regex engine skip ahead with a Boyer-Moore
-search instead of trying a look-behind at every character, so a test costs
-little more than a substring search.  A category's hits are the sum of its
-phrase tests, which counts each distinct phrase once however often it occurs.
+A phrase is first searched as a plain substring.  Only where it occurs does the
+pattern ``\Qphrase\E(?<![letter digit _]\Qphrase\E)`` look for an occurrence
+without a word character right before it.
 """
 
 from __future__ import annotations
@@ -34,27 +30,19 @@ from pyspark.sql import functions as F
 ANYWHERE = "$"
 
 
-def _literal_regex(phrase: str) -> str:
-    """Regex matching ``phrase`` literally (Java syntax)."""
-    if "\\E" not in phrase:
-        return r"\Q" + phrase + r"\E"
-    return "".join("\\" + ch if not ch.isalnum() and not ch.isspace() else ch for ch in phrase)
-
-
 WORD_CHAR = r"[\p{L}\p{N}_]"
 
 
-def keyword_regex(phrase: str) -> str:
-    """Regex finding ``phrase`` (lower case) where no word character comes right before it."""
-    lit = _literal_regex(phrase)
-    return f"{lit}(?<!{WORD_CHAR}{lit})"
+def keyword_regex(phrase: Column) -> Column:
+    """Java pattern finding ``phrase`` (lower case) where no word character comes right before it."""
+    literal = F.concat(F.lit(r"\Q"), F.replace(phrase, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    return F.concat(literal, F.lit(f"(?<!{WORD_CHAR}"), literal, F.lit(")"))
 
 
-def keyword_hit(low: Column, phrase: str) -> Column:
+def keyword_hit(low: Column, phrase: Column | str) -> Column:
     """True when ``phrase`` hits the lower-cased text ``low`` under the keyword rule."""
-    if phrase == ANYWHERE:
-        return low.contains(ANYWHERE)
-    return low.rlike(keyword_regex(phrase))
+    phrase = F.lit(phrase)
+    return low.contains(phrase) & ((phrase == ANYWHERE) | F.rlike(low, keyword_regex(phrase)))
 
 
 @dataclass
@@ -93,23 +81,10 @@ class Lexicon:
 
     def hits(self, low: Column, category: str) -> Column:
         """Distinct phrases of ``category`` that hit ``low`` (int)."""
-        total = F.lit(0)
-        for phrase in self.keywords[category]:
-            total = total + keyword_hit(low, phrase).cast("int")
-        return total
-
-    def any_hit(self, low: Column, category: str) -> Column:
-        """True when some phrase of ``category`` hits ``low``."""
-        cond = F.lit(False)
-        for phrase in self.keywords[category]:
-            cond = cond | keyword_hit(low, phrase)
-        return cond
+        return F.size(F.filter(F.lit(self.keywords[category]), lambda phrase: keyword_hit(low, phrase)))
 
     def is_acute(self, low: Column) -> Column:
-        cond = F.lit(False)
-        for p in self.acute:
-            cond = cond | low.contains(p)
-        return cond
+        return F.exists(F.lit(self.acute), low.contains) if self.acute else F.lit(False)
 
     def hit_array(self, low: Column) -> Column:
         """array<struct<hits int, neg_rank int, category string>> over all rule categories."""
@@ -121,13 +96,13 @@ class Lexicon:
 
     def quote_source(self, sentences: Column, winner: Column, content: Column, fallback_chars: int) -> Column:
         """First sentence hit by a winner phrase, else the first ``fallback_chars`` of ``content``."""
-        pick = None
+        pick = F.lit(None).cast("string")
         for c in self.categories:
             first = F.get(F.filter(sentences, self._sentence_test(c)), 0)
-            pick = F.when(winner == c, first) if pick is None else pick.when(winner == c, first)
+            pick = F.when(winner == c, first).otherwise(pick)
         return F.coalesce(pick, F.substring(content, 1, fallback_chars))
 
     def _sentence_test(self, category: str):
         def test(sentence: Column) -> Column:
-            return self.any_hit(F.lower(sentence), category)
+            return F.exists(F.lit(self.keywords[category]), lambda phrase: keyword_hit(F.lower(sentence), phrase))
         return test

@@ -36,34 +36,38 @@ CANDIDATE_COLUMNS = ["candidate_id", "record_id", "category", "issue_text", "sev
 # ---------------------------------------------------------------- keyword path
 
 
-def score(records: DataFrame, lex: Lexicon, keep: list[str] | None = None) -> DataFrame:
-    """Attach ``_hits`` (per-category hit structs) and ``acute`` to each record."""
-    keep = keep or [c for c in records.columns]
-    low = F.lower(F.col("content"))
-    return records.select(*keep, lex.hit_array(low).alias("_hits"), lex.is_acute(low).alias("acute"))
+def lowered(records: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns and the lower-cased text as ``_low``, so that it is lower-cased once for all phrases."""
+    return records.select(*keep, F.lower("content").alias("_low"))
+
+
+def score(records: DataFrame, lex: Lexicon, keep: list[str]) -> DataFrame:
+    """``keep`` columns with the leading ``category``, its ``hits`` and ``acute``, one row per record.
+
+    The scores come out of a generator. The optimizer copies a plain column into every later filter
+    that uses it, which would test each phrase again.
+    """
+    best = F.array_max(lex.hit_array(F.col("_low")))
+    found = F.struct(best.alias("_best"), lex.is_acute(F.col("_low")).alias("acute"))
+    return (lowered(records, keep).select(*keep, F.inline(F.array(found)))
+            .select(*keep, F.col("_best.category").alias("category"), F.col("_best.hits").alias("hits"), "acute"))
 
 
 def keyword_hits(records: DataFrame, lex: Lexicon) -> DataFrame:
     """One row per record and category with at least one hit."""
-    scored = score(records, lex, ["record_id", "content"])
-    return (scored.select("record_id", F.inline("_hits"))
-            .filter(F.col("hits") >= 1)
-            .select("record_id", "category", F.col("hits").cast("int").alias("hits")))
+    return (lowered(records, ["record_id"]).select("record_id", F.inline(lex.hit_array(F.col("_low"))))
+            .filter(F.col("hits") >= 1).select("record_id", "category", "hits"))
 
 
 def acute_flags(records: DataFrame, lex: Lexicon) -> DataFrame:
     """One row per record: does the text carry an attrition cue."""
-    return records.select("record_id", lex.is_acute(F.lower(F.col("content"))).alias("acute"))
+    return lowered(records, ["record_id"]).select("record_id", lex.is_acute(F.col("_low")).alias("acute"))
 
 
 def best_category(records: DataFrame, lex: Lexicon, keep: list[str] | None = None) -> DataFrame:
     """Winning category per record after the corroboration gate (kept records only)."""
-    keep = keep or ["record_id"]
-    scored = score(records, lex, list(dict.fromkeys(keep + ["record_id", "content"])))
-    best = F.array_max(F.col("_hits"))
-    won = scored.select(*[c for c in scored.columns if c != "_hits"],
-                        best["category"].alias("category"), best["hits"].cast("int").alias("hits"))
-    return won.filter(corroborated())
+    keep = list(dict.fromkeys([*(keep or []), "record_id", "content"]))
+    return score(records, lex, keep).filter(corroborated())
 
 
 def corroborated() -> Column:
@@ -73,10 +77,9 @@ def corroborated() -> Column:
 
 def silent_records(records: DataFrame, lex: Lexicon) -> DataFrame:
     """Per source and week: all records, those without a candidate and those without any phrase hit."""
-    best = F.array_max(F.col("_hits"))["hits"]
-    scored = (score(records, lex, ["source_adapter", "occurred_at"])
-              .select(F.col("source_adapter").alias("source_name"), F.date_trunc("week", "occurred_at").alias("week_start"),
-                      F.coalesce(best, F.lit(0)).alias("hits"), "acute"))
+    scored = score(records, lex, ["source_adapter", "occurred_at"]).select(
+        F.col("source_adapter").alias("source_name"), F.date_trunc("week", "occurred_at").alias("week_start"),
+        F.coalesce("hits", F.lit(0)).alias("hits"), "acute")
     return scored.groupBy("source_name", "week_start").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(~corroborated()).alias("without_candidate"),
         F.count_if(F.col("hits") == 0).alias("without_hit"))

@@ -141,3 +141,15 @@ def test_sentences_split_on_unicode_space(spark):
     from frictionlens.functions.text import sentences
     df = spark.createDataFrame([("  One. Two!  Three?Four. ",)], "t string")
     assert df.select(sentences(F.col("t"))).first()[0] == ["One.", "Two!", "Three?Four."]
+
+
+def test_a_lexicon_of_thousands_of_phrases(spark):
+    many = Lexicon(keywords={"many": [f"phrase {i} of many" for i in range(6000)], "few": ["rare \\e word"]}, acute=[], rank={"many": 0, "few": 1})
+    texts = ["phrase 17 of many and phrase 5999 of many", "phrase 17 of none", "a rare \\E word"]
+    got = {(r.record_id, r.category): r.hits for r in extract.keyword_hits(records(spark, texts), many).collect()}
+    assert got == {("r0", "many"): 2, ("r2", "few"): 1}
+
+
+def test_each_phrase_is_tested_once(spark):
+    plan = extract.best_category(records(spark, TEXTS), LEX)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == len(KEYWORDS)
