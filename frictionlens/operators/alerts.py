@@ -62,8 +62,22 @@ def fired_alerts(candidates: DataFrame, state: DataFrame) -> DataFrame:
 def upsert_state(state: DataFrame, fired: DataFrame, run_time) -> DataFrame:
     """Alert state after a run at ``run_time``: fired keys become active with their new count."""
     t = F.lit(run_time).cast("timestamp")
+    return _with_fired(state, fired.select("theme_key", "cnt", "max_severity", t.alias("first"), t.alias("last")))
+
+
+def state_after(state: DataFrame, fires: DataFrame) -> DataFrame:
+    """Alert state after daily runs that started from ``state`` and fired ``fires`` (category, day, cnt, max_severity)."""
+    last = F.max(F.struct("day", "cnt", "max_severity"))
+    fired = fires.groupBy("category").agg(F.min("day").alias("first"), last.alias("_last"))
+    return _with_fired(state, fired.select(
+        urgent_key(F.col("category")).alias("theme_key"), "_last.cnt", "_last.max_severity",
+        F.col("first").cast("timestamp").alias("first"), F.col("_last.day").cast("timestamp").alias("last")))
+
+
+def _with_fired(state: DataFrame, fired: DataFrame) -> DataFrame:
+    """``state`` with the keys of ``fired`` (theme_key, cnt, max_severity, first and last fire time) active."""
     new = fired.select("theme_key", F.col("cnt").alias("_cnt"), F.col("max_severity").alias("_sev"),
-                       F.lit(True).alias("_fired"))
+                       F.col("first").alias("_first"), F.col("last").alias("_last"), F.lit(True).alias("_fired"))
     j = state.join(new, "theme_key", "full")
     hit = F.coalesce(F.col("_fired"), F.lit(False))
     return j.select(
@@ -72,9 +86,8 @@ def upsert_state(state: DataFrame, fired: DataFrame, run_time) -> DataFrame:
         F.when(hit, F.lit("active")).otherwise(F.col("status")).alias("status"),
         F.when(hit, F.col("_cnt")).otherwise(F.col("last_count")).cast("bigint").alias("last_count"),
         F.when(hit, F.col("_sev")).otherwise(F.col("last_severity")).cast("int").alias("last_severity"),
-        F.when(hit, F.coalesce(F.col("first_alerted_at"), t)).otherwise(F.col("first_alerted_at"))
-        .alias("first_alerted_at"),
-        F.when(hit, t).otherwise(F.col("last_alerted_at")).alias("last_alerted_at"),
+        F.coalesce("first_alerted_at", "_first").alias("first_alerted_at"),
+        F.when(hit, F.col("_last")).otherwise(F.col("last_alerted_at")).alias("last_alerted_at"),
     )
 
 

@@ -62,8 +62,8 @@ def commit_cursors(store: Store, cursors: DataFrame, polled: DataFrame, run: str
 # ------------------------------------------------------------------------ poll
 
 POLLERS = {
-    mail.SOURCE_NAME: lambda ctx, since: registry.new_mail(ctx.spark, ctx.inbox_mail, ctx.inbox_consent, since),
-    calls.SOURCE_NAME: lambda ctx, since: registry.new_calls(ctx.spark, ctx.call_transcripts, since),
+    mail.SOURCE_NAME: lambda ctx, since: registry.new_mail(ctx.inbox_mail, ctx.inbox_consent, since),
+    calls.SOURCE_NAME: lambda ctx, since: registry.new_calls(ctx.call_transcripts, since),
 }
 
 

@@ -3,13 +3,13 @@
 A run polls every *enabled* source of ``source_registry`` in ``source_ord``
 order.  Each source keeps a cursor: the newest record time already taken.  A
 poll takes accepted rows strictly newer than the cursor; refused rows never
-move it.  The cursor is read once as a literal so the comparison stays a simple
-filter over the deduplicated rows.
+move it.  The cursor is read once as a literal, so the comparison reaches the scan
+and a poll reads the text of new rows only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frictionlens.functions.text import epoch
@@ -45,16 +45,37 @@ def micros_literal(value: int):
     return F.timestamp_micros(F.lit(value).cast("bigint"))
 
 
-def new_mail(spark: SparkSession, inbox: DataFrame, consent: DataFrame, since_micros: int) -> DataFrame:
+def newer_firsts(accepted: DataFrame, key: str, time: str, since_micros: int, first_arrivals) -> DataFrame:
+    """The rows of ``first_arrivals(accepted)`` whose ``time`` is after the cursor.
+
+    A copy with a new time doesn't count if another copy of the same ``key`` with an old or missing
+    time arrived before it. Ids and times settle that, so text is read from new rows only. The one exception
+    is two such copies that arrived at the same instant: their text decides, and is read for those keys.
+    """
+    since, arrived = micros_literal(since_micros), F.min(F.struct("ingested_at"))
+    new = accepted.filter(F.col(time) > since)
+    new_keys = new.groupBy(F.col(key).alias("_key")).agg(arrived.alias("_new"))
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    old = accepted.filter(F.col(time).isNull() | (F.col(time) <= since)).select(key, "ingested_at")
+    old_keys = old.join(new_keys, same, "left_semi").groupBy(F.col(key).alias("_old_key")).agg(arrived.alias("_old"))
+    both = new_keys.join(old_keys, F.col("_key").eqNullSafe(F.col("_old_key"))).filter("_old <= _new")
+    firsts = first_arrivals(new.join(both, same, "left_anti"))
+    tied = both.filter("_old = _new")
+    if tied.isEmpty():
+        return firsts
+    return firsts.unionByName(first_arrivals(accepted.join(tied, same, "left_semi")).filter(F.col(time) > since))
+
+
+def new_mail(inbox: DataFrame, consent: DataFrame, since_micros: int) -> DataFrame:
     """Consented first-arrival mail newer than the cursor, with in-flight content."""
-    records = mail.canonical_mail(inbox, consent)
-    return records.filter(F.col("occurred_at") > micros_literal(since_micros))
+    accepted = mail.consented(inbox, consent)
+    return mail.canonical(newer_firsts(accepted, "message_id", "received_at", since_micros, mail.first_arrivals))
 
 
-def new_calls(spark: SparkSession, transcripts: DataFrame, since_micros: int) -> DataFrame:
+def new_calls(transcripts: DataFrame, since_micros: int) -> DataFrame:
     """Targeted first-arrival calls newer than the cursor, with in-flight content."""
-    records = calls.canonical_calls(transcripts)
-    return records.filter(F.col("occurred_at") > micros_literal(since_micros))
+    accepted = calls.targeted(transcripts)
+    return calls.canonical(newer_firsts(accepted, "id", "recorded_at", since_micros, calls.first_arrivals))
 
 
 def advance(cursors: DataFrame, polled: DataFrame) -> DataFrame:

@@ -58,7 +58,3 @@ def merge_alerts(store: Store, initial: DataFrame, name: str = "alert_fold"):
         store.write_run("stream_alerts", fires, _version(batch_id))
 
     return merge
-
-
-def final_alert_state(store: Store, name: str = "alert_fold") -> DataFrame | None:
-    return store.latest(name)
