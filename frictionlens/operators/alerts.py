@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from frictionlens.operators import rollup
-from frictionlens.sources.joins import bounded
+from frictionlens.sources.joins import written
 
 REFIRE_DELTA = 3
 ALERT_QUOTES = 4
@@ -46,17 +45,19 @@ def active_categories(state: DataFrame) -> DataFrame:
 
 
 def fired_alerts(candidates: DataFrame, state: DataFrame) -> DataFrame:
-    """Urgent categories that fire now, with re-escalation flag and prior count."""
+    """Urgent categories that fire now, with re-escalation flag and prior count.
+
+    A table with one row per category at most, so that what builds on it doesn't roll the candidates up again.
+    """
     r = rollup.category_rollup(candidates)
     urgent = (r.filter(rollup.tier(F.col("cnt"), F.col("max_severity"), F.col("any_acute")) == "urgent")
               .withColumn("theme_key", urgent_key(F.col("category"))))
-    joined = urgent.join(bounded(active_alerts(state)), "theme_key", "left")
+    joined = urgent.join(active_alerts(state), "theme_key", "left")
     fires = F.col("last_count").isNull() | (F.col("cnt") - F.col("last_count") >= REFIRE_DELTA)
-    return (joined.filter(fires)
-            .select("theme_key", "category", "cnt", "max_severity", "any_acute",
-                    F.col("last_count").isNotNull().alias("is_reescalation"),
-                    F.col("last_count").alias("prior_count"),
-                    "max_urgency", "first_seen"))
+    fired = joined.filter(fires).select(
+        "theme_key", "category", "cnt", "max_severity", "any_acute", F.col("last_count").isNotNull().alias("is_reescalation"),
+        F.col("last_count").alias("prior_count"), "max_urgency", "first_seen")
+    return written(fired, "fired-alerts")
 
 
 def upsert_state(state: DataFrame, fired: DataFrame, run_time) -> DataFrame:
@@ -102,7 +103,7 @@ def top_evidence(candidates: DataFrame, groups: DataFrame, k: int, order: list[C
     w = Window.partitionBy(*by).orderBy(*order)
     keys = groups.select(*[F.col(c).alias(f"_g_{c}") for c in by]).distinct()
     match = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in by])
-    pool = candidates.join(bounded(keys), match, "left_semi")
+    pool = candidates.join(keys, match, "left_semi")
     return pool.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= k)
 
 
@@ -118,12 +119,10 @@ def alert_evidence(candidates: DataFrame, fired: DataFrame, metadata) -> DataFra
     ``metadata`` maps a DataFrame of record_ids to their canonical records; it is
     only asked for the few winning records (semi-join reduction).
     """
-    # k rows per fired category: kept so the metadata lookup and the join read it once.
-    top = top_evidence(candidates, fired, ALERT_QUOTES, alert_order(), ["category"]).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    top = written(top_evidence(candidates, fired, ALERT_QUOTES, alert_order(), ["category"]), "alert-quotes")
     meta = metadata(top.select("record_id"))
     cnt = fired.select(F.col("category").alias("_fc"), "cnt")
-    return (top.join(meta, "record_id", "left").join(bounded(cnt), F.col("category").eqNullSafe(F.col("_fc")))
+    return (top.join(meta, "record_id", "left").join(cnt, F.col("category").eqNullSafe(F.col("_fc")))
             .select("category", F.col("pos").cast("int").alias("pos"), "candidate_id", "record_id",
                     "severity", "acute", "evidence_snippet",
                     F.coalesce("channel", F.lit("?")).alias("channel"),
@@ -132,9 +131,8 @@ def alert_evidence(candidates: DataFrame, fired: DataFrame, metadata) -> DataFra
                     F.greatest(F.col("cnt") - ALERT_QUOTES, F.lit(0)).cast("bigint").alias("more_signals")))
 
 
-def alert_report(candidates: DataFrame, state: DataFrame, categories: DataFrame, metadata) -> DataFrame:
-    """One urgent alert row per fired category: headline, reason, tagged quotes, review flag."""
-    fired = fired_alerts(candidates, state)
+def alert_report(candidates: DataFrame, fired: DataFrame, categories: DataFrame, metadata) -> DataFrame:
+    """One urgent alert row per category of ``fired``: headline, reason, tagged quotes, review flag."""
     ev = alert_evidence(candidates, fired, metadata)
     quotes = (ev.groupBy(F.col("category").alias("_qc")).agg(
         F.array_sort(F.collect_list(F.struct(
@@ -192,7 +190,7 @@ def fold_days(start: DataFrame, daily: DataFrame) -> tuple[DataFrame, DataFrame]
     s = start.select(F.col("category").alias("_sc"), F.col("active").alias("_active"), F.col("last").alias("_last"),
                      F.col("cnt").alias("_cnt"), F.col("max_severity").alias("_sev"),
                      F.col("any_acute").alias("_acute"))
-    j = per_cat.join(bounded(s), per_cat["category"].eqNullSafe(s["_sc"]), "full")
+    j = per_cat.join(s, per_cat["category"].eqNullSafe(s["_sc"]), "full")
     days = F.coalesce(F.col("days"), F.filter(F.array(day_t_null()), lambda x: F.lit(False)))
 
     def fire_row(day, cnt, sev, reesc):

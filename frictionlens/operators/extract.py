@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from frictionlens.functions.lexicon import Lexicon
 from frictionlens.functions.replies import reply_items
 from frictionlens.functions.text import FALLBACK_CHARS, QUOTE_CHARS, clamp_grade, clean_quote, sentences
-from frictionlens.sources.joins import bounded, first_by
+from frictionlens.sources.joins import first_by
 
 ACUTE_SUFFIX = " — person signals they may step back / leave"
 ACUTE_CONFIDENCE = 0.9
@@ -118,7 +118,7 @@ def grade(kept: DataFrame, categories: DataFrame) -> DataFrame:
     rules = categories.select("category", "base_severity", "base_urgency",
                               F.col("issue_text").alias("_issue"))
     acute = F.col("acute")
-    return (kept.join(bounded(rules), "category", "left")
+    return (kept.join(rules, "category", "left")
             .select(
                 F.concat(F.lit("cand:"), F.col("record_id")).alias("candidate_id"),
                 "record_id", "category",

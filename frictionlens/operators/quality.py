@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frictionlens.sources.joins import bounded
 
 # Roles a record may carry.
 ROLES = ("branch_leader", "brand_ambassador", "unknown")
@@ -42,7 +41,7 @@ def domain_checks(records: DataFrame, raw_candidates: DataFrame, categories: Dat
         "occurred_at_null": F.col("occurred_at").isNull(),
     }
     known = categories.select(F.col("category").alias("_known")).distinct()
-    cand = raw_candidates.join(bounded(known), F.col("category") == F.col("_known"), "left")
+    cand = raw_candidates.join(known, F.col("category") == F.col("_known"), "left")
     cand_rules = {
         "category": F.col("category").isNull() | F.col("_known").isNull(),
         "severity": _bad_grade(F.col("severity")),

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frictionlens.sources.joins import bounded
 
 # Urgency rules: a single high-severity grade, an attrition cue, or a spreading
 # cluster of at least moderately severe signals.
@@ -58,7 +57,7 @@ def reason(cnt: Column, max_sev: Column, any_acute: Column) -> Column:
 def with_labels(df: DataFrame, categories: DataFrame) -> DataFrame:
     """Add ``label`` (configured label, else the category) and ``_issue`` (configured issue text)."""
     config = categories.select("category", F.col("label").alias("_label"), F.col("issue_text").alias("_issue"))
-    return (df.join(bounded(config), "category", "left")
+    return (df.join(config, "category", "left")
             .withColumn("label", F.coalesce(F.col("_label"), F.col("category")))
             .drop("_label"))
 

@@ -9,7 +9,6 @@ theme with millions of members never becomes one giant array.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +16,7 @@ from pyspark.sql.window import Window
 
 from frictionlens.functions.replies import reply_items
 from frictionlens.operators import alerts, rollup
-from frictionlens.sources.joins import bounded
+from frictionlens.sources.joins import written
 
 WEEKLY = ":weekly"
 TREND_BONUS = {"rising": 2.0, "new": 1.5, "steady": 0.0, "cooling": -1.0}
@@ -75,7 +74,7 @@ def prior_week_counts(history: DataFrame) -> DataFrame:
 def trend_vs_prior(summary: DataFrame, history: DataFrame) -> DataFrame:
     """Each theme against the last stored weekly snapshot (0 when the category is absent)."""
     prior = prior_week_counts(history).withColumnRenamed("category", "_pc").withColumnRenamed("prior", "_prior")
-    j = summary.join(bounded(prior), F.col("category").eqNullSafe(F.col("_pc")), "left")
+    j = summary.join(prior, F.col("category").eqNullSafe(F.col("_pc")), "left")
     return (j.withColumn("prior", F.coalesce(F.col("_prior"), F.lit(0)).cast("bigint")).drop("_pc", "_prior")
             .withColumn("trend", trend_label(F.col("count"), F.col("prior"))))
 
@@ -97,16 +96,16 @@ def theme_ranking(candidates: DataFrame, categories: DataFrame, history: DataFra
 def in_sections(themes: DataFrame, state: DataFrame) -> DataFrame:
     """Adds section and tier: escalated where the category has an active alert, else trend."""
     active = alerts.active_categories(state).withColumn("_esc", F.lit(True))
-    j = themes.join(bounded(active), "category", "left")
+    j = themes.join(active, "category", "left")
     esc = F.coalesce(F.col("_esc"), F.lit(False))
     return (j.withColumn("section", F.when(esc, F.lit(SECTION_ESCALATED)).otherwise(F.lit(SECTION_TREND)))
             .withColumn("tier", F.when(esc, F.lit("urgent")).otherwise(F.lit("trend"))).drop("_esc"))
 
 
 def with_sections(ranking: DataFrame, state: DataFrame) -> DataFrame:
-    """Ranked themes with their section and the rank within it."""
+    """Ranked themes with their section and the rank within it, as a table of one row per theme."""
     w = Window.partitionBy("section").orderBy("rank")
-    return in_sections(ranking, state).withColumn("section_rank", F.row_number().over(w).cast("int"))
+    return written(in_sections(ranking, state).withColumn("section_rank", F.row_number().over(w).cast("int")), "sections")
 
 
 def weekly_trend(candidates: DataFrame, history: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def weekly_trend(candidates: DataFrame, history: DataFrame) -> DataFrame:
     own = F.when(F.col("_pw") == F.col("_prev"), F.col("_pc"))
     h = history.select(F.col("week_start").alias("_hw"), F.col("category").alias("_hc"),
                        F.col("count").alias("_hn")).distinct()
-    j = lagged.join(bounded(h), (F.col("_hw") == F.col("_prev")) & F.col("_hc").eqNullSafe(F.col("category")), "left")
+    j = lagged.join(h, (F.col("_hw") == F.col("_prev")) & F.col("_hc").eqNullSafe(F.col("category")), "left")
     prior = F.coalesce(own, F.col("_hn"), F.lit(0)).cast("bigint")
     return j.select("category", "week_start", "count", prior.alias("prior")) \
         .withColumn("trend", trend_label(F.col("count"), F.col("prior")))
@@ -170,7 +169,7 @@ def grouper_theme_summary(members: DataFrame, categories: DataFrame) -> DataFram
            .agg(F.count(F.lit(1)).alias("count"), F.max("severity").alias("max_severity"),
                 F.max("urgency").alias("max_urgency"), F.bool_or("acute").alias("acute")))
     config = categories.select(F.col("category").alias("_cc"), F.col("label").alias("_cl"))
-    j = agg.join(bounded(config), F.col("_cc") == F.col("category"), "left")
+    j = agg.join(config, F.col("_cc") == F.col("category"), "left")
     return j.select("batch_id", "run_at", "theme_seq", weekly_key(F.col("category")).alias("theme_key"),
                     "category",
                     F.coalesce("theme_label", "_cl", "category").alias("label"), "count",
@@ -198,8 +197,7 @@ def theme_order() -> list[Column]:
 def theme_evidence_topk(members: DataFrame, metadata, k: int = THEME_QUOTES) -> DataFrame:
     """The k strongest quotes per grouper theme (attrition first, then severity)."""
     w = Window.partitionBy("batch_id", "theme_seq").orderBy(*theme_order())
-    top = (members.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-           .persist(StorageLevel.MEMORY_AND_DISK))
+    top = written(members.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k), "theme-quotes")
     meta = metadata(top.select("record_id"))
     return (top.join(meta, "record_id", "left")
             .select("batch_id", "theme_seq", "rank", "candidate_id",
@@ -256,7 +254,7 @@ def with_alert_tier(themes: DataFrame, state: DataFrame) -> DataFrame:
     """tier 'urgent' when the theme's category has an active urgent alert, else 'trend'."""
     active = (state.filter(F.col("status") == "active")
               .select(F.col("theme_key").alias("_ak")).withColumn("_hot", F.lit(True)))
-    j = themes.join(bounded(active), alerts.urgent_key(F.col("category")) == F.col("_ak"), "left")
+    j = themes.join(active, alerts.urgent_key(F.col("category")) == F.col("_ak"), "left")
     return j.withColumn("tier", F.when(F.coalesce("_hot", F.lit(False)), F.lit("urgent"))
                         .otherwise(F.lit("trend"))).drop("_ak", "_hot")
 
@@ -273,8 +271,8 @@ EVIDENCE_TYPE = "array<struct<snippet:string,author_role:string,channel:string>>
 def digest_rows(sections: DataFrame, candidates: DataFrame, metadata) -> DataFrame:
     """Digest body: trend themes with two quotes each, then escalated themes (no quotes)."""
     trend_themes = sections.filter(F.col("section") == SECTION_TREND).select("category")
-    top = alerts.top_evidence(candidates, trend_themes, DIGEST_QUOTES, digest_order_keys(), ["category"]).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    top = alerts.top_evidence(candidates, trend_themes, DIGEST_QUOTES, digest_order_keys(), ["category"])
+    top = written(top, "digest-quotes")
     meta = metadata(top.select("record_id"))
     quotes = (top.join(meta, "record_id", "left")
               .groupBy("category")

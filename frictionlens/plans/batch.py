@@ -68,8 +68,8 @@ def cursor_read(spark: SparkSession, folder: str) -> DataFrame:
 def polled_records(c: Context) -> DataFrame:
     """New accepted mail and call records of one run (content included)."""
     cur = c.cursor_snapshot
-    m = registry.new_mail(c.spark, c.inbox_mail, c.inbox_consent, registry.cursor_micros(cur, mail.SOURCE_NAME))
-    k = registry.new_calls(c.spark, c.call_transcripts, registry.cursor_micros(cur, calls.SOURCE_NAME))
+    m = registry.new_mail(c.inbox_mail, c.inbox_consent, registry.cursor_micros(cur, mail.SOURCE_NAME))
+    k = registry.new_calls(c.call_transcripts, registry.cursor_micros(cur, calls.SOURCE_NAME))
     cols = RECORD_COLUMNS + ["content"]
     return m.select(*cols).unionByName(k.select(*cols))
 
@@ -270,7 +270,8 @@ def alert_evidence_topk(spark: SparkSession, folder: str) -> DataFrame:
 
 def urgent_alert_report(spark: SparkSession, folder: str) -> DataFrame:
     c = Context(spark, folder)
-    return alerts.alert_report(c.candidates(), c.alert_snapshot, c.categories, c.metadata)
+    cands = c.candidates()
+    return alerts.alert_report(cands, alerts.fired_alerts(cands, c.alert_snapshot), c.categories, c.metadata)
 
 
 def alert_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,7 +398,7 @@ def theme_cascade_delete(spark: SparkSession, folder: str, deleted: list[str] |
     category (for example an upper-case spelling a grouper invented).
     """
     c = Context(spark, folder)
-    lin = themes.lineage(_grouper_members(c), c.metadata)
+    lin = _grouper_members(c).withColumn("theme_key", themes.weekly_key(F.col("category")))
     if deleted is None:
         known = c.categories.select(themes.weekly_key(F.col("category")).alias("theme_key"))
         doomed = lin.select("theme_key").distinct().join(known, "theme_key", "left_anti")

@@ -26,6 +26,7 @@ from frictionlens.plans import batch
 from frictionlens.plans.context import Context, DeliveredContext
 from frictionlens.plans.store import RUN, Store, run_id
 from frictionlens.sources import calls, exports, mail, registry
+from frictionlens.sources.joins import written
 from frictionlens.sources.registry import RECORD_COLUMNS, micros_literal
 
 CANDIDATE_TABLE_COLUMNS = extract.CANDIDATE_COLUMNS + ["created_at"]
@@ -114,13 +115,14 @@ def ingest(ctx: Context, store: Store, run_micros: int, sources: list[str],
     """
     run = run_id(run_micros)
     cursors = current_cursors(ctx, store, run)
-    polled = poll(ctx, cursors, sources).persist(StorageLevel.MEMORY_AND_DISK)
+    polled = poll(ctx, cursors, sources)
+    polled = (polled if analyzer else polled.drop("content")).persist(StorageLevel.MEMORY_AND_DISK)
     n_polled = polled.count()
     cands = None
     store.append_new("records", polled.select(*RECORD_COLUMNS).withColumn(RUN, F.lit(run)), "record_id", RUN,
                      max_rows=n_polled)
     if analyzer:
-        cands = analyzer(ctx, polled)
+        cands = written(analyzer(ctx, polled), "classified")
         # Only the keyword rules give at most one candidate per record.
         store.append_new("candidates", cands.withColumn(RUN, F.lit(run)), "candidate_id", RUN,
                          max_rows=n_polled if analyzer is by_keywords else None)
@@ -201,7 +203,7 @@ def triage(ctx: Context, store: Store, run_micros: int, candidates: DataFrame |
     if state is None:
         state = ctx.alert_snapshot
     fired = alerts.fired_alerts(cands, state)
-    report = alerts.alert_report(cands, state, ctx.categories, ctx.metadata)
+    report = alerts.alert_report(cands, fired, ctx.categories, ctx.metadata)
     t = micros_literal(run_micros)
     report = report.withColumn("run_time", t)
     store.write_run("alert_state", alerts.upsert_state(state, fired, t), run)
@@ -237,7 +239,7 @@ def weekly_digest(ctx: Context, store: Store, run_micros: int, window: str) -> D
     state = store.latest("alert_state", along="alerts")
     if state is None:
         state = ctx.alert_snapshot
-    summary = themes.theme_summary(cands, ctx.categories)
+    summary = written(themes.theme_summary(cands, ctx.categories), "theme-summary")
     ranking = themes.ranked(themes.trend_vs_prior(summary, ctx.theme_history))
     sections = themes.with_sections(ranking, state)
     t = micros_literal(run_micros)
@@ -250,7 +252,9 @@ def weekly_digest(ctx: Context, store: Store, run_micros: int, window: str) -> D
                         F.coalesce("author_role", F.lit("unknown")).alias("author_role"), "severity", "acute"))
     store.write_run("category_theme_evidence", evidence, run)
     store.write_run("digest_header", themes.digest_header(ctx.source_registry, summary, window), run)
-    digest = themes.digest_rows(sections, cands, ctx.metadata).withColumn("run_time", t)
+    known = store.run_rows("category_theme_evidence", run, like=evidence).select("record_id", "channel", "author_role")
+    of_quoted = lambda ids: known.join(ids.distinct(), "record_id", "left_semi").distinct()
+    digest = themes.digest_rows(sections, cands, of_quoted).withColumn("run_time", t)
     store.write_run("digest", digest, run)
     cands.unpersist()
     return themes.digest_order(store.run_rows("digest", run, like=digest))

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from frictionlens.session import checkpoint_root
-from frictionlens.sources.joins import BROADCAST_ROW_LIMIT
 
 RUN = "run_id"
+# Rows up to which the keys of one write are broadcast.
+BROADCAST_ROW_LIMIT = 100_000
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 # Read errors that mean a table holds no rows yet.
 NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -102,9 +103,9 @@ class Store:
             writer = writer.partitionBy(partition)
         writer.parquet(self.path(name))
 
-    def write_run(self, name: str, df: DataFrame, run: str) -> None:
+    def write_run(self, name: str, df: DataFrame, run: str | int, by: str = RUN) -> None:
         """Write ``df`` as the snapshot of ``run``, replacing an earlier write of the same run even when ``df`` is empty."""
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path(name)}/{RUN}={run}")
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path(name)}/{by}={run}")
 
     def runs(self, name: str) -> list[str]:
         """Run ids stored for ``name``, oldest first.

@@ -1,24 +1,24 @@
-"""Joins against small configuration tables.
-
-Configuration tables (consent list, lexicon, category list, registry, alert
-state) are broadcast only after their size is checked; above the bound the
-join falls back to a shuffled join so a large list never lands on every
-executor unchecked.
-"""
+"""Steps that several operators share: one row per key, and small results that are computed once."""
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows above which a configuration table is no longer broadcast.
-BROADCAST_ROW_LIMIT = 100_000
+from frictionlens.session import checkpoint_root
 
 
-def bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for ``df`` when it has at most ``limit`` rows, else ``df`` as is."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` as a table in the shared checkpoint folder.
+
+    No later step computes them again, a lost executor doesn't lose them, and the planner knows their
+    size, so it broadcasts them only where they are small.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/frictionlens/{name}-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def first_by(df: DataFrame, key: str | list[str], order: list[str], payload: list[str],

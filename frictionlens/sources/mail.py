@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frictionlens.functions.text import ascii_trim, normalise_address
-from frictionlens.sources.joins import bounded, first_by
+from frictionlens.sources.joins import first_by
 
 SOURCE_NAME = "inbox_mail"
 SOURCE_TYPE = "email"
@@ -32,7 +32,7 @@ def consented(mail: DataFrame, consent: DataFrame) -> DataFrame:
     """
     allow = consent.select(F.col("address").alias("channel"), "consent_basis")
     gated = mail.withColumn("channel", normalise_address(F.col("to_address")))
-    return gated.join(bounded(allow), "channel", "inner")
+    return gated.join(allow, "channel", "inner")
 
 
 def first_arrivals(accepted: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def consent_audit(mail: DataFrame, consent: DataFrame) -> DataFrame:
     per_address = (mail.select(normalise_address(F.col("to_address")).alias("address"), "message_id")
                    .groupBy("address")
                    .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("message_id").alias("n_messages")))
-    return (per_address.join(bounded(allow), "address", "left")
+    return (per_address.join(allow, "address", "left")
             .select("address", F.coalesce("consented", F.lit(False)).alias("consented"), "n_rows", "n_messages"))
 
 

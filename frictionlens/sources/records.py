@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frictionlens.sources import calls, mail
-from frictionlens.sources.joins import BROADCAST_ROW_LIMIT
+from frictionlens.sources.joins import written
 
 MAIL_PREFIX = "email:"
 CALL_PREFIX = "transcript:"
@@ -27,23 +26,12 @@ def _earliest_fields(rows: DataFrame, key: str, fields: list[str]) -> DataFrame:
 
     When the two are equal the earliest copies agree and the key is settled
     from these few narrow columns; only the other keys need the full
-    first-arrival tie-break, which reads the text.
+    first-arrival tie-break, which reads the text. A missing time is the earliest.
     """
-    t0 = rows.groupBy(key).agg(F.min("ingested_at").alias("_t0"))
-    earliest = rows.join(t0, key).filter(F.col("ingested_at") == F.col("_t0"))
-    return earliest.groupBy(key).agg(F.min(F.struct(*fields)).alias("_lo"), F.max(F.struct(*fields)).alias("_hi"))
-
-
-def _agree():
-    """The earliest copies of a key agree on the looked-up fields."""
-    return F.col("_lo").eqNullSafe(F.col("_hi"))
-
-
-def _text_path_keys(keys: DataFrame, n: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
-    """None when no key needs the text, a broadcast hint when few do, else the keys as they are."""
-    if n == 0:
-        return None
-    return F.broadcast(keys) if n <= limit else keys
+    age = F.coalesce(-F.unix_micros("ingested_at"), F.lit(2**63 - 1)).alias("age")
+    both = rows.groupBy(key).agg(F.min(F.struct("ingested_at", *fields)).alias("_lo"), F.max(F.struct(age, *fields)).alias("_hi"))
+    agree = reduce(lambda x, y: x & y, [F.col(f"_lo.{f}").eqNullSafe(F.col(f"_hi.{f}")) for f in fields])
+    return both.select(key, "_lo", agree.alias("_agree"))
 
 
 def metadata_lookup(inbox: DataFrame, consent: DataFrame, transcripts: DataFrame):
@@ -55,9 +43,8 @@ def metadata_lookup(inbox: DataFrame, consent: DataFrame, transcripts: DataFrame
     only for such records; for all others the lookup scans ids, addresses,
     roles and arrival times.
 
-    The per-record aggregates (one small row per requested record) are persisted
-    and counted in one job, so the text scan is left out of the plan entirely
-    in the common case instead of running next to a join that turns out empty.
+    The per-record aggregates (one small row per requested record) are written once, so the text scan is
+    left out of the plan entirely in the common case instead of running next to a join that turns out empty.
     """
     cols = ["record_id", "channel", "author_role", "source_type"]
 
@@ -70,34 +57,28 @@ def metadata_lookup(inbox: DataFrame, consent: DataFrame, transcripts: DataFrame
 
         mail_rows = mail.consented(inbox.select("message_id", "to_address", "from_role", "ingested_at")
                                    .join(mail_ids, "message_id", "left_semi"), consent)
-        per_mail = _earliest_fields(mail_rows, "message_id", ["channel", "from_role"]).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        per_mail = written(_earliest_fields(mail_rows, "message_id", ["channel", "from_role"]), "mail-metadata")
         call_rows = calls.targeted(transcripts.select("id", "meeting_type", "targeted", "title", "speaker_role",
                                                       "ingested_at").join(call_ids, "id", "left_semi"))
-        per_call = _earliest_fields(call_rows, "id", ["title", "speaker_role"]).persist(StorageLevel.MEMORY_AND_DISK)
-
-        tied = (per_mail.filter(~_agree()).select(F.lit(0).alias("src"))
-                .unionByName(per_call.filter(~_agree()).select(F.lit(1).alias("src"))))
-        n_tied = dict(tied.groupBy("src").count().collect())
+        per_call = written(_earliest_fields(call_rows, "id", ["title", "speaker_role"]), "call-metadata")
 
         parts = [
-            per_mail.filter(_agree()).select(
+            per_mail.filter("_agree").select(
                 F.concat(F.lit(MAIL_PREFIX), F.col("message_id")).alias("record_id"),
                 F.col("_lo.channel").alias("channel"),
                 F.coalesce(F.col("_lo.from_role"), F.lit(mail.DEFAULT_ROLE)).alias("author_role"),
                 F.lit(mail.SOURCE_TYPE).alias("source_type")),
-            per_call.filter(_agree()).select(
+            per_call.filter("_agree").select(
                 F.concat(F.lit(CALL_PREFIX), F.col("id")).alias("record_id"),
                 F.col("_lo.title").alias("channel"),
                 F.coalesce(F.col("_lo.speaker_role"), F.lit(calls.DEFAULT_ROLE)).alias("author_role"),
                 F.lit(calls.SOURCE_TYPE).alias("source_type")),
         ]
-        mail_tied = _text_path_keys(per_mail.filter(~_agree()).select("message_id"), n_tied.get(0, 0))
-        if mail_tied is not None:
-            parts.append(mail.canonical_mail(inbox.join(mail_tied, "message_id", "left_semi"), consent)
-                         .select(*cols))
-        call_tied = _text_path_keys(per_call.filter(~_agree()).select("id"), n_tied.get(1, 0))
-        if call_tied is not None:
+        mail_tied = per_mail.filter("not _agree").select("message_id")
+        if not mail_tied.isEmpty():
+            parts.append(mail.canonical_mail(inbox.join(mail_tied, "message_id", "left_semi"), consent).select(*cols))
+        call_tied = per_call.filter("not _agree").select("id")
+        if not call_tied.isEmpty():
             parts.append(calls.canonical_calls(transcripts.join(call_tied, "id", "left_semi")).select(*cols))
         return reduce(DataFrame.unionByName, parts)
 

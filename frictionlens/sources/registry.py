@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from frictionlens.functions.text import epoch
 from frictionlens.sources import calls, mail
-from frictionlens.sources.joins import bounded
 
 RECORD_COLUMNS = ["record_id", "source_type", "source_adapter", "source_ref", "channel", "author_role",
                   "occurred_at", "consent_basis", "metadata"]
@@ -29,7 +28,7 @@ def active_sources(registry: DataFrame) -> DataFrame:
 def cursor_table(registry: DataFrame, cursors: DataFrame) -> DataFrame:
     """Cursor of every registered source; the epoch where none is stored."""
     c = cursors.select("source_name", F.col("watermark").alias("_wm"), F.lit(True).alias("_stored"))
-    return (registry.select("source_name").join(bounded(c), "source_name", "left")
+    return (registry.select("source_name").join(c, "source_name", "left")
             .select("source_name", F.coalesce("_wm", epoch()).alias("watermark"),
                     F.coalesce("_stored", F.lit(False)).alias("stored")))
 
@@ -104,7 +103,7 @@ def records_per_source(registry: DataFrame, polled: DataFrame) -> DataFrame:
 def late_rows(firsts: DataFrame, cursors: DataFrame, source: str = mail.SOURCE_NAME) -> DataFrame:
     """First-arrival rows a strict cursor poll never takes: older than the cursor, arrived after it was saved."""
     cur = cursors.filter(F.col("source_name") == source).select("watermark", "updated_at")
-    j = firsts.join(bounded(cur), (F.col("received_at") <= F.col("watermark")) &
+    j = firsts.join(cur, (F.col("received_at") <= F.col("watermark")) &
                     (F.col("ingested_at") > F.col("updated_at")), "inner")
     lag = F.floor((F.unix_micros("ingested_at") - F.unix_micros("received_at")) / F.lit(1_000_000))
     return j.select("message_id", "received_at", "ingested_at", lag.cast("bigint").alias("lag_seconds"))
