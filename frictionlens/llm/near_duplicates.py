@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,8 @@ from frictionlens.llm.texts import Words, mixed, sliced, text_bytes, words_of
 SHINGLE, THRESHOLD = 5, 0.8
 #: Two texts of similarity s share one sketch with a chance of about s ** MINIMA: at 0.8, all are missed one time in 100,000.
 SKETCHES, MINIMA = 16, 3
-#: Sketches that two texts have to share to be compared. At a similarity of 0.8 eight are on average, and fewer than
-#: three once in 600 times; at 0.9, once in a million times.
-AGREEING = 3
+#: 64-bit words of a text's marks. Marks tell texts apart well up to about twice as many shingles as there are bits.
+MARK_WORDS = 16
 #: Texts after it in a sketch's order that a text without a link to them is compared with, by turn. A few
 #: already join most of a large group, so that few pairs are left for later turns.
 NEIGHBOURS = (2, 10, 50)
@@ -80,6 +81,13 @@ def sketches_of(shingles: np.ndarray) -> np.ndarray:
     return mixed(out)
 
 
+def marks_of(shingles: np.ndarray) -> np.ndarray:
+    """A row of bits, each telling whether an odd number of the text's shingles falls on it."""
+    size = 64 * MARK_WORDS
+    odd = np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def similarity(a: np.ndarray, b: np.ndarray, threshold: float = THRESHOLD) -> float:
     """Aligned shingles by all shingles of both texts; 0 where it is below the threshold.
 
@@ -105,50 +113,58 @@ def similarity(a: np.ndarray, b: np.ndarray, threshold: float = THRESHOLD) -> fl
 
 
 def sketch_rows(texts: DataFrame) -> DataFrame:
-    """id and sketches (a hash each) of each text (id, text) that has a word."""
+    """id, size (number of shingles), marks and sketches (a hash each) of each text (id, text) that has a word."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             words = words_of(*text_bytes(batch.column("text")))
             ids = batch.column("id").filter(pa.array(np.diff(words.first) > 0))
-            hashes = [sketches_of(x) for x in shingles_of(words) if len(x)]
-            if hashes:
-                yield pa.RecordBatch.from_arrays([ids, pa.array([x.view(np.int64) for x in hashes], pa.list_(pa.int64()))], ["id", "sketches"])
+            shingles = [x for x in shingles_of(words) if len(x)]
+            if shingles:
+                marks, hashes = ([f(x).view(np.int64) for x in shingles] for f in (marks_of, sketches_of))
+                columns = [ids, pa.array([len(x) for x in shingles], pa.int32()), pa.array(marks, pa.list_(pa.int64())), pa.array(hashes, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "size", "marks", "sketches"])
 
-    return texts.select("id", "text").mapInArrow(sketched, "id binary, sketches array<long>")
+    return texts.select("id", "text").mapInArrow(sketched, "id binary, size int, marks array<long>, sketches array<long>")
 
 
 def _by_sketch(texts: DataFrame) -> DataFrame:
-    """A row for each text and sketch: sketch (number), hash and the text's own columns as `one`."""
-    return texts.select(F.posexplode("sketches").alias("sketch", "hash"), F.struct("*").alias("one"))
+    """A row for each text and sketch: sketch (number), hash and the text's other columns as `one`."""
+    return texts.select(F.posexplode("sketches").alias("sketch", "hash"), F.struct(*texts.drop("sketches").columns).alias("one"))
 
 
-def _agree(a: str, b: str) -> Column:
-    """Two texts that share less than `AGREEING` sketches are hardly ever similar."""
-    return F.aggregate(F.zip_with(f"{a}.sketches", f"{b}.sketches", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) >= AGREEING
+def _in_reach(a: str, b: str, threshold: float) -> Column:
+    """False only for two texts that can't be similar: their sizes are too far apart, or too many of their marks differ.
+
+    A mark differs only if a shingle on it is in one of the texts alone, so no more marks than shingles differ.
+    """
+    sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
+    differing = reduce(add, (F.bit_count(F.col(f"{a}.marks")[i].bitwiseXOR(F.col(f"{b}.marks")[i])) for i in range(MARK_WORDS)))
+    most = (sizes[0] + sizes[1]) * F.lit((1 - threshold) / (1 + threshold)) + F.lit(1e-6)
+    return (F.least(*sizes) >= F.greatest(*sizes) * F.lit(threshold)) & (differing <= most)
 
 
-def led_pairs(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs a < b of each text and the least text with the same sketch."""
+def led_pairs(sketches: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Distinct pairs a < b of each text and the least text with the same sketch, if they can be similar."""
     rows = _by_sketch(sketches)
     leaders = rows.groupBy("sketch", "hash").agg(F.count("*").alias("n"), F.min("one").alias("leader")).where("n > 1")
-    return rows.join(leaders, ["sketch", "hash"]).where("leader.id != one.id").where(_agree("leader", "one")).select(F.col("leader.id").alias("a"), F.col("one.id").alias("b")).distinct()
+    return rows.join(leaders, ["sketch", "hash"]).where("leader.id != one.id").where(_in_reach("leader", "one", threshold)).select(F.col("leader.id").alias("a"), F.col("one.id").alias("b")).distinct()
 
 
-def neighbour_pairs(sketches: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+def neighbour_pairs(sketches: DataFrame, roots: DataFrame, turn: int, threshold: float = THRESHOLD) -> DataFrame:
     """Distinct pairs a < b of texts that aren't linked yet and lie near each other in a sketch's order.
 
     The last turn of `NEIGHBOURS` has all such pairs of a sketch with up to 51 texts; turns beyond it order the
     texts of larger sketches anew. A sketch of very many texts is cut into parts of about a thousand.
     """
     near = NEIGHBOURS[min(turn, len(NEIGHBOURS) - 1)]
-    rows = _by_sketch(sketches.join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("root"), "sketches"))
+    rows = _by_sketch(sketches.join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("root"), "size", "marks", "sketches"))
     apart = rows.groupBy("sketch", "hash").agg(F.count("*").alias("n"), F.min("one.root").alias("least"), F.max("one.root").alias("most"))
     apart = apart.where((F.col("n") > (2 if turn < len(NEIGHBOURS) else near + 1)) & (F.col("least") != F.col("most"))).select("sketch", "hash", "n")
     members = rows.join(apart, ["sketch", "hash"]).withColumn("order", F.xxhash64("one.id", "sketch", F.lit(turn)))
     line = W.partitionBy("sketch", "hash", F.pmod("order", F.ceil(F.col("n") / 1000))).orderBy("order", "one.id").rowsBetween(1, near)
     pairs = members.select("one", F.collect_list("one").over(line).alias("beside")).select("one", F.explode("beside").alias("other"))
-    pairs = pairs.where("one.root != other.root").where(_agree("one", "other"))
+    pairs = pairs.where("one.root != other.root").where(_in_reach("one", "other", threshold))
     return pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
 
 
@@ -197,7 +213,7 @@ def classes_of(documents: DataFrame, key: str = "doc_id", text: str = "text", th
     digest = F.when(F.length("text") > 0, F.unhex(F.md5("text"))).otherwise(F.encode(F.concat(F.lit("row"), F.col("row")), "utf-8"))
     places = written(rows.select("row", "key", digest.alias("id")), "places")
     sketches = written(sketch_rows(rows.where(F.length("text") > 0).select(digest.alias("id"), "text")).dropDuplicates(["id"]), "sketches")
-    pairs = led_pairs(sketches)
+    pairs = led_pairs(sketches, threshold)
     # Only texts that share a sketch with another one are ever compared; one row of each is set aside.
     shared = _by_sketch(sketches).groupBy("sketch", "hash").agg(F.count("*").alias("n")).where("n > 1")
     compared = _by_sketch(sketches).join(shared, ["sketch", "hash"], "left_semi").select("one.id").distinct()
@@ -207,7 +223,7 @@ def classes_of(documents: DataFrame, key: str = "doc_id", text: str = "text", th
     roots, turn = components(links), 0
     found = True
     while found or turn < len(NEIGHBOURS):
-        more = written(similar_pairs(neighbour_pairs(sketches, roots, turn), texts, threshold), "links")
+        more = written(similar_pairs(neighbour_pairs(sketches, roots, turn, threshold), texts, threshold), "links")
         turn, found = turn + 1, not more.isEmpty()
         if found:
             links = links.union(more)

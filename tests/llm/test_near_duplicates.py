@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from frictionlens.llm import near_duplicates as near
 from frictionlens.llm.texts import text_bytes, words_of
@@ -53,6 +54,27 @@ def test_classes_are_those_of_all_pairs(spark, stored):
     assert classes(near.classes_of(documents).collect()) == brute_classes(texts)
 
 
+def test_short_texts_with_a_word_added_are_found(spark, stored):
+    rng = random.Random(5)
+    texts = [rng.sample(WORDS, 9) for _ in range(300)]
+    documents = stored([(2 * i + k, " ".join(t[: 8 + k]), "r", 0) for i, t in enumerate(texts) for k in range(2)], ROWS)
+    assert classes(near.classes_of(documents).collect()) == [[2 * i, 2 * i + 1] for i in range(300)]
+
+
+def test_no_similar_pair_is_out_of_reach(spark):
+    rng = random.Random(6)
+    texts = []
+    for size in (5, 9, 40, 300, 3000):
+        words = rng.choices(WORDS, k=size)
+        texts += [" ".join(w) for w in (words, words[: size - size // 6], *(changed(rng, words, rng.randint(1, 1 + size // 40)) for _ in range(12)))]
+    shingles = near.shingles_of(words_of(*text_bytes(pa.array(texts))))
+    rows = near.sketch_rows(spark.createDataFrame([(str(i).encode(), t) for i, t in enumerate(texts)], "id binary, text string"))
+    one, other = (rows.select(F.struct("*").alias(name)) for name in ("one", "other"))
+    reached = {(int(r.a), int(r.b)) for r in one.crossJoin(other).where(near._in_reach("one", "other", 0.8)).select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).collect()}
+    similar = {(i, j) for i, a in enumerate(shingles) for j, b in enumerate(shingles) if near.similarity(a, b) > 0}
+    assert len(texts) < len(similar) and similar <= reached and len(reached) < len(texts) ** 2 / 3
+
+
 def test_one_row_of_each_class_stays(spark, stored):
     text = " ".join(WORDS[:80])
     rows = [(i, t, "r", 5) for i, t in enumerate([text, text, text.upper(), f"{text} more", "other", None, None])] + [(0, text, "r", 5), (None, text, "r", 5), (4, "other", "r", 5)]
