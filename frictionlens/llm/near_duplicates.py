@@ -8,9 +8,9 @@ the similarity is the number of shingles that are aligned in order within a band
 shingles of both, and has to reach the threshold.
 
 A sketch can be shared by very many texts. Each text is first compared with the sketch's least
-text, which links a group of copies of any size with few pairs. Texts that are still apart are
-then compared with each other: all that share a sketch, or in a sketch of very many texts those
-that are near in its order, again and again in other orders until no new link is found.
+text, which links a group of copies of any size with few pairs. All texts that share a sketch
+and are still apart are then compared with each other, except where their sizes or their marks (a bit
+for each of many groups of shingles) prove that they can't be similar.
 """
 
 from __future__ import annotations
@@ -34,9 +34,8 @@ SHINGLE, THRESHOLD = 5, 0.8
 SKETCHES, MINIMA = 16, 3
 #: 64-bit words of a text's marks. Marks tell texts apart well up to about twice as many shingles as there are bits.
 MARK_WORDS = 16
-#: Texts after it in a sketch's order that a text without a link to them is compared with, by turn. A few
-#: already join most of a large group, so that few pairs are left for later turns.
-NEIGHBOURS = (2, 10, 50)
+#: Texts of a sketch, about, that one task compares with as many others. Larger sketches are dealt to several tasks.
+PART = 500
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
 
 
@@ -151,20 +150,20 @@ def led_pairs(sketches: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return rows.join(leaders, ["sketch", "hash"]).where("leader.id != one.id").where(_in_reach("leader", "one", threshold)).select(F.col("leader.id").alias("a"), F.col("one.id").alias("b")).distinct()
 
 
-def neighbour_pairs(sketches: DataFrame, roots: DataFrame, turn: int, threshold: float = THRESHOLD) -> DataFrame:
-    """Distinct pairs a < b of texts that aren't linked yet and lie near each other in a sketch's order.
+def pairs_apart(sketches: DataFrame, roots: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Distinct pairs a < b of all texts that share a sketch, aren't linked yet and can be similar.
 
-    The last turn of `NEIGHBOURS` has all such pairs of a sketch with up to 51 texts; turns beyond it order the
-    texts of larger sketches anew. A sketch of very many texts is cut into parts of about a thousand.
+    A sketch of many texts is cut into parts, and each part meets each. Sketches of two texts are left out, as
+    `led_pairs` has their only pair.
     """
-    near = NEIGHBOURS[min(turn, len(NEIGHBOURS) - 1)]
     rows = _by_sketch(sketches.join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("root"), "size", "marks", "sketches"))
     apart = rows.groupBy("sketch", "hash").agg(F.count("*").alias("n"), F.min("one.root").alias("least"), F.max("one.root").alias("most"))
-    apart = apart.where((F.col("n") > (2 if turn < len(NEIGHBOURS) else near + 1)) & (F.col("least") != F.col("most"))).select("sketch", "hash", "n")
-    members = rows.join(apart, ["sketch", "hash"]).withColumn("order", F.xxhash64("one.id", "sketch", F.lit(turn)))
-    line = W.partitionBy("sketch", "hash", F.pmod("order", F.ceil(F.col("n") / 1000))).orderBy("order", "one.id").rowsBetween(1, near)
-    pairs = members.select("one", F.collect_list("one").over(line).alias("beside")).select("one", F.explode("beside").alias("other"))
-    pairs = pairs.where("one.root != other.root").where(_in_reach("one", "other", threshold))
+    apart = apart.where((F.col("n") > 2) & (F.col("least") != F.col("most"))).select("sketch", "hash", F.ceil(F.col("n") / PART).alias("parts"))
+    members = rows.join(apart, ["sketch", "hash"]).withColumn("own", F.pmod(F.xxhash64("one.id"), "parts"))
+    members = members.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    one = members.select("sketch", "hash", F.col("own").alias("part"), F.col("met").alias("other_part"), "one")
+    other = members.select("sketch", "hash", F.col("met").alias("part"), F.col("own").alias("other_part"), F.col("one").alias("other"))
+    pairs = one.join(other, ["sketch", "hash", "part", "other_part"]).where("one.root < other.root").where(_in_reach("one", "other", threshold))
     return pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
 
 
@@ -201,6 +200,14 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def between_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """The links a < b between the roots of linked texts, each once, however many of their texts are similar."""
+    for side in ("a", "b"):
+        above = roots.select(F.col("id").alias(side), "root")
+        links = links.join(above, side, "left").withColumn(side, F.coalesce("root", side)).drop("root")
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def classes_of(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """One row for each row of `documents`: row (its place), key, class_id, class_size and kept.
 
@@ -220,15 +227,11 @@ def classes_of(documents: DataFrame, key: str = "doc_id", text: str = "text", th
     first = places.groupBy("id").agg(F.min("row").alias("row")).join(compared, "id")
     texts = written(rows.select("row", "text").join(first, "row").select("id", "text"), "texts")
     links = written(similar_pairs(pairs, texts, threshold), "links")
-    roots, turn = components(links), 0
-    found = True
-    while found or turn < len(NEIGHBOURS):
-        more = written(similar_pairs(neighbour_pairs(sketches, roots, turn, threshold), texts, threshold), "links")
-        turn, found = turn + 1, not more.isEmpty()
-        if found:
-            links = links.union(more)
-            roots = components(links)
+    roots = components(links)
+    more = written(similar_pairs(pairs_apart(sketches, roots, threshold), texts, threshold), "links")
+    tops = components(between_roots(more, roots)).select(F.col("id").alias("root"), F.col("root").alias("top"))
     placed = places.join(roots, "id", "left").select("row", "key", F.coalesce("root", "id").alias("root"))
+    placed = placed.join(tops, "root", "left").select("row", "key", F.coalesce("top", "root").alias("root"))
     best = F.min(F.struct(F.col("key").isNull(), "key", "row")).alias("first")
     classes = placed.groupBy("root").agg(best, F.count("*").alias("class_size"))
     return placed.join(classes, "root").select("row", "key", F.col("first.key").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("kept"))

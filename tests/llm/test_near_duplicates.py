@@ -75,6 +75,17 @@ def test_no_similar_pair_is_out_of_reach(spark):
     assert len(texts) < len(similar) and similar <= reached and len(reached) < len(texts) ** 2 / 3
 
 
+def test_pairs_in_a_sketch_of_thousands_are_found(stored, monkeypatch):
+    """All texts share their sketches, as pages do whose least shingles lie in a common passage."""
+    sketch_rows = near.sketch_rows
+    monkeypatch.setattr(near, "sketch_rows", lambda texts: sketch_rows(texts).withColumn("sketches", F.array(*[F.lit(1).cast("long")] * 3)))
+    rng = random.Random(7)
+    texts = [rng.choices(WORDS, k=40) for _ in range(4000)]
+    texts += [[*t, "more"] for t in texts[:5]]
+    found = classes(near.classes_of(stored([(i, " ".join(t), "r", 0) for i, t in enumerate(texts)], ROWS)).collect())
+    assert [g for g in found if len(g) > 1] == [[i, 4000 + i] for i in range(5)]
+
+
 def test_one_row_of_each_class_stays(spark, stored):
     text = " ".join(WORDS[:80])
     rows = [(i, t, "r", 5) for i, t in enumerate([text, text, text.upper(), f"{text} more", "other", None, None])] + [(0, text, "r", 5), (None, text, "r", 5), (4, "other", "r", 5)]
