@@ -45,8 +45,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Puts token ids in the place of each text."""
-    return word_bpe.encode_texts(docs, word_bpe.tokenizer_source(), decode=False).drop("decoded")
+    """Puts token ids, and the text that they decode to, in the place of each text."""
+    return word_bpe.encode_texts(docs, word_bpe.tokenizer_source())
 
 
 STAGES = [

@@ -1,4 +1,7 @@
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from frictionlens.llm import word_bpe
 
 from .conftest import WORDS
 
@@ -14,8 +17,10 @@ def test_stages_keep_clean_documents_and_columns(spark, stored, tmp_path):
     left = {r.doc_id: r for r in corpus_pipeline.run(spark, folder).collect()}
     assert set(left) == {1, 6, None}
     assert left[6].n_chars == len("Été: [secret]") and left[6].lang == "en"
-    kept = {**dict(zip(documents.columns, rows[0], strict=True)), "ids": left[1].ids}
+    kept = {**dict(zip(documents.columns, rows[0], strict=True)), "ids": left[1].ids, "decoded": left[1].decoded}
     assert left[1].asDict() == {c: v for c, v in kept.items() if c != "text"} and left[1].ids
+    tokenizer = Tokenizer.from_str(word_bpe.tokenizer_source())
+    assert all(r.decoded and r.decoded == tokenizer.decode(r.ids, skip_special_tokens=False) for r in left.values())
 
 
 def test_stages_take_empty_tables(spark, data_root):
