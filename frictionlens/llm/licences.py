@@ -1,6 +1,6 @@
 """Finds licence notices in texts with a paragraph classifier that is trained here.
 
-A paragraph is a line of text. Its words and pairs of neighbouring words are hashed features
+A paragraph is a line of text, or neighbouring lines over which a notice is wrapped. Its words and pairs of neighbouring words are hashed features
 of a logistic regression over licence families and `unknown`. It is trained on the notices in
 `TEMPLATES`, with words left out or added, against paragraphs of the corpus. The limit for a
 family is calibrated on paragraphs that the training didn't see. A prediction counts only
@@ -10,6 +10,7 @@ if the paragraph also holds most of one of the family's notices, word for word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ FEATURES = 1 << 15
 SAMPLED = 4000
 VARIANTS, STEPS = 40, 60
 CONFIRMED = 0.8  # share of a notice's words, with their order, that a paragraph has to hold
+STRETCHED = 2  # a wrapped notice spans at most so many times its own words; comment marks can stand between them
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,6 +60,7 @@ class Paragraphs:
         self.start, self.end = words.starts[self.first], words.ends[last] if self.count else words.ends[:0]
         self.text = np.searchsorted(offsets, self.start, "right") - 1
         self.start, self.end = self.start - offsets[self.text], self.end - offsets[self.text]
+        self.words, self.line, self.offsets = words, line, offsets
 
     def scores(self, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
         """Probability of each family by paragraph."""
@@ -109,6 +112,47 @@ def _parts(text: str) -> np.ndarray:
     return np.unique(Paragraphs(pa.array([text])).hashes)
 
 
+class Notice(NamedTuple):
+    """A notice's family, its distinct words and pairs of words together, the pairs alone, and its length in words."""
+
+    family: int
+    parts: np.ndarray
+    pairs: np.ndarray
+    length: int
+
+
+def _notice(family: str, text: str) -> Notice:
+    words = Paragraphs(pa.array([text])).words.hashes
+    return Notice(FAMILIES.index(family), _parts(text), np.unique(words[:-1] * _PAIR + words[1:]), len(words))
+
+
+def wrapped(p: Paragraphs, notices: list[Notice]) -> list[tuple[int, int, int]]:
+    """Text, start and end (bytes of the text) of each run of words that holds most of a notice and goes over a line's end."""
+    hashes, first = p.words.hashes, p.words.first
+    pairs = hashes[:-1] * _PAIR + hashes[1:]
+    known = np.unique(np.concatenate([n.pairs for n in notices]))
+    hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, pairs), len(known) - 1)] == pairs)
+    owner = np.searchsorted(first, hits, "right") - 1
+    hits, owner = hits[hits + 1 < first[owner + 1]], owner[hits + 1 < first[owner + 1]]
+    found = set()
+    for notice in notices:
+        own = np.isin(pairs[hits], notice.pairs)
+        at, text = hits[own], owner[own]
+        stop = np.searchsorted(at, np.minimum(at + STRETCHED * notice.length, first[text + 1]))
+        least = CONFIRMED * len(notice.parts) - (len(notice.parts) - len(notice.pairs))
+        best: dict[int, tuple[float, int, int]] = {}  # by the run's last word, the fullest and then the shortest run
+        for i in np.flatnonzero(stop - np.arange(len(at)) >= least).tolist():
+            _, new = np.unique(pairs[at[i : stop[i]]], return_index=True)
+            start, end = int(at[i]), int(at[i + new.max()]) + 1
+            if p.line[start] != p.line[end]:
+                held = np.isin(notice.parts, np.concatenate([hashes[start : end + 1], pairs[start:end]])).mean()
+                if held >= CONFIRMED:
+                    best[end] = max(best.get(end, (0.0, 0, 0)), (float(held), start, int(text[i])))
+        for end, (_, start, i) in best.items():
+            found.add((i, int(p.words.starts[start] - p.offsets[i]), int(p.words.ends[end] - p.offsets[i])))
+    return sorted(found, key=lambda run: (run[0], run[1] - run[2], run[1]))
+
+
 def find_licences(documents: DataFrame, text: str = "text", sampled: int = SAMPLED, to: str = "licences") -> DataFrame:
     """Adds the array `to` to each row: family, start and end (bytes of the text in UTF-8) and probability of each notice, in text order.
 
@@ -119,7 +163,7 @@ def find_licences(documents: DataFrame, text: str = "text", sampled: int = SAMPL
     plain = lines.where(~F.col("line").rlike("(?i)licen[sc]e|copyright|rights reserved|prohibited"))
     share = min(1.0, 1.2 * sampled / max(1, plain.count()))
     chosen = plain.where(F.pmod(F.xxhash64("line"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(sampled)
-    notices = [(FAMILIES.index(family), _parts(notice)) for family, all_ in TEMPLATES.items() for notice in all_]
+    notices = [_notice(family, notice) for family, all_ in TEMPLATES.items() for notice in all_]
     shared = context.broadcast((*train(sorted(r[0] for r in chosen.collect())), notices))
     kept = documents.drop(to).withColumn(to, F.lit(None).cast("array<struct<family:string,start:int,end:int,probability:double>>"))
 
@@ -128,18 +172,33 @@ def find_licences(documents: DataFrame, text: str = "text", sampled: int = SAMPL
         for batch in sliced(batches, text):
             p = Paragraphs(batch.column(text))
             out: list[list[dict]] = [[] for _ in range(len(batch))]
-            scores = p.scores(weights, bias) if p.count else np.zeros((0, len(FAMILIES)))
-            best = scores.argmax(1)
-            chosen = np.flatnonzero(scores.max(1, initial=0) >= limits[best])
-            for i, words in _by_owner(p, chosen):
-                if any(f == best[i] and np.isin(parts, words).mean() >= CONFIRMED for f, parts in notices):
-                    out[p.text[i]].append({"family": FAMILIES[best[i]], "start": int(p.start[i]), "end": int(p.end[i]), "probability": float(scores[i, best[i]])})
+            for i, family, probability in _judged(p, weights, bias, limits, notices):
+                out[p.text[i]].append({"family": family, "start": int(p.start[i]), "end": int(p.end[i]), "probability": probability})
+            runs = wrapped(p, notices)
+            data, _ = text_bytes(batch.column(text))
+            joined = Paragraphs(pa.array([data[p.offsets[i] + start : p.offsets[i] + end].tobytes().decode().replace("\n", " ") for i, start, end in runs], pa.string()))
+            for k, family, probability in _judged(joined, weights, bias, limits, notices):
+                i, start, end = runs[joined.text[k]]
+                if not any(n["family"] == family and n["start"] < end and start < n["end"] for n in out[i]):
+                    out[i].append({"family": family, "start": start, "end": end, "probability": probability})
+            for all_ in out:
+                all_.sort(key=lambda n: n["start"])
             at = batch.schema.get_field_index(to)
             yield batch.set_column(at, batch.schema.field(at), pa.array(out, batch.schema.field(at).type))
 
     return kept.mapInArrow(found, kept.schema)
 
 
+def _judged(p: Paragraphs, weights: np.ndarray, bias: np.ndarray, limits: np.ndarray, notices: list[Notice]) -> Iterator[tuple[int, str, float]]:
+    """Number, family and probability of each paragraph that is a licence notice."""
+    scores = p.scores(weights, bias) if p.count else np.zeros((0, len(FAMILIES)))
+    best = scores.argmax(1)
+    chosen = np.flatnonzero(scores.max(1, initial=0) >= limits[best])
+    for i, words in _by_owner(p, chosen):
+        if any(n.family == best[i] and np.isin(n.parts, words).mean() >= CONFIRMED for n in notices):
+            yield i, FAMILIES[best[i]], float(scores[i, best[i]])
+
+
 def _by_owner(p: Paragraphs, chosen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The features of each chosen paragraph."""
     at = np.flatnonzero(np.isin(p.owner, chosen))

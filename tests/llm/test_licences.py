@@ -17,6 +17,21 @@ def test_notices_are_found_and_other_lines_are_not(spark):
     assert texts[100].encode()[notice.start : notice.end] == b"Released under the MIT License"
 
 
+def test_wrapped_notices_are_found(spark):
+    texts = {
+        "gpl": "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.",
+        "mit": "é\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction",
+        "bsd": " * Redistribution and use in source and binary forms, with or without\r\n * modification, are permitted provided that the following conditions are met:\r\n * 1.",
+        "": "This program is free to all\nunder the terms of the house.\n\nThe general public can use it",
+    }
+    plain = [(f"plain {i}", f"a line about software {i}\nand the terms of its use", "") for i in range(50)]
+    rows = licences.find_licences(spark.createDataFrame([*((k, t, "") for k, t in texts.items()), *plain], "name string, text string, licences string")).collect()
+    found = {r.name: [n.family for n in r.licences] for r in rows if r.licences}
+    assert found == {k: [k] for k in texts if k}
+    notice = next(r.licences[0] for r in rows if r.name == "mit")
+    assert texts["mit"].encode()[notice.start : notice.end].decode().startswith("Permission is hereby granted") and notice.end > 100
+
+
 def test_every_notice_of_the_given_documents_is_found(spark, data_root):
     found = licences.find_licences(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"))
     named = {"mit": "Released under the MIT License.", "gpl": "GNU General Public License, version 3.", "apache": "Apache License, Version 2.0.", "cc-by-nc": "CC BY-NC 4.0."}
