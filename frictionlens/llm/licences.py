@@ -19,16 +19,50 @@ from pyspark.sql import functions as F
 
 from frictionlens.llm.texts import sliced, text_bytes, words_of
 
-#: Short notices by licence family, as projects and authors commonly write them.
+CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+
+def _creative_commons(short: str, long: str) -> tuple[str, ...]:
+    """The notices of a Creative Commons licence in all its versions."""
+    name = f"This work is licensed under a Creative Commons {long}"
+    return (
+        *(f"Licensed under CC {short} {v}." for v in CC_VERSIONS),
+        *(f"SPDX-License-Identifier: CC-{short}-{v}" for v in CC_VERSIONS),
+        *(f"{name} {v} {'International' if v == '4.0' else 'Unported' if v == '3.0' else 'Generic'} License." for v in CC_VERSIONS),
+    )
+
+
+#: Short notices by licence family, as projects and authors commonly write them, in the versions in use.
 TEMPLATES = {
-    "apache": ("Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
-    "bsd": ("Released under the BSD License.", "SPDX-License-Identifier: BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    "cc-by": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "cc-by-nc": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    "cc-by-sa": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "gpl": ("This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."),
-    "mit": ("Released under the MIT License.", "SPDX-License-Identifier: MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."),
-    "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"),
+    "apache": (
+        *(f"Licensed under the Apache License, Version {v}." for v in ("1.1", "2.0")),
+        *(f"SPDX-License-Identifier: Apache-{v}" for v in ("1.0", "1.1", "2.0")),
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    ),
+    "bsd": (
+        "Released under the BSD License.",
+        *(f"Released under the BSD {n}-Clause License." for n in (2, 3, 4)),
+        *(f"SPDX-License-Identifier: {v}" for v in ("0BSD", "BSD-1-Clause", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause")),
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    ),
+    "cc-by": _creative_commons("BY", "Attribution"),
+    "cc-by-nc": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "cc-by-sa": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "gpl": (
+        *(f"This work is licensed under the GNU General Public License, version {v}." for v in (1, 2, 3)),
+        *(f"SPDX-License-Identifier: GPL-{v}.0{end}" for v in (1, 2, 3) for end in ("", "-only", "-or-later")),
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
+    ),
+    "mit": (
+        "Released under the MIT License.",
+        "SPDX-License-Identifier: MIT",
+        "SPDX-License-Identifier: MIT-0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
+    ),
+    "mpl": (
+        *(f"This Source Code Form is subject to the terms of the Mozilla Public License, v. {v}." for v in ("1.1", "2.0")),
+        *(f"SPDX-License-Identifier: MPL-{v}" for v in ("1.0", "1.1", "2.0")),
+    ),
     "proprietary": ("All rights reserved.", "Unauthorized copying of this file is strictly prohibited."),
 }
 FAMILIES = ("unknown", *sorted(TEMPLATES))

@@ -32,6 +32,18 @@ def test_wrapped_notices_are_found(spark):
     assert texts["mit"].encode()[notice.start : notice.end].decode().startswith("Permission is hereby granted") and notice.end > 100
 
 
+def test_versions_of_each_family_are_found(spark):
+    texts = {
+        "SPDX-License-Identifier: GPL-3.0-only": "gpl", "// SPDX-License-Identifier: GPL-2.0": "gpl", "SPDX-License-Identifier: GPL-2.0-or-later": "gpl",
+        "SPDX-License-Identifier: BSD-2-Clause": "bsd", "SPDX-License-Identifier: Apache-2.0": "apache", "SPDX-License-Identifier: MPL-1.1": "mpl", "SPDX-License-Identifier: MIT": "mit",
+        "Licensed under CC BY-SA 3.0.": "cc-by-sa", "Licensed under CC BY 2.0.": "cc-by", "Licensed under CC BY-NC 2.5.": "cc-by-nc", "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by-sa",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": "cc-by", "This work is licensed under the GNU General Public License, version 2.": "gpl",
+    }
+    plain = [(None, f"a line about software {i}, version 2.0\nand the terms of its use", "") for i in range(50)]
+    rows = licences.find_licences(spark.createDataFrame([*((i, t, "") for i, t in enumerate(texts)), *plain], ROWS)).collect()
+    assert {r.text: [n.family for n in r.licences] for r in rows if r.licences} == {t: [family] for t, family in texts.items()}
+
+
 def test_every_notice_of_the_given_documents_is_found(spark, data_root):
     found = licences.find_licences(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"))
     named = {"mit": "Released under the MIT License.", "gpl": "GNU General Public License, version 3.", "apache": "Apache License, Version 2.0.", "cc-by-nc": "CC BY-NC 4.0."}
