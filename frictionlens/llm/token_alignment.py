@@ -3,12 +3,12 @@
 The first tokenizer (ids `a`) is a byte-level BPE of the `tokenizers` library, the second one (ids `b`) a
 sentencepiece model, which puts a space before each text; the first one gets that space too. Both cut the same
 bytes, so a text falls into groups at the bytes where tokens of both end. The two tokens that end a group are
-a link.
+a link. Texts are encoded once and their ids written to the shared folder, about 1.5 bytes for each byte of text.
 
 Of two linked tokens, one ends with the other. So the two vocabularies alone bound the pairs of ids that can ever be
 linked, a few hundred thousand, whatever the texts. A minimal perfect hash gives each of these pairs a slot. Every
 task counts its links in one dense vector by slot, the vectors are summed level by level, and a second pass
-over the texts aligns them again and looks their links up. A slot's pair is compared with the one looked for.
+over the ids aligns them again and looks their links up. A slot's pair is compared with the one looked for.
 
 Texts that are null or empty, or that one of the tokenizers changes (joined tokens don't give its bytes back),
 have no tokens. Repeated rows count each time. Special tokens inside texts are plain text.
@@ -20,6 +20,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +29,9 @@ import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from frictionlens.llm.tables import written
@@ -41,6 +43,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 FAN_IN = 32
 #: Slots of a count vector that lie in one row.
 SLOTS_PER_ROW = 1 << 16
+SLICE_BYTES = 1 << 17
+MARK = "_is_row"
 FIELDS = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -91,30 +95,47 @@ class Tokenizers:
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=sources.pieces)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.b = [bytes([int(name[1:-1], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+        self.dtypes = [np.dtype("<u2" if len(tokens) <= 1 << 16 else "<u4") for tokens in (self.a, self.b)]
+        self._sizes = [np.array([*map(len, tokens)]) for tokens in (self.a, self.b)]
         self._bytes = [pa.array(tokens, pa.large_binary()) for tokens in (self.a, self.b)]
         marked = [f"{i}{end}" for tokens, ends in ((self.a, ",|"), (self.b, ",;")) for end in ends for i in range(len(tokens))]
         self._marked = pa.array(marked, pa.large_string())
 
-    def _joined(self, which: int, ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
-        """All ids, the first id of each text, the byte at which each id ends, and the joined bytes."""
+    def _joined(self, which: int, ids: list[list[int]]) -> tuple[np.ndarray, list[bytes]]:
+        """All ids in a row, and the joined bytes of each text's tokens."""
         first = np.cumsum([0, *map(len, ids)])
-        flat = np.fromiter((i for x in ids for i in x), np.int64, first[-1])
+        flat = np.fromiter(chain.from_iterable(ids), np.int64, first[-1])
         _, offsets, data = self._bytes[which].take(pa.array(flat)).buffers()
-        return flat, first, np.frombuffer(offsets, np.int64)[: len(flat) + 1], data.to_pybytes() if data else b""
-
-    def align(self, texts: list[str | None]) -> Alignment:
-        a = [self.byte_level.encode_ordinary(f" {t}") if t else [] for t in texts]
-        b = self.pieces.encode([t or "" for t in texts], num_threads=1)
-        flat_a, first_a, at_a, bytes_a = self._joined(0, a)
-        flat_b, first_b, at_b, bytes_b = self._joined(1, b)
-        same = [bool(t) and f" {t}".encode() == bytes_a[at_a[i] : at_a[j]] == bytes_b[at_b[k] : at_b[m]] for t, i, j, k, m in zip(texts, first_a, first_a[1:], first_b, first_b[1:], strict=False)]
-        if not all(same):
-            a, b = ([x if ok else [] for x, ok in zip(ids, same, strict=True)] for ids in (a, b))
-            flat_a, first_a, at_a, _ = self._joined(0, a)
-            flat_b, first_b, at_b, _ = self._joined(1, b)
-        end = np.zeros((2, at_a[-1] + 1), bool)
-        end[0, at_a[1:]] = end[1, at_b[1:]] = True
-        return Alignment(flat_a, flat_b, first_a, first_b, np.flatnonzero(end[1, at_a[1:]]), np.flatnonzero(end[0, at_b[1:]]))
+        whole, at = data.to_pybytes() if data else b"", np.frombuffer(offsets, np.int64)[first].tolist()
+        return flat, [whole[i:j] for i, j in zip(at, at[1:], strict=False)]
+
+    def encode(self, texts: list[str | None]) -> list[pa.Array]:
+        """The ids `a` and `b` of each text, as bytes; none where one of the tokenizers changes the text."""
+        ids = [[self.byte_level.encode_ordinary(f" {t}") if t else [] for t in texts], self.pieces.encode([t or "" for t in texts], num_threads=1)]
+        (a, bytes_a), (b, bytes_b) = (self._joined(which, x) for which, x in enumerate(ids))
+        same = np.array([bool(t) and f" {t}".encode() == x == y for t, x, y in zip(texts, bytes_a, bytes_b, strict=True)], bool)
+        out = []
+        for which, (flat, x) in enumerate(zip((a, b), ids, strict=True)):
+            length = np.array([*map(len, x)], np.int64)
+            dtype = self.dtypes[which]
+            offsets = np.concatenate([[0], np.cumsum(length * same)]) * dtype.itemsize
+            packed = flat[np.repeat(same, length)].astype(dtype).tobytes()
+            out.append(pa.Array.from_buffers(pa.large_binary(), len(x), [None, pa.py_buffer(offsets), pa.py_buffer(packed)]).cast(pa.binary()))
+        return out
+
+    def align(self, a: pa.Array, b: pa.Array) -> Alignment:
+        """Aligns the ids that `encode` gave."""
+        ids, firsts, ends = [], [], []
+        for column, dtype, sizes in zip((a, b), self.dtypes, self._sizes, strict=True):
+            column = column.cast(pa.large_binary())  # may move the slice's offset
+            _, offsets, data = column.buffers()
+            at = np.frombuffer(offsets, np.int64)[column.offset :][: len(column) + 1] // dtype.itemsize if len(column) else np.zeros(1, np.int64)
+            ids.append(np.frombuffer(data or b"", dtype)[at[0] : at[-1]].astype(np.int64))
+            firsts.append(at - at[0])
+            ends.append(np.cumsum(sizes[ids[-1]]))
+        end = np.zeros((2, 1 + int(ends[0][-1]) if len(ends[0]) else 1), bool)
+        end[0, ends[0]] = end[1, ends[1]] = True
+        return Alignment(*ids, *firsts, np.flatnonzero(end[1, ends[0]]), np.flatnonzero(end[0, ends[1]]))
 
     def written_groups(self, x: Alignment) -> pa.Array:
         """Each text's groups, like `a1,a2|b1;a3|b2,b3`."""
@@ -206,21 +227,53 @@ def summed(vectors: DataFrame) -> DataFrame:
     return vectors
 
 
-def count_pairs(documents: DataFrame, sources: Sources, text: str = "text") -> PairCounts:
-    """How often each pair of ids is linked in all texts."""
+def _others(frame: DataFrame, *without: str) -> Column:
+    """All other columns as the struct `row`. A struct needs a field, even if there is no other column."""
+    return F.struct(F.lit(True).alias(MARK), *[f"`{c}`" for c in frame.drop(*without).columns]).alias("row")
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Encoded rows in batches of at most SLICE_BYTES of ids `a`, or of one row."""
+    for batch in batches:
+        ends, start = np.cumsum(pc.binary_length(batch.column("a")).to_numpy(zero_copy_only=False)), 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + SLICE_BYTES, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def encode_texts(documents: DataFrame, sources: Sources, text: str = "text") -> DataFrame:
+    """The rows with ids of both tokenizers (binary columns `a` and `b` of a struct `ids`) in place of their texts, as a table in the shared folder.
+
+    A column that already has the name `ids` is left out.
+    """
+    rows = documents.select(_others(documents, "ids", text), F.col(text).alias("text"))
+    shared = documents.sparkSession.sparkContext.broadcast(sources)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            ids = tokenizers_of(shared.value).encode(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.StructArray.from_arrays(ids, ["a", "b"])], ["row", "ids"])
+
+    schema = StructType([rows.schema["row"], *StructType.fromDDL("ids struct<a:binary,b:binary>").fields])
+    return written(rows.mapInArrow(encoded, schema).select("row.*", "ids").drop(MARK), "pair-ids")
+
+
+def count_pairs(encoded: DataFrame, sources: Sources) -> PairCounts:
+    """How often each pair of ids is linked in all texts that `encode_texts` returned."""
     slots = PairSlots(tokenizers_of(sources).possible_pairs())
-    shared = documents.sparkSession.sparkContext.broadcast((sources, slots))
+    shared = encoded.sparkSession.sparkContext.broadcast((sources, slots))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sources, slots = shared.value
         tokenizers, total = tokenizers_of(sources), np.zeros(len(slots.keys), np.int64)
-        for batch in sliced(batches):
-            total += np.bincount(_links(slots, tokenizers.align(batch.column("text").to_pylist())), minlength=len(total))
+        for batch in _in_slices(batches):
+            total += np.bincount(_links(slots, tokenizers.align(batch.column("a"), batch.column("b"))), minlength=len(total))
         if total.any():
             parts = [total[i : i + SLOTS_PER_ROW].tobytes() for i in range(0, len(total), SLOTS_PER_ROW)]
             yield pa.RecordBatch.from_pydict({"task": pa.array([TaskContext.get().partitionId()] * len(parts), pa.int32()), "part": pa.array(range(len(parts)), pa.int32()), "counts": pa.array(parts, pa.binary())})
 
-    rows = summed(documents.select(F.col(text).alias("text")).mapInArrow(counted, "task int, part int, counts binary")).collect()
+    rows = summed(encoded.select("ids.*").mapInArrow(counted, "task int, part int, counts binary")).collect()
     counts = np.zeros(len(slots.keys), np.int64)
     for row in rows:  # one row for each part of a single vector
         counts[row.part * SLOTS_PER_ROW :][:SLOTS_PER_ROW] = np.frombuffer(row.counts, np.int64)
@@ -234,36 +287,36 @@ def pair_table(spark: SparkSession, pairs: PairCounts) -> DataFrame:
     return spark.createDataFrame(pa.table({"a": keys >> 32, "b": keys & 0xFFFFFFFF, "n": pairs.counts[there]}))
 
 
-def add_alignment(documents: DataFrame, sources: Sources, pairs: PairCounts, text: str = "text", to: str = "alignment") -> DataFrame:
-    """Adds a struct to each row: numbers of ids (n_a, n_b), groups and links, and what `pairs` says about the links.
+def add_alignment(encoded: DataFrame, sources: Sources, pairs: PairCounts, to: str = "alignment") -> DataFrame:
+    """Puts a struct in the place of `ids`: numbers of ids (n_a, n_b), groups and links, and what `pairs` says about the links.
 
     n_best: links whose count is the highest that their `b` has with any `a`. count_sum: the sum of the links' counts.
-    groups: like `a1,a2|b1;a3|b2,b3`, empty for texts without tokens. A column that already has the name `to` is replaced.
+    groups: like `a1,a2|b1;a3|b2,b3`, empty for texts without tokens. Another column that has the name `to` is replaced.
     """
     best = np.zeros(int((pairs.slots.keys & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
     np.maximum.at(best, pairs.slots.keys & 0xFFFFFFFF, pairs.counts)
-    shared = documents.sparkSession.sparkContext.broadcast((sources, pairs, best))
-    kept = documents.drop(to).withColumn(to, F.lit(None).cast(f"struct<{FIELDS.replace(' ', ':').replace(',:', ',')}>"))
+    shared = encoded.sparkSession.sparkContext.broadcast((sources, pairs, best))
+    rows = encoded.select(_others(encoded, "ids", to), "ids.a", "ids.b")
+    schema = StructType([rows.schema["row"], *StructType.fromDDL(f"found struct<{FIELDS}>").fields])
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sources, (slots, counts), best = shared.value
         tokenizers = tokenizers_of(sources)
-        for batch in sliced(batches, text):
-            x = tokenizers.align(batch.column(text).to_pylist())
+        for batch in _in_slices(batches):
+            x = tokenizers.align(batch.column("a"), batch.column("b"))
             n = counts[_links(slots, x)]
             first = np.searchsorted(x.ends_a, x.first_a)
             links, totals, bests = np.diff(first), np.concatenate([[0], np.cumsum(n)]), np.concatenate([[0], np.cumsum(n == best[x.b[x.ends_b]])])
             values = [np.diff(x.first_a), np.diff(x.first_b), links, links, np.diff(bests[first]), np.diff(totals[first])]
-            at = batch.schema.get_field_index(to)
-            field = batch.schema.field(at)
-            done = pa.StructArray.from_arrays([*map(pa.array, values), tokenizers.written_groups(x)], [f.name for f in field.type])
-            yield batch.set_column(at, field, done.cast(field.type))
+            done = pa.StructArray.from_arrays([*map(pa.array, values), tokenizers.written_groups(x)], schema["found"].dataType.names)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), done], ["row", "found"])
 
-    return kept.mapInArrow(aligned, kept.schema)
+    return rows.mapInArrow(aligned, schema).select("row.*", F.col("found").alias(to)).drop(MARK)
 
 
 def alignment_report(spark: SparkSession, folder: str, sources: Sources | None = None) -> DataFrame:
     """For each document, how its tokens align and how usual its links are in all documents; groups as a digest, empty without tokens."""
-    documents, sources = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), sources or tokenizer_files()
-    found = add_alignment(documents, sources, count_pairs(documents, sources)).select("doc_id", "alignment.*")
+    sources = sources or tokenizer_files()
+    encoded = encode_texts(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), sources)
+    found = add_alignment(encoded, sources, count_pairs(encoded, sources)).select("doc_id", "alignment.*")
     return found.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")

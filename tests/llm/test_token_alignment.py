@@ -55,9 +55,10 @@ def test_alignment_and_counts_are_those_of_single_texts(spark, stored, sources):
     best = Counter()
     for (_, b), n in counts.items():
         best[b] = max(best[b], n)
-    pairs = ta.count_pairs(rows, sources)
+    encoded = ta.encode_texts(rows, sources)
+    pairs = ta.count_pairs(encoded, sources)
     assert {(r.a, r.b): r.n for r in ta.pair_table(spark, pairs).collect()} == counts
-    found = {r.doc_id: r.alignment for r in ta.add_alignment(rows, sources, pairs).collect()}
+    found = {r.doc_id: r.alignment for r in ta.add_alignment(encoded, sources, pairs).collect()}
     assert sum(not groups for groups, _ in expected) < 60
     for i, (groups, links) in enumerate(expected):
         text = ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
@@ -65,6 +66,15 @@ def test_alignment_and_counts_are_those_of_single_texts(spark, stored, sources):
                                    sum(counts[link] == best[link[1]] for link in links), sum(counts[link] for link in links), text)
 
 
+def test_slices_are_aligned_like_single_texts(sources):
+    tokenizers = ta.tokenizers_of(sources)
+    a, b = tokenizers.encode(TEXTS)
+    whole = tokenizers.written_groups(tokenizers.align(a, b)).to_pylist()
+    for start, size in ((0, 5), (4, 3), (7, 20), (3, 0)):
+        x = tokenizers.align(a.slice(start, size), b.slice(start, size))
+        assert tokenizers.written_groups(x).to_pylist() == whole[start : start + size]
+
+
 def test_the_report_digests_groups(stored, sources, tmp_path, spark):
     stored([(1, "one two"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     rows = {r.doc_id: r for r in ta.alignment_report(spark, str(tmp_path), sources).collect()}
@@ -89,6 +99,6 @@ def test_vectors_are_summed_over_several_levels(spark):
 
 
 def test_an_empty_table(spark, stored, sources):
-    rows = stored([], "doc_id long, text string")
-    pairs = ta.count_pairs(rows, sources)
-    assert pairs.counts.sum() == 0 and ta.add_alignment(rows, sources, pairs).collect() == []
+    encoded = ta.encode_texts(stored([], "doc_id long, text string"), sources)
+    pairs = ta.count_pairs(encoded, sources)
+    assert pairs.counts.sum() == 0 and ta.add_alignment(encoded, sources, pairs).collect() == []
