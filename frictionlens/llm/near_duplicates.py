@@ -7,10 +7,11 @@ order. Texts that share a sketch are candidates, and an alignment of their shing
 the similarity is the number of shingles that are aligned in order within a band, divided by all
 shingles of both, and has to reach the threshold.
 
-A sketch can be shared by very many texts. Each text is first compared with the sketch's least
-text, which links a group of copies of any size with few pairs. All texts that share a sketch
-and are still apart are then compared with each other, except where their sizes or their marks (a bit
-for each of many groups of shingles) prove that they can't be similar.
+A sketch can be shared by very many texts. So texts aren't compared with each other at once, but in turns, with a
+few leaders of the sketch that change from turn to turn. Texts that are linked already, also through others, aren't
+compared again. That links a large group of near copies with a few pairs for each text. When leaders find
+little more, all texts that share a sketch and are still apart are compared with each other, except where their
+sizes or their marks (a bit for each of many groups of shingles) prove that they can't be similar.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ SHINGLE, THRESHOLD = 5, 0.8
 SKETCHES, MINIMA = 16, 3
 #: 64-bit words of a text's marks. Marks tell texts apart well up to about twice as many shingles as there are bits.
 MARK_WORDS = 16
+#: Texts of a sketch that all others are compared with in one turn.
+LEADERS = 4
+#: Leaders go on while at least this share of the compared pairs is similar.
+WORTHWHILE = 0.1
 #: Texts of a sketch, about, that one task compares with as many others. Larger sketches are dealt to several tasks.
 PART = 500
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
@@ -127,9 +132,15 @@ def sketch_rows(texts: DataFrame) -> DataFrame:
     return texts.select("id", "text").mapInArrow(sketched, "id binary, size int, marks array<long>, sketches array<long>")
 
 
-def _by_sketch(texts: DataFrame) -> DataFrame:
-    """A row for each text and sketch: sketch (number), hash and the text's other columns as `one`."""
-    return texts.select(F.posexplode("sketches").alias("sketch", "hash"), F.struct(*texts.drop("sketches").columns).alias("one"))
+def shared_sketches(sketches: DataFrame) -> DataFrame:
+    """sketch (number), hash and id of each text with a sketch that another text has too."""
+    rows = sketches.select(F.posexplode("sketches").alias("sketch", "hash"), "id")
+    return rows.join(rows.groupBy("sketch", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n"), ["sketch", "hash"])
+
+
+def _with_roots(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """A text that has no link yet is its own root."""
+    return members.withColumn("root", F.col("id")) if roots is None else members.join(roots, "id", "left").select("sketch", "hash", "id", F.coalesce("root", "id").alias("root"))
 
 
 def _in_reach(a: str, b: str, threshold: float) -> Column:
@@ -143,26 +154,35 @@ def _in_reach(a: str, b: str, threshold: float) -> Column:
     return (F.least(*sizes) >= F.greatest(*sizes) * F.lit(threshold)) & (differing <= most)
 
 
-def led_pairs(sketches: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Distinct pairs a < b of each text and the least text with the same sketch, if they can be similar."""
-    rows = _by_sketch(sketches)
-    leaders = rows.groupBy("sketch", "hash").agg(F.count("*").alias("n"), F.min("one").alias("leader")).where("n > 1")
-    return rows.join(leaders, ["sketch", "hash"]).where("leader.id != one.id").where(_in_reach("leader", "one", threshold)).select(F.col("leader.id").alias("a"), F.col("one.id").alias("b")).distinct()
+def led_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame | None = None, turn: int = 0, threshold: float = THRESHOLD) -> DataFrame:
+    """Distinct pairs a < b of each text and the leaders of its sketches, if they aren't linked yet and can be similar.
+
+    In the first turn the only leader is the least text, so that texts of many common sketches give one pair.
+    """
+    rows = _with_roots(members, roots)
+    order = [F.xxhash64("id", F.lit(turn * LEADERS + k)) for k in range(LEADERS)] if turn else [F.lit(0).cast("long")]
+    leaders = rows.groupBy("sketch", "hash").agg(F.array(*[F.min(F.struct(o.alias("order"), "id", "root")) for o in order]).alias("leaders"), F.min("root").alias("least"), F.max("root").alias("most"))
+    led = rows.join(leaders.where("least != most"), ["sketch", "hash"]).select("id", "root", F.explode("leaders").alias("leader")).where("root != leader.root")
+    pairs = led.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("id").alias(side), F.struct("size", "marks").alias(f"of_{side}")), side)
+    return pairs.where(_in_reach("of_a", "of_b", threshold)).select("a", "b")
 
 
-def pairs_apart(sketches: DataFrame, roots: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def pairs_apart(members: DataFrame, sketches: DataFrame, roots: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Distinct pairs a < b of all texts that share a sketch, aren't linked yet and can be similar.
 
     A sketch of many texts is cut into parts, and each part meets each. Sketches of two texts are left out, as
     `led_pairs` has their only pair.
     """
-    rows = _by_sketch(sketches.join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("root"), "size", "marks", "sketches"))
-    apart = rows.groupBy("sketch", "hash").agg(F.count("*").alias("n"), F.min("one.root").alias("least"), F.max("one.root").alias("most"))
+    rows = _with_roots(members, roots)
+    apart = rows.groupBy("sketch", "hash").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most"))
     apart = apart.where((F.col("n") > 2) & (F.col("least") != F.col("most"))).select("sketch", "hash", F.ceil(F.col("n") / PART).alias("parts"))
-    members = rows.join(apart, ["sketch", "hash"]).withColumn("own", F.pmod(F.xxhash64("one.id"), "parts"))
-    members = members.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    one = members.select("sketch", "hash", F.col("own").alias("part"), F.col("met").alias("other_part"), "one")
-    other = members.select("sketch", "hash", F.col("met").alias("part"), F.col("own").alias("other_part"), F.col("one").alias("other"))
+    left = rows.join(apart, ["sketch", "hash"]).join(sketches.select("id", "size", "marks"), "id")
+    left = left.select("sketch", "hash", F.struct("id", "root", "size", "marks").alias("one"), F.pmod(F.xxhash64("id"), "parts").alias("own"), "parts")
+    left = left.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    one = left.select("sketch", "hash", F.col("own").alias("part"), F.col("met").alias("other_part"), "one")
+    other = left.select("sketch", "hash", F.col("met").alias("part"), F.col("own").alias("other_part"), F.col("one").alias("other"))
     pairs = one.join(other, ["sketch", "hash", "part", "other_part"]).where("one.root < other.root").where(_in_reach("one", "other", threshold))
     return pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
 
@@ -208,6 +228,30 @@ def between_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def linked(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """id and root of every text that has a link, when `links` come to those that gave `roots`."""
+    if roots is None:
+        return components(links)
+    tops = components(between_roots(links, roots)).select(F.col("id").alias("root"), F.col("root").alias("top"))
+    before = roots.join(tops, "root", "left").select("id", F.coalesce("top", "root").alias("root"))
+    alone = tops.join(roots.select(F.col("id").alias("root")), "root", "left_anti")
+    return written(before.union(alone.select("root", "top")), "groups")
+
+
+def groups_of(sketches: DataFrame, members: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """id and root (the least id of its group) of every text that is similar to another one, also through others."""
+    roots, turn = None, 0
+    while True:
+        pairs = written(led_pairs(members, sketches, roots, turn, threshold), "pairs")
+        links = written(similar_pairs(pairs, texts, threshold), "links")
+        compared, similar = pairs.count(), links.count()
+        if similar or roots is None:
+            roots = linked(roots, links)
+        if similar <= WORTHWHILE * compared:
+            return linked(roots, written(similar_pairs(pairs_apart(members, sketches, roots, threshold), texts, threshold), "links"))
+        turn += 1
+
+
 def classes_of(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """One row for each row of `documents`: row (its place), key, class_id, class_size and kept.
 
@@ -220,18 +264,12 @@ def classes_of(documents: DataFrame, key: str = "doc_id", text: str = "text", th
     digest = F.when(F.length("text") > 0, F.unhex(F.md5("text"))).otherwise(F.encode(F.concat(F.lit("row"), F.col("row")), "utf-8"))
     places = written(rows.select("row", "key", digest.alias("id")), "places")
     sketches = written(sketch_rows(rows.where(F.length("text") > 0).select(digest.alias("id"), "text")).dropDuplicates(["id"]), "sketches")
-    pairs = led_pairs(sketches, threshold)
+    members = written(shared_sketches(sketches), "members")
     # Only texts that share a sketch with another one are ever compared; one row of each is set aside.
-    shared = _by_sketch(sketches).groupBy("sketch", "hash").agg(F.count("*").alias("n")).where("n > 1")
-    compared = _by_sketch(sketches).join(shared, ["sketch", "hash"], "left_semi").select("one.id").distinct()
-    first = places.groupBy("id").agg(F.min("row").alias("row")).join(compared, "id")
+    first = places.groupBy("id").agg(F.min("row").alias("row")).join(members.select("id").distinct(), "id")
     texts = written(rows.select("row", "text").join(first, "row").select("id", "text"), "texts")
-    links = written(similar_pairs(pairs, texts, threshold), "links")
-    roots = components(links)
-    more = written(similar_pairs(pairs_apart(sketches, roots, threshold), texts, threshold), "links")
-    tops = components(between_roots(more, roots)).select(F.col("id").alias("root"), F.col("root").alias("top"))
+    roots = groups_of(sketches, members, texts, threshold)
     placed = places.join(roots, "id", "left").select("row", "key", F.coalesce("root", "id").alias("root"))
-    placed = placed.join(tops, "root", "left").select("row", "key", F.coalesce("top", "root").alias("root"))
     best = F.min(F.struct(F.col("key").isNull(), "key", "row")).alias("first")
     classes = placed.groupBy("root").agg(best, F.count("*").alias("class_size"))
     return placed.join(classes, "root").select("row", "key", F.col("first.key").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("kept"))
