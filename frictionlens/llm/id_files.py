@@ -29,6 +29,8 @@ END_ID = 2
 DICTIONARY_BYTES = 64 << 10
 #: Documents that the dictionary is trained on, at most; they are spread over the whole table by hash.
 SAMPLED = 2000
+#: Of a long document, the dictionary is trained on this many pieces of so many ids, evenly spread from its beginning to its end.
+PIECES, PIECE_IDS = 16, 256
 BLOCK_BYTES = 1 << 20
 WORDS_KEPT = 1_000_000  # encoded words that a Python worker remembers
 BLOCKS = "shard int, block int, least long, most long, base long, keys array<long>, counts array<int>, offsets array<int>, data binary, dictionary string"
@@ -83,14 +85,22 @@ def encoder_of(source: str) -> Encoder:
     return Encoder(source)
 
 
+def spread_pieces(ids: np.ndarray, pieces: int = PIECES, size: int = PIECE_IDS) -> np.ndarray:
+    """The ids, or if they are more than `pieces` times `size`, pieces from all over them."""
+    if len(ids) <= pieces * size:
+        return ids
+    starts = np.linspace(0, len(ids) - size, pieces).astype(np.int64)
+    return ids[(starts[:, None] + np.arange(size)).ravel()]
+
+
 def train_dictionary(documents: DataFrame, source: str, text: str = "text", sampled: int = SAMPLED) -> bytes:
-    """A shared dictionary from the id arrays of at most `sampled` documents; empty if they are too few to train one."""
+    """A shared dictionary from the ids of at most `sampled` documents, of long ones `spread_pieces`; empty if they are too few to train one."""
     there = documents.where(F.length(text) > 0).select(F.col(text).alias("text"))
     share = min(1.0, 1.2 * sampled / max(1, there.count()))
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", SLICE):
-            yield pa.RecordBatch.from_pydict({"ids": [x[:4096].tobytes() for x in encoder_of(source).encode(batch.column("text").to_pylist())]})
+            yield pa.RecordBatch.from_pydict({"ids": [spread_pieces(x).tobytes() for x in encoder_of(source).encode(batch.column("text").to_pylist())]})
 
     chosen = there.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).mapInArrow(arrays, "ids binary").limit(sampled)
     try:

@@ -64,3 +64,21 @@ def test_single_documents_can_be_read(spark, stored, source, tmp_path):
 def test_id_files_of_an_empty_table(spark, stored, source, tmp_path):
     id_files.write_ids(stored([], DOCUMENTS), str(tmp_path / "ids"), source)
     assert id_files.read_ids(spark, str(tmp_path / "ids"), source).agg(F.count("*")).first()[0] == 0
+
+
+def test_the_dictionary_knows_what_follows_the_openings(stored, source, library):
+    """Made-up documents that begin with numbers of their own and all end with the same words."""
+    rng = np.random.default_rng(4)
+    ending = "the same closing words stand at the end of all of these documents"
+    texts = [" ".join(map(str, rng.integers(0, 10**9, 900))) + f" {ending}" * 40 for _ in range(60)]
+    trained = id_files.train_dictionary(stored(list(enumerate(texts)), "doc_id long, text string"), source)
+    ids = np.array(library.encode(ending, add_special_tokens=False).ids, id_files.encoder_of(source).dtype)
+    assert len(id_files.encoder_of(source).encode(texts[:1])[0]) > id_files.PIECES * id_files.PIECE_IDS
+    assert ids.tobytes() in trained
+
+
+def test_pieces_come_from_all_over_a_long_document():
+    ids = np.arange(100_000)
+    pieces = id_files.spread_pieces(ids, 4, 10)
+    assert len(pieces) == 40 and pieces[0] == 0 and pieces[-1] == 99_999 and 33_000 < pieces[10] < 34_000
+    assert id_files.spread_pieces(ids[:40], 4, 10).tolist() == list(range(40))
