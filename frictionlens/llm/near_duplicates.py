@@ -157,12 +157,15 @@ def _in_reach(a: str, b: str, threshold: float) -> Column:
 def led_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame | None = None, turn: int = 0, threshold: float = THRESHOLD) -> DataFrame:
     """Distinct pairs a < b of each text and the leaders of its sketches, if they aren't linked yet and can be similar.
 
-    In the first turn the only leader is the least text, so that texts of many common sketches give one pair.
+    In the first turn the only leader is a sketch's least text. In later ones each text meets LEADERS others at most,
+    however many sketches it shares.
     """
     rows = _with_roots(members, roots)
     order = [F.xxhash64("id", F.lit(turn * LEADERS + k)) for k in range(LEADERS)] if turn else [F.lit(0).cast("long")]
     leaders = rows.groupBy("sketch", "hash").agg(F.array(*[F.min(F.struct(o.alias("order"), "id", "root")) for o in order]).alias("leaders"), F.min("root").alias("least"), F.max("root").alias("most"))
-    led = rows.join(leaders.where("least != most"), ["sketch", "hash"]).select("id", "root", F.explode("leaders").alias("leader")).where("root != leader.root")
+    led = rows.join(leaders.where("least != most"), ["sketch", "hash"]).select("id", "root", F.posexplode("leaders").alias("k", "leader")).where("root != leader.root")
+    if turn:
+        led = led.groupBy("id", "k").agg(F.min("leader").alias("leader"))
     pairs = led.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(sketches.select(F.col("id").alias(side), F.struct("size", "marks").alias(f"of_{side}")), side)
