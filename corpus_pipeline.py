@@ -44,9 +44,13 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return cleaned.withColumn("n_chars", F.when(F.size(to) > 0, changed).otherwise(F.col("n_chars"))).drop(to)
 
 
+#: Characters of text that one task of the last stage holds at once; fewer than the encoder's own choice, since texts are carried along.
+BLOCK_CHARS = 8_000_000
+
+
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts token ids, and the text that they decode to, in the place of each text."""
-    return word_bpe.encode_texts(docs, word_bpe.tokenizer_source())
+    return word_bpe.encode_texts(docs, word_bpe.tokenizer_source(), block_chars=BLOCK_CHARS)
 
 
 STAGES = [
