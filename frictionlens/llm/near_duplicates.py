@@ -36,8 +36,8 @@ SKETCHES, MINIMA = 16, 3
 #: 64-bit words of a text's marks. Marks tell texts apart well up to about twice as many shingles as there are bits.
 MARK_WORDS = 16
 #: Texts of a sketch that all others are compared with in one turn.
-LEADERS = 4
-#: Leaders go on while at least this share of the compared pairs is similar.
+LEADERS = 8
+#: Leaders go on while more than this share of the compared pairs is similar, and more than this share of the best turn's links is found.
 WORTHWHILE = 0.1
 #: Texts of a sketch, about, that one task compares with as many others. Larger sketches are dealt to several tasks.
 PART = 500
@@ -163,9 +163,12 @@ def led_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame | None =
     rows = _with_roots(members, roots)
     order = [F.xxhash64("id", F.lit(turn * LEADERS + k)) for k in range(LEADERS)] if turn else [F.lit(0).cast("long")]
     leaders = rows.groupBy("sketch", "hash").agg(F.array(*[F.min(F.struct(o.alias("order"), "id", "root")) for o in order]).alias("leaders"), F.min("root").alias("least"), F.max("root").alias("most"))
-    led = rows.join(leaders.where("least != most"), ["sketch", "hash"]).select("id", "root", F.posexplode("leaders").alias("k", "leader")).where("root != leader.root")
+    led = rows.join(leaders.where("least != most"), ["sketch", "hash"])
+    apart = [F.when(F.col("leaders")[k]["root"] != F.col("root"), F.col("leaders")[k]) for k in range(len(order))]
     if turn:
-        led = led.groupBy("id", "k").agg(F.min("leader").alias("leader"))
+        led = led.groupBy("id").agg(F.array_compact(F.array(*map(F.min, apart))).alias("leaders")).select("id", F.explode("leaders").alias("leader"))
+    else:
+        led = led.select("id", apart[0].alias("leader")).where("leader is not null")
     pairs = led.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(sketches.select(F.col("id").alias(side), F.struct("size", "marks").alias(f"of_{side}")), side)
@@ -243,15 +246,19 @@ def linked(roots: DataFrame | None, links: DataFrame) -> DataFrame:
 
 def groups_of(sketches: DataFrame, members: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """id and root (the least id of its group) of every text that is similar to another one, also through others."""
-    roots, turn = None, 0
+    roots, turn, best = None, 0, 0
     while True:
         pairs = written(led_pairs(members, sketches, roots, turn, threshold), "pairs")
         links = written(similar_pairs(pairs, texts, threshold), "links")
         compared, similar = pairs.count(), links.count()
-        if similar or roots is None:
+        best = max(best, similar)
+        if roots is None:
+            roots = linked(None, links)
+        elif similar > WORTHWHILE * max(compared, best):
             roots = linked(roots, links)
-        if similar <= WORTHWHILE * compared:
-            return linked(roots, written(similar_pairs(pairs_apart(members, sketches, roots, threshold), texts, threshold), "links"))
+        else:
+            last = written(similar_pairs(pairs_apart(members, sketches, roots, threshold), texts, threshold), "links")
+            return linked(roots, links.union(last))
         turn += 1
 
 
