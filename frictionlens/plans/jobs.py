@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frictionlens.operators import alerts, extract, quality, themes
-from frictionlens.plans import batch
+from frictionlens.plans import batch, erasure
 from frictionlens.plans.context import Context, DeliveredContext
 from frictionlens.plans.store import RUN, Store, run_id
 from frictionlens.sources import calls, exports, mail, registry
@@ -63,17 +63,21 @@ def commit_cursors(store: Store, cursors: DataFrame, polled: DataFrame, run: str
 # ------------------------------------------------------------------------ poll
 
 POLLERS = {
-    mail.SOURCE_NAME: lambda ctx, since: registry.new_mail(ctx.inbox_mail, ctx.inbox_consent, since),
-    calls.SOURCE_NAME: lambda ctx, since: registry.new_calls(ctx.call_transcripts, since),
+    mail.SOURCE_NAME: lambda ctx, consent, since: registry.new_mail(ctx.inbox_mail, consent, since),
+    calls.SOURCE_NAME: lambda ctx, _, since: registry.new_calls(ctx.call_transcripts, since),
 }
 
 
-def poll(ctx: Context, cursors: DataFrame, sources: list[str]) -> DataFrame:
-    """New accepted records (with in-flight content) of ``sources``, in the given order."""
+def poll(ctx: Context, cursors: DataFrame, sources: list[str], consent: DataFrame | None = None) -> DataFrame:
+    """New accepted records (with in-flight content) of ``sources``, in the given order.
+
+    ``consent`` is the list of inboxes whose mail may be taken, by default the given one.
+    """
+    consent = ctx.inbox_consent if consent is None else consent
     cols = RECORD_COLUMNS + ["content"]
     if missing := [s for s in sources if s not in POLLERS]:
         raise ValueError(f"no poller for the enabled sources {missing}")
-    parts = [POLLERS[s](ctx, registry.cursor_micros(cursors, s)).select(*cols) for s in sources]
+    parts = [POLLERS[s](ctx, consent, registry.cursor_micros(cursors, s)).select(*cols) for s in sources]
     if not parts:
         return ctx.spark.createDataFrame([], ctx.canonical_mail().select(*cols).schema)
     return reduce(DataFrame.unionByName, parts)
@@ -115,7 +119,7 @@ def ingest(ctx: Context, store: Store, run_micros: int, sources: list[str],
     """
     run = run_id(run_micros)
     cursors = current_cursors(ctx, store, run)
-    polled = poll(ctx, cursors, sources)
+    polled = poll(ctx, cursors, sources, erasure.consent_in_force(ctx.inbox_consent, store))
     polled = (polled if analyzer else polled.drop("content")).persist(StorageLevel.MEMORY_AND_DISK)
     n_polled = polled.count()
     cands = None
@@ -177,7 +181,7 @@ def structured_extract(ctx: Context, store: Store, run_micros: int) -> tuple[Dat
     Returns the candidates this run wrote and the number of quarantined replies.
     """
     run = run_id(run_micros)
-    firsts = extract.parse_extraction(extract.first_replies(ctx.scorer_replies))
+    firsts = extract.parse_extraction(extract.first_replies(erasure.not_erased(ctx.scorer_replies, store)))
     firsts = firsts.persist(StorageLevel.MEMORY_AND_DISK)
     n_firsts = firsts.count()
     flat = extract.flatten(firsts, ["record_id", "scored_at"])
@@ -224,8 +228,8 @@ def publish_themes(ctx: Context, store: Store, run_micros: int) -> DataFrame:
     stored = themes.with_alert_tier(themes.upsert_last_wins(summary), ctx.alert_snapshot)
     store.write_run("themes", stored, run)
     lineage = themes.lineage(members, ctx.metadata)
-    kept = store.run_rows("themes", run, like=stored).select("theme_key")
-    store.write_run("theme_evidence", lineage.join(kept, "theme_key", "left_semi"), run)
+    kept = store.run_rows("themes", run, like=stored).select(F.col("theme_key").alias("_kept"))
+    store.write_run("theme_evidence", lineage.join(kept, F.col("theme_key").eqNullSafe(F.col("_kept")), "left_semi"), run)
     members.unpersist()
     return store.run_rows("themes", run, like=stored)
 
@@ -365,6 +369,18 @@ def export_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return _once(spark, folder, export_ingest, "export-ingest", DeliveredContext)
 
 
+def consent_withdrawal_job(spark: SparkSession, folder: str, addresses: tuple[str, ...] = ("feedback@members.example.org",)) -> DataFrame:
+    """Store all records, candidates, alerts and themes, then erase what came from ``addresses``; returns the receipt."""
+    def job(ctx, store, t):
+        records = ctx.canonical_mail().select(*RECORD_COLUMNS).unionByName(ctx.canonical_calls().select(*RECORD_COLUMNS))
+        store.write_run("records", records, run_id(t))
+        structured_extract(ctx, store, t)
+        triage(ctx, store, t, store.read("candidates").drop(RUN))
+        publish_themes(ctx, store, t)
+        return erasure.withdraw_consent(store, t, list(addresses))
+    return _once(spark, folder, job, "consent-withdrawal")
+
+
 def privacy_check(spark: SparkSession, folder: str) -> DataFrame:
     """Run the three storing jobs into a fresh store and inspect what they wrote."""
     ctx = Context(spark, folder)

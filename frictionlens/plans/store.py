@@ -76,6 +76,11 @@ class Store:
         return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")) or (
             fs.exists(p) and len(fs.listStatus(p)) > 0)
 
+    def complete(self, name: str) -> bool:
+        """True once a whole write of ``name`` was committed."""
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")
+        return marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
     def read(self, name: str) -> DataFrame | None:
         """The stored table, or None when nothing (or only empty runs) was written."""
         if not self.exists(name):
@@ -107,6 +112,15 @@ class Store:
         """Write ``df`` as the snapshot of ``run``, replacing an earlier write of the same run even when ``df`` is empty."""
         df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path(name)}/{by}={run}")
 
+    def replace_runs(self, name: str, df: DataFrame) -> None:
+        """Put the rows of ``df`` in the place of all stored rows of the runs that it holds."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(self.path(name))
+
+    def blank(self, name: str) -> None:
+        """Overwrite a table that has served its purpose with one row that says so."""
+        if self.complete(name):
+            self.spark.createDataFrame([(True,)], "served boolean").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
+
     def runs(self, name: str) -> list[str]:
         """Run ids stored for ``name``, oldest first.
 
