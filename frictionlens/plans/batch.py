@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from frictionlens.functions.text import iso_utc
 from frictionlens.operators import alerts, extract, rollup, themes
+from frictionlens.plans import scoring
 from frictionlens.plans.context import Context
 from frictionlens.sources import calls, mail, registry
 from frictionlens.sources.registry import RECORD_COLUMNS
@@ -174,9 +174,7 @@ def analyzer_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def analyzer_input(spark: SparkSession, folder: str) -> DataFrame:
     c = Context(spark, folder)
     r = c.canonical_mail()
-    prompt = F.concat(F.lit("SOURCE: email via "), F.col("channel"), F.lit("\nAUTHOR ROLE: "), F.col("author_role"),
-                      F.lit("\nWHEN: "), iso_utc(F.col("occurred_at")), F.lit("\n\n"), F.col("content"))
-    return r.select("record_id", prompt.alias("prompt"))
+    return r.select("record_id", scoring.prompt().alias("prompt"))
 
 
 # ------------------------------------------------------------ structured path

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frictionlens.operators import alerts, extract, quality, themes
-from frictionlens.plans import batch, erasure
+from frictionlens.plans import batch, erasure, scoring
 from frictionlens.plans.context import Context, DeliveredContext
 from frictionlens.plans.store import RUN, Store, run_id
 from frictionlens.sources import calls, exports, mail, registry
@@ -173,6 +173,13 @@ def keyword_extract(ctx: Context, store: Store, run_micros: int) -> DataFrame:
     return _written(store, "candidates", run_id(run_micros), cands.select(*extract.CANDIDATE_COLUMNS))
 
 
+def scorer_extract(ctx: Context, store: Store, run_micros: int, scorer: scoring.Scorer) -> DataFrame:
+    """Ingest mail and calls, send each new record to ``scorer`` and store the candidates of its replies."""
+    polled, cands = ingest(ctx, store, run_micros, [mail.SOURCE_NAME, calls.SOURCE_NAME], scoring.by_scorer(store, run_micros, scorer))
+    polled.unpersist()
+    return _written(store, "candidates", run_id(run_micros), cands.select(*extract.CANDIDATE_COLUMNS))
+
+
 # ------------------------------------------------------------ structured path
 
 def structured_extract(ctx: Context, store: Store, run_micros: int) -> tuple[DataFrame, int]:
