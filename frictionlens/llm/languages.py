@@ -8,7 +8,6 @@ the set with the highest likelihood after a penalty for each language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -27,7 +26,6 @@ ROUNDS = 12
 #: Log-likelihood that a further language has to add, for each unit of log(trigrams).
 PENALTY = 2.0
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _TEXTS_AT_ONCE = 256
 
 
@@ -141,7 +139,7 @@ def add_languages(documents: DataFrame, model: Model, text: str = "text", to: st
             out: list[dict] = []
             for start in range(0, len(batch), _TEXTS_AT_ONCE):
                 part = batch.column(text).slice(start, _TEXTS_AT_ONCE)
-                known = [bool(languages and _LETTER.search(t.as_py() or "")) for t in part]
+                known = [bool(languages) and any(map(str.isalpha, t.as_py() or "")) for t in part]
                 shares = proportions(trigram_counts(part), log) if any(known) else [()] * len(part)
                 for ok, row in zip(known, shares, strict=True):
                     most = int(np.argmax(row)) if ok else 0

@@ -22,12 +22,12 @@ def test_mixed_texts_have_several_languages(spark, data_root):
     documents, model = model_of(spark, data_root)
     longest = {r.lang: r.text for r in documents.groupBy("lang").agg(F.max_by("text", F.length("text")).alias("text")).collect()}
     mixed = longest["en"][:6000] + " " + longest["de"][:2000]
-    texts = [mixed, longest["fr"], None, "", "12 !?", "a", mixed * 30]
+    texts = [mixed, longest["fr"], None, "", "12 !?", "a", mixed * 30, "½ ² ①"]
     found = {r.doc_id: r.language for r in languages.add_languages(spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], ROWS), model).collect()}
     for i in (0, 6):
         assert set(found[i].shares) == {"en", "de"} and 0.6 < found[i].shares["en"] < 0.9 and found[i].lang == "en"
     assert found[1].lang == "fr" and set(found[1].shares) == {"fr"}
-    assert all(found[i].lang == "und" and found[i].score == 0 for i in (2, 3, 4))
+    assert all(found[i].lang == "und" and found[i].score == 0 for i in (2, 3, 4, 7))
     assert found[5].lang in model.languages
 
 
