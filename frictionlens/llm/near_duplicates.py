@@ -133,14 +133,14 @@ def sketch_rows(texts: DataFrame) -> DataFrame:
 
 
 def shared_sketches(sketches: DataFrame) -> DataFrame:
-    """sketch (number), hash and id of each text with a sketch that another text has too."""
-    rows = sketches.select(F.posexplode("sketches").alias("sketch", "hash"), "id")
+    """sketch (number), hash, id and size of each text with a sketch that another text has too."""
+    rows = sketches.select(F.posexplode("sketches").alias("sketch", "hash"), "id", "size")
     return rows.join(rows.groupBy("sketch", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n"), ["sketch", "hash"])
 
 
 def _with_roots(members: DataFrame, roots: DataFrame | None) -> DataFrame:
     """A text that has no link yet is its own root."""
-    return members.withColumn("root", F.col("id")) if roots is None else members.join(roots, "id", "left").select("sketch", "hash", "id", F.coalesce("root", "id").alias("root"))
+    return members.withColumn("root", F.col("id")) if roots is None else members.join(roots, "id", "left").select("sketch", "hash", "id", "size", F.coalesce("root", "id").alias("root"))
 
 
 def _in_reach(a: str, b: str, threshold: float) -> Column:
@@ -155,20 +155,17 @@ def _in_reach(a: str, b: str, threshold: float) -> Column:
 
 
 def led_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame | None = None, turn: int = 0, threshold: float = THRESHOLD) -> DataFrame:
-    """Distinct pairs a < b of each text and the leaders of its sketches, if they aren't linked yet and can be similar.
+    """Distinct pairs a < b of each text and leaders of its sketches, if they aren't linked yet and can be similar.
 
-    In the first turn the only leader is a sketch's least text. In later ones each text meets LEADERS others at most,
-    however many sketches it shares.
+    Each text meets LEADERS others at most, however many sketches it shares.
     """
     rows = _with_roots(members, roots)
-    order = [F.xxhash64("id", F.lit(turn * LEADERS + k)) for k in range(LEADERS)] if turn else [F.lit(0).cast("long")]
-    leaders = rows.groupBy("sketch", "hash").agg(F.array(*[F.min(F.struct(o.alias("order"), "id", "root")) for o in order]).alias("leaders"), F.min("root").alias("least"), F.max("root").alias("most"))
+    order = [F.xxhash64("id", F.lit(turn * LEADERS + k)) for k in range(LEADERS)]
+    leaders = rows.groupBy("sketch", "hash").agg(F.array(*[F.min(F.struct(o.alias("order"), "id", "root", "size")) for o in order]).alias("leaders"), F.min("root").alias("least"), F.max("root").alias("most"))
     led = rows.join(leaders.where("least != most"), ["sketch", "hash"])
-    apart = [F.when(F.col("leaders")[k]["root"] != F.col("root"), F.col("leaders")[k]) for k in range(len(order))]
-    if turn:
-        led = led.groupBy("id").agg(F.array_compact(F.array(*map(F.min, apart))).alias("leaders")).select("id", F.explode("leaders").alias("leader"))
-    else:
-        led = led.select("id", apart[0].alias("leader")).where("leader is not null")
+    near = lambda x: (x["root"] != F.col("root")) & (F.least(x["size"], "size") >= F.greatest(x["size"], "size") * F.lit(threshold))
+    met = [F.min(F.when(near(x), x)) for x in (F.col("leaders")[k] for k in range(LEADERS))]
+    led = led.groupBy("id").agg(F.array_compact(F.array(*met)).alias("leaders")).select("id", F.explode("leaders").alias("leader"))
     pairs = led.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(sketches.select(F.col("id").alias(side), F.struct("size", "marks").alias(f"of_{side}")), side)
@@ -178,13 +175,12 @@ def led_pairs(members: DataFrame, sketches: DataFrame, roots: DataFrame | None =
 def pairs_apart(members: DataFrame, sketches: DataFrame, roots: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Distinct pairs a < b of all texts that share a sketch, aren't linked yet and can be similar.
 
-    A sketch of many texts is cut into parts, and each part meets each. Sketches of two texts are left out, as
-    `led_pairs` has their only pair.
+    A sketch of many texts is cut into parts, and each part meets each.
     """
     rows = _with_roots(members, roots)
     apart = rows.groupBy("sketch", "hash").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most"))
-    apart = apart.where((F.col("n") > 2) & (F.col("least") != F.col("most"))).select("sketch", "hash", F.ceil(F.col("n") / PART).alias("parts"))
-    left = rows.join(apart, ["sketch", "hash"]).join(sketches.select("id", "size", "marks"), "id")
+    apart = apart.where("least != most").select("sketch", "hash", F.ceil(F.col("n") / PART).alias("parts"))
+    left = rows.drop("size").join(apart, ["sketch", "hash"]).join(sketches.select("id", "size", "marks"), "id")
     left = left.select("sketch", "hash", F.struct("id", "root", "size", "marks").alias("one"), F.pmod(F.xxhash64("id"), "parts").alias("own"), "parts")
     left = left.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     one = left.select("sketch", "hash", F.col("own").alias("part"), F.col("met").alias("other_part"), "one")
