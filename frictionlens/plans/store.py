@@ -15,6 +15,7 @@ run that dies mid-write leaves no partial table behind.
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 from urllib.parse import unquote
 from datetime import datetime, timedelta, timezone
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from frictionlens.plans import key_index
 from frictionlens.session import checkpoint_root
 
 RUN = "run_id"
@@ -99,10 +101,15 @@ class Store:
         ``max_rows`` is a known upper bound on the rows of ``df`` (for example
         the count of a persisted poll).  When it is small, the new keys are
         broadcast and the stored key column is filtered map-side, so the large
-        stored table is scanned but never shuffled; otherwise both sides are
-        shuffled on the key.
+        stored table is scanned but never shuffled. Larger writes to a table kept by run
+        ask the filters of ``key_index``, and read only the runs that may hold a key.
         """
-        new = not_stored(df, self.read(name), key, max_rows)
+        stored = self.read(name)
+        many = max_rows is None or max_rows > BROADCAST_ROW_LIMIT
+        if stored is not None and partition == RUN and many:
+            new = key_index.not_stored(self, name, df, key)
+        else:
+            new = not_stored(df, stored, key, max_rows)
         writer = new.write.mode("append")
         if partition:
             writer = writer.partitionBy(partition)
@@ -121,27 +128,30 @@ class Store:
         if self.complete(name):
             self.spark.createDataFrame([(True,)], "served boolean").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
 
-    def runs(self, name: str) -> list[str]:
-        """Run ids stored for ``name``, oldest first.
+    def run_files(self, name: str) -> dict[str, str]:
+        """Per run stored for ``name``, a digest of its data files' names, which are new with each write.
 
-        Read from the ``run_id=<id>`` folder names (a listing, no data scan), so
-        finding the newest snapshot costs the same however large the table is.
-        Folders without data files (a run that wrote no rows) are skipped.
+        Read from the ``run_id=<id>`` folders (a listing, no data scan), so it costs the same however large the
+        table is. Folders without data files (a run that wrote no rows) are skipped.
         """
         jvm = self.spark.sparkContext._jvm
         base = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(base):
-            return []
+            return {}
         prefix = f"{RUN}="
-        out = []
+        out = {}
         for st in fs.listStatus(base):
             folder = st.getPath().getName()
             if st.isDirectory() and folder.startswith(prefix):
-                files = fs.listStatus(st.getPath())
-                if any(f.isFile() and not f.getPath().getName().startswith(("_", ".")) for f in files):
-                    out.append(unquote(folder[len(prefix):]))
-        return sorted(out)
+                files = sorted(f.getPath().getName() for f in fs.listStatus(st.getPath()) if f.isFile())
+                if data := [f for f in files if not f.startswith(("_", "."))]:
+                    out[unquote(folder[len(prefix):])] = sha256("/".join(data).encode()).hexdigest()
+        return out
+
+    def runs(self, name: str) -> list[str]:
+        """Run ids stored for ``name``, oldest first, so the newest snapshot is found without reading data."""
+        return sorted(self.run_files(name))
 
     def latest(self, name: str, before: str | None = None, along: str | None = None) -> DataFrame | None:
         """Newest snapshot of ``name`` (strictly before run ``before`` when given), without ``run_id``.
