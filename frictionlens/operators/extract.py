@@ -70,9 +70,13 @@ def best_category(records: DataFrame, lex: Lexicon, keep: list[str] | None = Non
     return score(records, lex, keep).filter(corroborated())
 
 
-def corroborated() -> Column:
+def is_corroborated(hits: Column, acute: Column) -> Column:
     """A record's win counts with two hits, or with one and an attrition cue."""
-    return (F.col("hits") >= 2) | ((F.col("hits") == 1) & F.col("acute"))
+    return (hits >= 2) | ((hits == 1) & acute)
+
+
+def corroborated() -> Column:
+    return is_corroborated(F.col("hits"), F.col("acute"))
 
 
 def silent_records(records: DataFrame, lex: Lexicon) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from frictionlens.operators import alerts, extract, rollup, themes
+from frictionlens.operators import alerts, extract, rollup, themes, usage
 from frictionlens.plans import scoring
 from frictionlens.plans.context import Context
 from frictionlens.sources import calls, mail, registry
@@ -84,6 +84,14 @@ def union_records_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return registry.records_per_source(c.source_registry, polled_records(c).select("source_adapter"))
 
 
+def lexicon_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lexicon row: the records it hits and the candidates that depend on it, to prune the lexicon."""
+    c = Context(spark, folder)
+    cols = [*usage.RECORD, "content"]
+    records = c.canonical_mail().select(*cols).unionByName(c.canonical_calls().select(*cols))
+    return usage.lexicon_usage(records, c.lexicon_terms, c.lexicon)
+
+
 def late_rows_missed(spark: SparkSession, folder: str) -> DataFrame:
     c = Context(spark, folder)
     return registry.late_rows(c.canonical_mail(), c.cursor_snapshot)
