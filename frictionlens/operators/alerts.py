@@ -16,6 +16,8 @@ from pyspark.sql.window import Window
 from frictionlens.operators import rollup
 from frictionlens.sources.joins import written
 
+# Ends the key of a category's urgent alert.
+URGENT_SUFFIX = ":urgent"
 REFIRE_DELTA = 3
 ALERT_QUOTES = 4
 RETENTION_TAG = "[RETENTION RISK]"
@@ -27,7 +29,7 @@ SUMMARY_PREFIX = ("A cluster of branch leaders / brand ambassadors are voicing t
 
 
 def urgent_key(category: Column) -> Column:
-    return F.concat(category, F.lit(":urgent"))
+    return F.concat(category, F.lit(URGENT_SUFFIX))
 
 
 def key_category(theme_key: Column) -> Column:

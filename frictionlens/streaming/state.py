@@ -18,7 +18,7 @@ from frictionlens.operators import alerts, rollup
 from frictionlens.plans.store import Store
 
 
-def _version(batch_id: int) -> str:
+def version(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
@@ -27,7 +27,7 @@ def merge_rollup(store: Store, name: str = "rollup_state"):
 
     def merge(cands: DataFrame, batch_id: int) -> None:
         part = rollup.category_rollup(cands)
-        prev = store.latest(name, before=_version(batch_id))
+        prev = store.latest(name, before=version(batch_id))
         if prev is None:
             new = part
         else:
@@ -36,7 +36,7 @@ def merge_rollup(store: Store, name: str = "rollup_state"):
                 F.sum("cnt").cast("bigint").alias("cnt"), F.max("max_severity").alias("max_severity"),
                 F.max("max_urgency").alias("max_urgency"), F.bool_or("any_acute").alias("any_acute"),
                 F.min("first_seen").alias("first_seen"))
-        store.write_run(name, new, _version(batch_id))
+        store.write_run(name, new, version(batch_id))
 
     return merge
 
@@ -50,11 +50,11 @@ def merge_alerts(store: Store, initial: DataFrame, name: str = "alert_fold"):
     """
 
     def merge(cands: DataFrame, batch_id: int) -> None:
-        prev = store.latest(name, before=_version(batch_id))
+        prev = store.latest(name, before=version(batch_id))
         start = alerts.initial_fold_state(initial) if prev is None else prev
         daily = rollup.daily_rollup(cands)
         state, fires = alerts.fold_days(start, daily)
-        store.write_run(name, state, _version(batch_id))
-        store.write_run("stream_alerts", fires, _version(batch_id))
+        store.write_run(name, state, version(batch_id))
+        store.write_run("stream_alerts", fires, version(batch_id))
 
     return merge
