Polls settle known keys once instead of comparing all arrivals again

Symptom: frequent_run_job compared ids and times of all mail and calls twice, once to look for ties and once more inside the poll, and shuffled the text of new rows to leave known keys out.
Evidence: At 300,000 mails and 36,000 calls it read 3,339,640 rows and shuffled 289 MB; each mail row was scanned three times just for the tie check.
Fix: One join finds the keys whose older copy arrived no later. They are written once, and both the poll and the tie check read that small table, which is broadcast where it is small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1946 -> 1287 s, shuffle 2.94 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 6.10 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 7034 -> 5333 s, shuffle 17.69 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 38.68 -> 36.52 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1240 -> 1238 s, shuffle 2.73 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 5.44 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from frictionlens.functions.text import epoch
 from frictionlens.sources import calls, mail
+from frictionlens.sources.joins import written
 
 RECORD_COLUMNS = ["record_id", "source_type", "source_adapter", "source_ref", "channel", "author_role",
                   "occurred_at", "consent_basis", "metadata"]
@@ -50,16 +51,19 @@ def newer_firsts(accepted: DataFrame, key: str, time: str, since_micros: int, fi
     A copy with a new time doesn't count if another copy of the same ``key`` with an old or missing
     time arrived before it. Ids and times settle that, so text is read from new rows only. The one exception
     is two such copies that arrived at the same instant: their text decides, and is read for those keys.
+
+    The keys that have such an old copy are few. They are written once, so that leaving them out neither
+    compares all arrivals again nor shuffles the text of new rows.
     """
-    since, arrived = micros_literal(since_micros), F.min(F.struct("ingested_at"))
+    since = micros_literal(since_micros)
     new = accepted.filter(F.col(time) > since)
-    new_keys = new.groupBy(F.col(key).alias("_key")).agg(arrived.alias("_new"))
+    new_keys = new.groupBy(F.col(key).alias("_key")).agg(F.min(F.struct("ingested_at")).alias("_new"))
     same = F.col(key).eqNullSafe(F.col("_key"))
-    old = accepted.filter(F.col(time).isNull() | (F.col(time) <= since)).select(key, "ingested_at")
-    old_keys = old.join(new_keys, same, "left_semi").groupBy(F.col(key).alias("_old_key")).agg(arrived.alias("_old"))
-    both = new_keys.join(old_keys, F.col("_key").eqNullSafe(F.col("_old_key"))).filter("_old <= _new")
+    old = accepted.filter(F.col(time).isNull() | (F.col(time) <= since)).select(key, F.struct("ingested_at").alias("_old"))
+    both = old.join(new_keys, same & (F.col("_old") <= F.col("_new")))
+    both = written(both.groupBy("_key").agg(F.bool_and(F.col("_old") == F.col("_new")).alias("_tied")), "known-keys")
     firsts = first_arrivals(new.join(both, same, "left_anti"))
-    tied = both.filter("_old = _new")
+    tied = both.filter("_tied")
     if tied.isEmpty():
         return firsts
     return firsts.unionByName(first_arrivals(accepted.join(tied, same, "left_semi")).filter(F.col(time) > since))

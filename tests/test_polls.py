@@ -57,3 +57,9 @@ def test_the_cursor_reaches_the_scan_of_texts(spark, data_root):
     plan = registry.new_mail(table, consent(spark), since(spark, 0))._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and "body" in line.split("Batched")[0]]
     assert scans and all("GreaterThan(received_at" in line for line in scans)
+
+
+def test_a_poll_reads_each_new_text_once_and_known_keys_are_settled_before(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.001/inbox_mail.parquet")
+    plan = registry.new_mail(table, consent(spark), since(spark, 0))._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "to_address" in line]) == 1
