Parse JSON deliveries once for a poll

Symptom: export_ingest_job parsed the JSON of every delivery again each time the poll looked at its rows.
Evidence: At 10,335 deliveries the poll scanned and parsed them three times for each source; 293,930 rows read and 904 JVM CPU seconds a GB.
Fix: The rows of each source's deliveries are kept on the executors' disks, filled before the poll starts, and released once the records are stored. They take no storage memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1597 -> 618 s, shuffle 1.01 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.34 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6470 -> 1769 s, shuffle 5.98 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 31.66 -> 19.82 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 1352 -> 584 s, shuffle 1.03 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.34 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -155,15 +155,24 @@ def call_ingest(ctx: Context, store: Store, run_micros: int) -> DataFrame:
 
 
 def export_ingest(ctx: DeliveredContext, store: Store, run_micros: int) -> DataFrame:
-    """Ingest the JSON deliveries of all enabled sources; what can't be read is set aside by export and position."""
+    """Ingest the JSON deliveries of all enabled sources; what can't be read is set aside by export and position.
+
+    A poll reads its rows several times. The rows of the deliveries are kept on the executors' disks until the
+    records are stored, so that their JSON is parsed once. Counting them first keeps reads that run side by side
+    from parsing them each.
+    """
     run, sources = run_id(run_micros), enabled_sources(ctx)
     if missing := [s for s in sources if s not in exports.DELIVERED]:
         raise ValueError(f"no reader for the enabled sources {missing}")
     deliveries = ctx.source_exports
     for source in sources:
         store.write_run(f"unreadable_{source}", exports.unreadable(deliveries, source), run)
+    delivered = [ctx.table(source).persist(StorageLevel.DISK_ONLY) for source in sources]
+    for rows in delivered:
+        rows.count()
     polled, _ = ingest(ctx, store, run_micros, sources)
-    polled.unpersist()
+    for rows in (polled, *delivered):
+        rows.unpersist()
     return _written(store, "records", run, polled.select(*RECORD_COLUMNS))
 
 

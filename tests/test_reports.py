@@ -8,7 +8,7 @@ import pytest
 
 from frictionlens.operators import themes
 from frictionlens.plans import batch, jobs
-from frictionlens.plans.context import Context
+from frictionlens.plans.context import Context, DeliveredContext
 from frictionlens.plans.store import Store
 from frictionlens.sources import exports
 
@@ -126,3 +126,17 @@ def test_deliveries_are_ingested_like_the_tables(spark, data_root):
     found = {r.record_id: r.asDict() for r in jobs.export_ingest_job(spark, folder).collect()}
     tables = {r.record_id: r.asDict() for f in (jobs.mail_ingest_job, jobs.call_ingest_job) for r in f(spark, folder).collect()}
     assert found and sum(tables.get(k) == r for k, r in found.items()) > 0.9 * len(found)
+
+
+def test_a_poll_reads_deliveries_that_are_parsed_already(spark, data_root, monkeypatch):
+    plan = lambda table: table._jdf.queryExecution().executedPlan().toString()
+    ctx, plans = DeliveredContext(spark, f"{data_root}/sf0.001"), []
+
+    def seen(ctx, *given, poll=jobs.poll):
+        plans.extend(plan(table) for table in (ctx.inbox_mail, ctx.call_transcripts))
+        return poll(ctx, *given)
+
+    monkeypatch.setattr(jobs, "poll", seen)
+    assert jobs.export_ingest(ctx, Store.fresh(spark, "test-exports"), ctx.default_run_micros).count() > 0
+    assert len(plans) == 2 and all("InMemoryTableScan" in p for p in plans)
+    assert "InMemoryTableScan" not in plan(ctx.inbox_mail)  # nothing is kept after the run
