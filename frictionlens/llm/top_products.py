top_products scores blocks with many open pairs by one matrix product

Symptom: top_products spent nearly all its CPU time in Python, scoring single pairs of vectors.
Evidence: For 51,282 vectors of about equal length the bound left 96% of one task's pairs open, and each was gathered and scored row by row; 1673 Python CPU seconds a GB.
Fix: Search by descending length and the bound stay as they are. Where more than 2% of a block's pairs stay open, and sums of its numbers are exact as doubles, one matrix product scores the block.
Effect: at 0.6 GB of input CPU 258 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 16953 -> 779 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 1553 -> 48 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 265 -> 196 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -5,6 +5,8 @@ of each vector's length into its first components. Every task takes its vectors
 descending length, computes the partial sum over those first components and bounds the
 rest by Cauchy-Schwarz; only pairs whose bound reaches a query's k-th best score so far
 are scored in full. Scores are computed on the given integers, so results are exact.
+Where vectors are about equally long and point everywhere, the bound leaves most pairs open; those of a
+block are then scored by one matrix product, not row by row.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from pyspark.sql import Window as W
 QUERIES_PER_BLOCK = 20_000
 HEAD = 0.25  # share of the rotated components in the partial sum
 ROWS, COLUMNS = 2048, 512  # vectors and queries of one matrix product
-PAIRS = 1 << 15  # pairs that are scored in full at once, which bounds a task's memory
+PAIRS = 1 << 15  # pairs that are scored row by row or ranked at once, which bounds a task's memory
+MANY = 0.02  # share of open pairs from which a matrix product of the whole block is cheaper than theirs row by row
 _SAFE = 2.0**52  # up to here sums of integers are exact as doubles
 
 
@@ -88,6 +91,7 @@ def search(frames: Iterator[pd.DataFrame], ids: np.ndarray, queries: np.ndarray,
     head = max(1, int(HEAD * rotation.shape[0]))
     turned = queries @ rotation
     rest, length = (np.linalg.norm(m, axis=1) for m in (turned[:, head:], turned))
+    largest = np.abs(queries).max(initial=0) * queries.shape[1]
     best, done, rows = Best(len(ids), k), False, 8 * k
     for frame in frames:
         start = 0
@@ -103,13 +107,20 @@ def search(frames: Iterator[pd.DataFrame], ids: np.ndarray, queries: np.ndarray,
                 done = True  # all vectors to come are shorter still
             y = x @ rotation
             y_rest = np.linalg.norm(y[:, head:], axis=1)
+            exact = np.abs(x).max(initial=0) * largest < _SAFE
             for at in range(0, len(open_), COLUMNS):
                 q = open_[at : at + COLUMNS]
                 bound = turned[q, :head] @ y[:, :head].T + np.outer(rest[q], y_rest)
-                i, j = np.nonzero((bound + slack[q, None] >= best.least[q, None]) & (ids[q, None] != own[None, :]))
+                near = (bound + slack[q, None] >= best.least[q, None]) & (ids[q, None] != own[None, :])
+                many = exact and near.mean() > MANY
+                if many:
+                    scores = queries[q] @ x.T
+                    near &= scores >= best.least[q, None]
+                i, j = np.nonzero(near)
                 for part in range(0, len(i), PAIRS):
-                    asks, found = q[i[part : part + PAIRS]], j[part : part + PAIRS]
-                    score = products(queries[asks], x[found])
+                    row, found = i[part : part + PAIRS], j[part : part + PAIRS]
+                    asks = q[row]
+                    score = scores[row, found].astype(np.int64) if many else products(queries[asks], x[found])
                     good = score >= best.least[asks]
                     best.add(asks[good], own[found[good]], score[good])
     yield pd.DataFrame({"query_id": ids[best.query], "vec_id": best.id, "score": best.score})

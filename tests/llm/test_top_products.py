@@ -2,6 +2,9 @@ import math
 import random
 import struct
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from frictionlens.llm import top_products
@@ -47,3 +50,18 @@ def test_few_and_no_vectors(spark):
 
 def test_large_numbers_are_exact(spark):
     assert search(spark, [(0, [2.0**20, 1.0]), (1, [2.0**20, 3.0])]) == [(0, 1, 1, 2**56 + 3 * 2**16)]
+
+
+@pytest.mark.parametrize(("steps", "row_by_row"), [(2**8, False), (2**25, True)])
+def test_vectors_of_one_length_are_scored_by_matrix_products_where_those_are_exact(monkeypatch, steps, row_by_row):
+    x = np.random.default_rng(5).normal(size=(3000, 16))
+    x = np.floor(steps * x / np.linalg.norm(x, axis=1)[:, None])
+    ids, asks, pairs, products = np.arange(len(x)), np.arange(0, len(x), 100), [], top_products.products
+    monkeypatch.setattr(top_products, "products", lambda a, b: pairs.append(len(a)) or products(a, b))
+    frame = pd.DataFrame({"id": ids, "vector": list(x)}).iloc[np.argsort(-np.linalg.norm(x, axis=1))]
+    found = pd.concat(top_products.search(iter([frame]), asks, x[asks], np.eye(16), 5))
+    whole = x.astype(np.int64)
+    scores = whole[asks] @ whole.T
+    expected = {(int(a), int(i), int(row[i])) for a, row in zip(asks, scores, strict=True) for i in np.lexsort((ids, -row))[:6] if i != a}
+    assert set(found.itertuples(index=False, name=None)) == expected
+    assert (sum(pairs) > 0.1 * scores.size) == row_by_row
