Trim texts and sentences with the built-in trim instead of a pattern

Symptom: In frequent_run_job, cutting the evidence quotes took more CPU than finding the phrases.
Evidence: White space at the ends of each text and sentence was removed by a pattern that is tried at every character; 799 JVM CPU seconds a GB, most of them in the stage that classifies records.
Fix: The same characters are given to Spark's trim, which only looks at both ends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1946 -> 1287 s, shuffle 2.94 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 6.10 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 7034 -> 5333 s, shuffle 17.69 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 38.68 -> 36.52 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1240 -> 1238 s, shuffle 2.73 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 5.44 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -23,6 +23,9 @@ ASCII_SPACE_CLASS = r"[ \t\n\x{0B}\f\r]"
 # ideographic space.
 UNICODE_SPACE_CLASS = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
                        r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+# The characters of UNICODE_SPACE_CLASS.
+UNICODE_SPACES = ("\t\n\x0b\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                  "\u2028\u2029\u202f\u205f\u3000")
 # A character that is not a Unicode letter, digit or underscore.
 NON_WORD_CLASS = r"[^\p{L}\p{N}_]"
 
@@ -38,8 +41,11 @@ def ascii_trim(col: Column) -> Column:
 
 
 def unicode_trim(col: Column) -> Column:
-    """Strip Unicode white space at both ends."""
-    return F.regexp_replace(col, rf"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$", "")
+    """Strip Unicode white space at both ends.
+
+    A pattern would be tried at every character of a long text.
+    """
+    return F.trim(col, F.lit(UNICODE_SPACES))
 
 
 def normalise_address(col: Column) -> Column:

@@ -8,6 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from frictionlens.functions import text
 from frictionlens.functions.lexicon import Lexicon, keyword_hit
 from frictionlens.operators import extract
 
@@ -153,3 +154,11 @@ def test_a_lexicon_of_thousands_of_phrases(spark):
 def test_each_phrase_is_tested_once(spark):
     plan = extract.best_category(records(spark, TEXTS), LEX)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == len(KEYWORDS)
+
+
+def test_trim_takes_the_white_space_of_the_pattern_without_running_it(spark):
+    texts = [f"{c}{c}a{c}b{c}" for c in map(chr, range(0x3100))] + ["", " \n", "\u2003a\n\n", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    pattern = F.regexp_replace("t", rf"^{text.UNICODE_SPACE_CLASS}+|{text.UNICODE_SPACE_CLASS}+$", "")
+    assert df.filter(~text.unicode_trim(F.col("t")).eqNullSafe(pattern)).count() == 0
+    assert "regexp" not in df.select(text.unicode_trim(F.col("t")))._jdf.queryExecution().optimizedPlan().toString()
